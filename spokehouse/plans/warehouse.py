@@ -284,3 +284,49 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run bronze, silver and gold in order and return the load audit (15 rows)."""
     wh = warehouse_for(spark, source_dir)
     return _audit_frame(spark, wh.refresh())
+
+
+# -------------------------------------------------------------------- layer jobs
+def silver_crm_cust_info(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed CRM customers: one current row per customer id."""
+    return warehouse_for(spark, source_dir).silver("crm_cust_info")
+
+
+def silver_crm_prd_info(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed CRM product history with validity ranges."""
+    return warehouse_for(spark, source_dir).silver("crm_prd_info")
+
+
+def silver_crm_sales_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed CRM order lines with real dates and repaired amounts."""
+    return warehouse_for(spark, source_dir).silver("crm_sales_details")
+
+
+def silver_erp_cust_az12(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed ERP demographics."""
+    return warehouse_for(spark, source_dir).silver("erp_cust_az12")
+
+
+def silver_erp_loc_a101(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed ERP locations."""
+    return warehouse_for(spark, source_dir).silver("erp_loc_a101")
+
+
+def silver_erp_px_cat_g1v2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP product categories, unchanged apart from the load stamp."""
+    return warehouse_for(spark, source_dir).silver("erp_px_cat_g1v2")
+
+
+def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published customer dimension."""
+    return warehouse_for(spark, source_dir).gold().dim_customers
+
+
+def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published product dimension."""
+    return warehouse_for(spark, source_dir).gold().dim_products
+
+
+def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published sales fact."""
+    return warehouse_for(spark, source_dir).gold().fact_sales
