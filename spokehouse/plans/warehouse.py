@@ -18,7 +18,9 @@ import datetime as _dt
 import hashlib
 import os
 import time
+import threading
 import traceback
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +82,8 @@ class Warehouse:
         self.store = TableStore(spark, self.root)
         self._gold: Gold | None = None
         self._loaded: set[str] = set()
+        self._audit: list[tuple] | None = None
+        self._audit_lock = threading.Lock()
 
     # ----------------------------------------------------------------- lazy layers
     def raw(self, name: str) -> DataFrame:
@@ -130,16 +134,16 @@ class Warehouse:
         partitions of one write, and the counts come from that write.
         """
         run_id = new_run_id()
-        written = []
-        for name in EXTRACT_NAMES:
-            raw = self.raw(name)
+
+        def tagged(name: str) -> DataFrame:
             reject = first_overlong_column(name)
-            tagged = raw.select("*", reject.alias(REJECT_COLUMN),
-                                F.when(reject.isNull(), F.lit(LOADED)).otherwise(
-                                    F.lit(QUARANTINED)).alias(LOAD_STATUS))
-            written.append(self._write_step(
-                "bronze", name, tagged, run_id, partition_by=[LOAD_STATUS],
-                metrics={"rows_rejected": F.count(F.col(REJECT_COLUMN))}))
+            return self.raw(name).select(
+                "*", reject.alias(REJECT_COLUMN),
+                F.when(reject.isNull(), F.lit(LOADED)).otherwise(F.lit(QUARANTINED))
+                .alias(LOAD_STATUS))
+        written = self._write_all("bronze", {n: (lambda n=n: tagged(n)) for n in EXTRACT_NAMES},
+                                  run_id, partition_by=[LOAD_STATUS],
+                                  metrics={"rows_rejected": F.count(F.col(REJECT_COLUMN))})
         self.store.commit("bronze", run_id, written, {"as_of": self.as_of.isoformat()})
         self._loaded.add("bronze")
         self._register("bronze", written)
@@ -150,10 +154,9 @@ class Warehouse:
         if "bronze" not in self._loaded:
             self.load_bronze()
         run_id = new_run_id()
-        written = [self._write_step("silver", name,
-                                    S.TRANSFORMS[name](self.loaded_bronze(name), self.as_of),
-                                    run_id)
-                   for name in EXTRACT_NAMES]
+        written = self._write_all(
+            "silver", {n: (lambda n=n: S.TRANSFORMS[n](self.loaded_bronze(n), self.as_of))
+                       for n in EXTRACT_NAMES}, run_id)
         self.store.commit("silver", run_id, written, {"as_of": self.as_of.isoformat()})
         self._loaded.add("silver")
         self._register("silver", written)
@@ -162,11 +165,14 @@ class Warehouse:
     def publish_gold(self) -> list[WrittenTable]:
         """Build the dimensions and the fact from one silver state and publish them together."""
         run_id = new_run_id()
-        cust = G.dim_customers(self.silver("crm_cust_info"), self.silver("erp_cust_az12"),
-                               self.silver("erp_loc_a101"))
-        wc = self._write_step("gold", "dim_customers", cust, run_id)
-        prods = G.dim_products(self.silver("crm_prd_info"), self.silver("erp_px_cat_g1v2"))
-        wp = self._write_step("gold", "dim_products", prods, run_id)
+        dims = self._write_all("gold", {
+            "dim_customers": lambda: G.dim_customers(self.silver("crm_cust_info"),
+                                                     self.silver("erp_cust_az12"),
+                                                     self.silver("erp_loc_a101")),
+            "dim_products": lambda: G.dim_products(self.silver("crm_prd_info"),
+                                                   self.silver("erp_px_cat_g1v2")),
+        }, run_id)
+        wc, wp = dims
         customers = self.spark.read.parquet(wc.path)
         products = self.spark.read.parquet(wp.path)
         fact = G.fact_sales(self.silver("crm_sales_details"), products, customers,
@@ -185,26 +191,49 @@ class Warehouse:
         A failing step raises :class:`LoadError` (carrying the audit so far)
         and leaves every earlier published table as it was.
         """
-        self._audit: list[tuple] = []
-        self.load_bronze()
-        self.load_silver()
-        self.publish_gold()
-        return list(self._audit)
+        self._audit = []
+        try:
+            self.load_bronze()
+            self.load_silver()
+            self.publish_gold()
+            return sorted(self._audit, key=_audit_order)
+        finally:
+            self._audit = None
 
     # ---------------------------------------------------------------- bookkeeping
+    def _write_all(self, layer: str, builders: dict, run_id: str, **kw) -> list[WrittenTable]:
+        """Write independent tables of one layer as concurrent Spark jobs.
+
+        The jobs share the executors, so small tables do not leave the cluster
+        idle while a large one finishes.  Every job runs to its end; the first
+        failure (in table order) is then raised and nothing is committed.
+        """
+        names = list(builders)
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            futures = {n: pool.submit(lambda n=n: self._write_step(layer, n, builders[n](),
+                                                                   run_id, **kw))
+                       for n in names}
+        errors = [futures[n].exception() for n in names if futures[n].exception() is not None]
+        if errors:
+            raise errors[0]
+        return [futures[n].result() for n in names]
+
     def _write_step(self, layer: str, name: str, df: DataFrame, run_id: str, **kw) -> WrittenTable:
         audit = getattr(self, "_audit", None)
+        lock = self._audit_lock
         started = time.monotonic()
         try:
             written = self.store.write(layer, name, df, run_id, **kw)
         except Exception as exc:
             if audit is not None:
-                audit.append((layer, name, None, time.monotonic() - started, "failed",
-                              "".join(traceback.format_exception_only(exc)).strip()))
+                with lock:
+                    audit.append((layer, name, None, time.monotonic() - started, "failed",
+                                  "".join(traceback.format_exception_only(exc)).strip()))
             raise LoadError(f"loading {layer}.{name} failed: {exc}", list(audit or [])) from exc
         if audit is not None:
             loaded = written.row_count - written.metrics.get("rows_rejected", 0)
-            audit.append((layer, name, loaded, written.seconds, "ok", None))
+            with lock:
+                audit.append((layer, name, loaded, written.seconds, "ok", None))
         return written
 
     def _register(self, layer: str, written: list[WrittenTable]) -> None:
@@ -224,6 +253,12 @@ class Warehouse:
                 spark.sql(f"CREATE TABLE {layer}.{t.name} USING parquet LOCATION '{path}'")
 
 
+def _audit_order(row: tuple) -> tuple:
+    layer, name = row[0], row[1]
+    names = GOLD_NAMES if layer == "gold" else EXTRACT_NAMES
+    return (LAYERS.index(layer), names.index(name))
+
+
 def default_root(spark: SparkSession, source_dir: str, as_of: _dt.datetime) -> str:
     """Warehouse folder for a source folder and run instant, under the shared work root."""
     ident = f"{os.path.abspath(source_dir) if '://' not in source_dir else source_dir}|{as_of}"

@@ -24,6 +24,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import cleanse as C
 from ..operators.dedup import latest_per_key
@@ -67,7 +68,8 @@ class CustomerMerge:
     def state(self) -> DataFrame:
         """Current winning raw row per customer id, with its load stamp."""
         if self.store.current(STATE_LAYER) is None:
-            schema = RAW_SCHEMAS[CUSTOMERS].add("dwh_create_date", "timestamp_ntz")
+            schema = T.StructType(RAW_SCHEMAS[CUSTOMERS].fields
+                                  + [T.StructField("dwh_create_date", T.TimestampNTZType())])
             return self.spark.createDataFrame([], schema)
         return self.store.read(STATE_LAYER, STATE_TABLE)
 
