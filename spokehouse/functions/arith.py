@@ -22,8 +22,8 @@ def _col(c) -> Column:
 def _exact_quotient(num: Column, den: Column) -> Column:
     """``num / den`` truncated toward zero, for exact decimals with ``den`` non-zero."""
     a, b = F.abs(num), F.abs(den)
-    whole = (a - F.pmod(a, b)) / b          # exact: a - a mod b is a multiple of b
-    return F.signum(num) * F.signum(den) * whole
+    whole = ((a - F.pmod(a, b)) / b).cast(_EXACT)   # exact: a - a mod b is a multiple of b
+    return F.when((num < F.lit(0)) != (den < F.lit(0)), -whole).otherwise(whole)
 
 
 def trunc_div(numerator, denominator) -> Column:
@@ -51,10 +51,11 @@ def percent_text(part, whole) -> Column:
     p = _col(part).cast(_EXACT)
     w = _col(whole).cast(_EXACT)
     # hundredths of a percent, rounded half away from zero:
-    #   sign * floor((20000 * |p| + |w|) / (2 * |w|))
+    #   sign * floor((20000 * |p| + |w|) / (2 * |w|)), all in exact decimals
     num = F.abs(p) * F.lit(20000) + F.abs(w)
     den = F.abs(w) * F.lit(2)
-    hundredths = (F.signum(p) * F.signum(w) * (num - F.pmod(num, den)) / den).cast(_EXACT)
+    hundredths = _exact_quotient(F.when((p < F.lit(0)) != (w < F.lit(0)), -num).otherwise(num),
+                                 den)
     value = (hundredths / F.lit(100)).cast("decimal(38,2)")
     text = F.call_function("format_number", value, F.lit("0.##"))
     return F.when(w.isNull() | (w == F.lit(0)), F.lit(None).cast("string")) \

@@ -2,17 +2,24 @@
 
 Order lines are heavily skewed: one customer can own a large share of all
 lines, and unknown or missing keys pile up on a single value.  A plain
-sort-merge join sends every row of a key to one task, so:
-
-* rows whose lookup key is NULL can never match; they bypass the join;
-* a dimension whose row count is known and under ``broadcast_rows`` is
-  broadcast (no shuffle of the fact at all);
-* otherwise hot keys -- keys with more than ``hot_key_rows`` fact rows,
-  counted exactly with a map-side-combined aggregate over the key column --
-  are split off and joined against a broadcast of just their dimension rows,
-  while the remaining rows take an ordinary shuffle join.  The hot-key list is
-  bounded by ``total rows / hot_key_rows`` and its size is checked before it
-  is broadcast.  Adaptive skew-join splitting remains on as a second line.
+sort-merge join sends every row of a key to one task.  This lookup reads the
+fact once and picks one of two plans:
+
+* **Broadcast** -- when the dimension's row count (known from the write that
+  materialised it, or counted) is at most ``broadcast_rows``, the selected
+  dimension columns are broadcast and the fact is never shuffled; hot and
+  NULL keys cost nothing extra.
+* **Salted shuffle** -- otherwise hot keys (more than ``hot_key_rows`` fact
+  rows, counted exactly by a map-side-combined aggregate over the key column
+  alone) and the NULL key are spread over ``salt_buckets`` sub-partitions by
+  a hash of the whole fact row.  The dimension rows of hot keys are
+  replicated once per bucket; every other dimension row keeps bucket 0, so
+  the dimension grows by at most ``hot keys x buckets`` rows.  NULL keys
+  never match, so they need no replicas.  The hot-key list is bounded by
+  ``total rows / hot_key_rows`` and checked against ``MAX_HOT_KEYS`` before
+  it is collected.
+
+Adaptive skew-join splitting stays enabled as a second line of defence.
 """
 
 from __future__ import annotations
@@ -30,61 +37,74 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 HOT_KEY_ROWS_CONF = "spokehouse.join.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 
-#: Most hot keys that are split off and broadcast.
-MAX_HOT_KEYS = 100_000
+#: Sub-partitions a hot or NULL key is spread over.
+SALT_BUCKETS_CONF = "spokehouse.join.saltBuckets"
+DEFAULT_SALT_BUCKETS = 64
+
+#: Most hot keys that are salted; beyond it adaptive skew handling alone remains.
+MAX_HOT_KEYS = 10_000
 
 
 def _conf_int(df: DataFrame, key: str, default: int) -> int:
     return int(df.sparkSession.conf.get(key, str(default)))
 
 
+def hot_keys(fact: DataFrame, key: str, min_rows: int, limit: int = MAX_HOT_KEYS) -> list | None:
+    """Non-NULL keys with more than ``min_rows`` rows, or None if there are more than ``limit``.
+
+    Only the key column is read, and partial aggregation collapses each key to
+    one row per task before the shuffle.
+    """
+    hot = (fact.where(F.col(key).isNotNull()).groupBy(key)
+           .agg(F.count(F.lit(1)).alias("_rows"))
+           .where(F.col("_rows") > F.lit(min_rows)).select(key))
+    found = hot.limit(limit + 1).collect()
+    if len(found) > limit:
+        return None
+    return [r[0] for r in found]
+
+
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
            columns: Sequence[tuple[str, str]], *, dim_rows: int | None = None,
-           broadcast_rows: int | None = None, hot_key_rows: int | None = None) -> DataFrame:
+           broadcast_rows: int | None = None, hot_key_rows: int | None = None,
+           salt_buckets: int | None = None) -> DataFrame:
     """``fact LEFT JOIN dim ON fact_key = dim_key``, adding dimension columns.
 
     ``columns`` lists ``(dimension column, output name)`` pairs.  A fact row
     that matches k dimension rows yields k rows; one that matches none stays
-    once with NULL columns.  ``dim_rows`` is the dimension's row count when it
-    is already known (for example from the write that materialised it).
+    once with NULL columns.
     """
     broadcast_rows = broadcast_rows if broadcast_rows is not None else _conf_int(
         fact, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS)
     hot_key_rows = hot_key_rows if hot_key_rows is not None else _conf_int(
         fact, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
+    buckets = salt_buckets if salt_buckets is not None else _conf_int(
+        fact, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
 
     right = dim.where(F.col(dim_key).isNotNull()).select(
         F.col(dim_key).alias("_lookup_key"), *[F.col(c).alias(out) for c, out in columns])
-    out_types = {f.name: f.dataType for f in right.schema.fields}
-    added = [out for _, out in columns]
-
-    def attach(left: DataFrame, other: DataFrame) -> DataFrame:
-        joined = left.join(other, left[fact_key] == other["_lookup_key"], "left")
-        return joined.drop("_lookup_key")
-
-    unmatched = fact.where(F.col(fact_key).isNull()).select(
-        "*", *[F.lit(None).cast(out_types[c]).alias(c) for c in added])
-    keyed = fact.where(F.col(fact_key).isNotNull())
-
     if dim_rows is None:
         dim_rows = right.count()
+
     if dim_rows <= broadcast_rows:
-        return attach(keyed, F.broadcast(right)).unionByName(unmatched)
+        joined = fact.join(F.broadcast(right), fact[fact_key] == right["_lookup_key"], "left")
+        return joined.drop("_lookup_key")
 
-    hot = (keyed.groupBy(F.col(fact_key).alias("_hot_key"))
-           .agg(F.count(F.lit(1)).alias("_rows"))
-           .where(F.col("_rows") > F.lit(hot_key_rows))
-           .select("_hot_key"))
-    hot_count = hot.count()
-    if hot_count == 0 or hot_count > MAX_HOT_KEYS:
-        return attach(keyed, right).unionByName(unmatched)
-
-    hot = F.broadcast(hot)
-    hot_right = right.join(hot, right["_lookup_key"] == hot["_hot_key"], "left_semi")
-    if hot_right.count() > broadcast_rows:
-        return attach(keyed, right).unionByName(unmatched)
-    hot_left = keyed.join(hot, keyed[fact_key] == hot["_hot_key"], "left_semi")
-    cold_left = keyed.join(hot, keyed[fact_key] == hot["_hot_key"], "left_anti")
-    return (attach(hot_left, F.broadcast(hot_right))
-            .unionByName(attach(cold_left, right))
-            .unionByName(unmatched))
+    hot = hot_keys(fact, fact_key, hot_key_rows) or []
+    key = F.col(fact_key)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))
+    salt = F.when(key.isNull(), spread)
+    if hot:
+        salt = salt.when(key.isin(hot), spread)
+    salted_fact = fact.withColumn("_salt", salt.otherwise(F.lit(0)).cast("int"))
+    if hot:
+        is_hot = F.col("_lookup_key").isin(hot)
+        replicas = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+        salted_dim = (right.where(~is_hot).withColumn("_salt", F.lit(0))
+                      .unionByName(right.where(is_hot).withColumn("_salt", replicas)))
+    else:
+        salted_dim = right.withColumn("_salt", F.lit(0))
+    cond = (salted_fact[fact_key] == salted_dim["_lookup_key"]) & \
+        (salted_fact["_salt"] == salted_dim["_salt"])
+    joined = salted_fact.join(salted_dim, cond, "left")
+    return joined.drop("_lookup_key", "_salt")

@@ -83,6 +83,12 @@ def test_truncating_division(spark):
                                                                            None, 3]
 
 
+def test_truncating_division_is_exact_beyond_doubles(spark):
+    df = spark.createDataFrame([(2 ** 62 + 1, 1), (-(2 ** 62) - 3, 2)], "a long, b long")
+    assert [r[0] for r in df.select(trunc_div("a", "b")).collect()] == [2 ** 62 + 1,
+                                                                           -(2 ** 61) - 1]
+
+
 def test_percent_text(spark):
     df = spark.createDataFrame([(3, 6), (2, 6), (1, 6), (None, 6), (1, 0), (1, 3), (2, 3),
                                 (201, 20000), (0, 5)], "p long, w long")

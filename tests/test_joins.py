@@ -33,13 +33,25 @@ def test_broadcast_path(spark):
 
 def test_hot_key_split_path(spark):
     fact, dim = _fact_and_dim(spark)
-    got = lookup(fact, dim, "k", "key", [("label", "label")], broadcast_rows=3, hot_key_rows=100)
-    plan = got._jdf.queryExecution().optimizedPlan().toString()
-    assert "LeftSemi" in plan and "LeftAnti" in plan
+    got = lookup(fact, dim, "k", "key", [("label", "label")], broadcast_rows=3, hot_key_rows=100,
+                 salt_buckets=8)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "explode" in plan and "xxhash64" in plan and "BroadcastHashJoin" not in plan
     assert collections.Counter(tuple(r) for r in got.select("line", "k", "label").collect()) == \
         _expected(fact, dim)
 
 
+def test_fact_is_scanned_once(spark, tmp_path):
+    fact, dim = _fact_and_dim(spark)
+    path = str(tmp_path / "fact")
+    fact.write.parquet(path)
+    stored = spark.read.parquet(path)
+    for limits in ({"broadcast_rows": 100}, {"broadcast_rows": 3, "hot_key_rows": 100}):
+        got = lookup(stored, dim, "k", "key", [("label", "label")], **limits)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 1
+
+
 def test_shuffle_path_without_hot_keys(spark):
     fact, dim = _fact_and_dim(spark)
     got = lookup(fact, dim, "k", "key", [("label", "label")], broadcast_rows=0,
