@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +46,8 @@ def year_start(c) -> Column:
 def month_label(c) -> Column:
     """``2023-Feb``: four-digit year, hyphen, English three-letter month name."""
     return F.date_format(_col(c), "yyyy-MMM")
+
+
+def instant(value: _dt.datetime) -> Column:
+    """A wall-clock instant as a ``timestamp_ntz`` literal, independent of any time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from ..functions import cleanse as C
 from ..functions.arith import trunc_div
-from ..functions.dates import parse_yyyymmdd
+from ..functions.dates import instant, parse_yyyymmdd
 from ..operators.dedup import latest_per_key
 from ..schemas import SILVER_SCHEMAS
 
 
 def load_stamp(as_of: _dt.datetime) -> Column:
     """The run instant as a ``timestamp_ntz`` literal."""
-    return F.lit(as_of).cast("timestamp_ntz").alias("dwh_create_date")
+    return instant(as_of).alias("dwh_create_date")
 
 
 def _conform(df: DataFrame, name: str) -> DataFrame:
@@ -100,7 +100,7 @@ def crm_sales_details(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
 
 def erp_cust_az12(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Demographics with joinable customer numbers; future birthdates become NULL."""
-    as_of_ts = F.lit(as_of).cast("timestamp_ntz")
+    as_of_ts = instant(as_of)
     return _conform(bronze.select(
         C.strip_prefix_ignore_case("cid", "NAS").alias("cid"),
         F.when(F.col("bdate") <= as_of_ts, F.to_date("bdate")).alias("bdate"),

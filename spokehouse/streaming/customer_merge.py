@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import cleanse as C
+from ..functions.dates import instant
 from ..operators.dedup import latest_per_key
 from ..schemas import RAW_SCHEMAS, SILVER_SCHEMAS
 from ..session import new_run_id
@@ -81,7 +82,7 @@ class CustomerMerge:
         """Upsert one batch of raw customer rows; returns the merged row count."""
         state = self.state().withColumn("_from_batch", F.lit(0))
         incoming = (batch.where(F.col("cst_id").isNotNull()).select(*RAW_COLUMNS)
-                    .withColumn("dwh_create_date", F.lit(as_of).cast("timestamp_ntz"))
+                    .withColumn("dwh_create_date", instant(as_of))
                     .withColumn("_from_batch", F.lit(1)))
         keys = incoming.select("cst_id").distinct()
         touched = state.join(keys, "cst_id", "left_semi")
