@@ -134,6 +134,42 @@ def ordering_customer_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return f.agg(F.count_distinct("customer_key").cast("long").alias("ordering_customer_count"))
 
 
+def total_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum of all sales amounts."""
+    f = _gold(spark, source_dir).fact_sales
+    return f.agg(F.sum("sales_amount").cast("long").alias("total_sales"))
+
+
+def total_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum of all quantities sold."""
+    f = _gold(spark, source_dir).fact_sales
+    return f.agg(F.sum("quantity").cast("long").alias("total_quantity"))
+
+
+def average_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean unit price over lines with a price, truncated toward zero."""
+    f = _gold(spark, source_dir).fact_sales
+    return f.agg(trunc_mean("price").alias("average_price"))
+
+
+def order_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct order numbers."""
+    f = _gold(spark, source_dir).fact_sales
+    return f.agg(F.count_distinct("order_number").cast("long").alias("order_count"))
+
+
+def product_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products in the product dimension (distinct surrogate keys)."""
+    p = _gold(spark, source_dir).dim_products
+    return p.agg(F.count_distinct("product_key").cast("long").alias("product_count"))
+
+
+def customer_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the customer dimension with a surrogate key."""
+    c = _gold(spark, source_dir).dim_customers
+    return c.agg(F.count("customer_key").cast("long").alias("customer_count"))
+
+
 KPI_NAMES = ("Total Sales", "Total Quantity", "Average Price", "Total Orders",
              "Total Products", "Total customers")
 
