@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import EXTRACT_NAMES, GOLD_NAMES, RAW_SCHEMAS
+from ..schemas import EXTRACT_NAMES, GOLD_NAMES, GOLD_SCHEMAS, RAW_SCHEMAS, SILVER_SCHEMAS
 from ..session import join_path, new_run_id, resolve_as_of, work_root
 from ..sources.extracts import (accepted_rows, first_overlong_column, read_extract,
                                 rejected_rows)
@@ -36,6 +36,7 @@ from . import gold as G
 from . import silver as S
 
 LAYERS = ("bronze", "silver", "gold")
+LAYER_SCHEMAS = {"bronze": RAW_SCHEMAS, "silver": SILVER_SCHEMAS, "gold": GOLD_SCHEMAS}
 
 #: Partition column of a bronze load folder: kept rows and quarantined rows.
 LOAD_STATUS = "load_status"
@@ -90,15 +91,27 @@ class Warehouse:
         """A raw extract with its declared schema."""
         return read_extract(self.spark, self.source_dir, name, self.source_format)
 
+    def _needs_load(self) -> bool:
+        # Delimited text parses only the columns a query reads, so a malformed
+        # field is caught reliably only by the bronze load, which reads them all.
+        return self.source_format != "parquet" and "bronze" not in self._loaded
+
     def bronze(self, name: str) -> DataFrame:
-        """Bronze rows: the raw rows that fit the text-length limit."""
-        if name in self._loaded or "bronze" in self._loaded:
+        """Bronze rows: the raw rows that parsed and fit the text-length limit."""
+        if self._needs_load():
+            self.load_bronze()
+        if "bronze" in self._loaded:
             return self.loaded_bronze(name)
         return accepted_rows(self.raw(name), name)
 
     def rejects(self) -> DataFrame:
         """Quarantined raw rows of all six extracts, with the offending column and value."""
-        parts = [rejected_rows(self.raw(n), n) for n in EXTRACT_NAMES]
+        if self._needs_load():
+            self.load_bronze()
+        if "bronze" in self._loaded:
+            parts = [rejected_rows(self._quarantined(n), n) for n in EXTRACT_NAMES]
+        else:
+            parts = [rejected_rows(self.raw(n), n) for n in EXTRACT_NAMES]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -127,6 +140,13 @@ class Warehouse:
             return self.spark.createDataFrame([], RAW_SCHEMAS[name])
         return self.spark.read.parquet(path).select(*cols)
 
+    def _quarantined(self, name: str) -> DataFrame:
+        manifest = self.store.current("bronze")
+        path = join_path(manifest["tables"][name]["path"], f"{LOAD_STATUS}={QUARANTINED}")
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], RAW_SCHEMAS[name])
+        return self.spark.read.parquet(path)
+
     def load_bronze(self) -> list[WrittenTable]:
         """Load all six extracts as a full refresh, quarantining over-long rows.
 
@@ -136,8 +156,9 @@ class Warehouse:
         run_id = new_run_id()
 
         def tagged(name: str) -> DataFrame:
-            reject = first_overlong_column(name)
-            return self.raw(name).select(
+            raw = self.raw(name)
+            reject = first_overlong_column(name, raw.columns)
+            return raw.select(
                 "*", reject.alias(REJECT_COLUMN),
                 F.when(reject.isNull(), F.lit(LOADED)).otherwise(F.lit(QUARANTINED))
                 .alias(LOAD_STATUS))
@@ -237,20 +258,31 @@ class Warehouse:
         return written
 
     def _register(self, layer: str, written: list[WrittenTable]) -> None:
-        """Make the layer queryable by name: tables for bronze and silver, views for gold."""
+        """Make the layer queryable by name: tables for bronze and silver, views for gold.
+
+        Declared schemas are passed explicitly, so registering reads no files
+        and an empty table registers like any other.
+        """
         spark = self.spark
         location = join_path(self.root, "_catalog", f"{layer}.db")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{location}'")
         for t in written:
+            schema = LAYER_SCHEMAS[layer][t.name]
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             path = t.path
             if layer == "bronze":
                 path = join_path(path, f"{LOAD_STATUS}={LOADED}")
             if layer == "gold":
-                spark.sql(f"CREATE OR REPLACE VIEW {layer}.{t.name} AS "
-                          f"SELECT * FROM parquet.`{path}`")
+                names = ", ".join(f"`{f.name}`" for f in schema.fields)
+                source = (f"SELECT {names} FROM parquet.`{path}`" if t.row_count else
+                          "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) "
+                                                f"AS `{f.name}`" for f in schema.fields)
+                          + " WHERE false")
+                spark.sql(f"CREATE OR REPLACE VIEW {layer}.{t.name} AS {source}")
             else:
                 spark.sql(f"DROP TABLE IF EXISTS {layer}.{t.name}")
-                spark.sql(f"CREATE TABLE {layer}.{t.name} USING parquet LOCATION '{path}'")
+                spark.sql(f"CREATE TABLE {layer}.{t.name} ({cols}) USING parquet "
+                          f"LOCATION '{path}'")
 
 
 def _audit_order(row: tuple) -> tuple:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import MAX_TEXT_LENGTH, RAW_SCHEMAS, text_columns
 from ..session import join_path
@@ -25,6 +26,9 @@ FORMATS = ("parquet", "csv")
 #: Columns of the quarantine listing.
 REJECT_COLUMNS = ("table_name", "column_name", "bad_value", "char_length")
 
+#: Column holding a delimited-text line that does not parse against the declared types.
+CORRUPT_RECORD = "_corrupt_record"
+
 
 def extract_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     """Location of one extract: a file or a folder of part files."""
@@ -42,11 +46,15 @@ def read_extract(spark: SparkSession, source_dir: str, name: str,
     if fmt == "csv":
         # Quotes are data and padding is data: the exporters neither quote
         # fields nor strip them, and the padding is what cleansing repairs.
-        return (spark.read.schema(schema)
+        # A line that does not parse keeps its text in CORRUPT_RECORD and is
+        # quarantined instead of loading with silently NULLed fields.
+        with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_RECORD, T.StringType())])
+        return (spark.read.schema(with_corrupt)
                 .options(header=True, sep=",", quote="", escape="",
                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                          timestampNTZFormat="yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]",
-                         mode="PERMISSIVE", enforceSchema=True)
+                         mode="PERMISSIVE", enforceSchema=True,
+                         columnNameOfCorruptRecord=CORRUPT_RECORD)
                 .csv(path))
     raise ValueError(f"unknown extract format {fmt!r}; expected one of {FORMATS}")
 
@@ -55,40 +63,42 @@ def _overlong(name: str) -> Column:
     return F.char_length(F.col(name)) > F.lit(MAX_TEXT_LENGTH)
 
 
-def first_overlong_column(name: str) -> Column:
-    """Name of the first text column, in declared order, that is too long; else NULL."""
-    cols = text_columns(RAW_SCHEMAS[name])
-    if not cols:
-        return F.lit(None).cast("string")
-    return F.coalesce(*[F.when(_overlong(c), F.lit(c)) for c in cols])
+def first_overlong_column(name: str, columns: list[str] | None = None) -> Column:
+    """Why a raw row is rejected, else NULL.
+
+    The name of the first text column, in declared order, that is too long;
+    for delimited text read with ``columns`` holding :data:`CORRUPT_RECORD`, a
+    line that did not parse is rejected first, under that name.
+    """
+    reasons = []
+    if columns is not None and CORRUPT_RECORD in columns:
+        reasons.append(F.when(F.col(CORRUPT_RECORD).isNotNull(), F.lit(CORRUPT_RECORD)))
+    reasons += [F.when(_overlong(c), F.lit(c)) for c in text_columns(RAW_SCHEMAS[name])]
+    return F.coalesce(*reasons) if reasons else F.lit(None).cast("string")
 
 
-def first_overlong_value(name: str) -> Column:
-    """Value of the first over-long text column, exactly as read; else NULL."""
-    cols = text_columns(RAW_SCHEMAS[name])
-    if not cols:
-        return F.lit(None).cast("string")
-    return F.coalesce(*[F.when(_overlong(c), F.col(c)) for c in cols])
+def first_overlong_value(name: str, columns: list[str] | None = None) -> Column:
+    """The value behind :func:`first_overlong_column`, exactly as read; else NULL."""
+    values = []
+    if columns is not None and CORRUPT_RECORD in columns:
+        values.append(F.col(CORRUPT_RECORD))
+    values += [F.when(_overlong(c), F.col(c)) for c in text_columns(RAW_SCHEMAS[name])]
+    return F.coalesce(*values) if values else F.lit(None).cast("string")
 
 
 def accepted_rows(raw: DataFrame, name: str) -> DataFrame:
-    """Rows whose text values all fit the length limit (NULL and empty pass)."""
-    cols = text_columns(RAW_SCHEMAS[name])
-    if not cols:
-        return raw
-    fits = [F.coalesce(~_overlong(c), F.lit(True)) for c in cols]
-    cond = fits[0]
-    for c in fits[1:]:
-        cond = cond & c
-    return raw.where(cond)
+    """Rows that parsed and whose text values all fit the length limit (NULL and empty pass)."""
+    declared = [f.name for f in RAW_SCHEMAS[name].fields]
+    return raw.where(first_overlong_column(name, raw.columns).isNull()).select(*declared)
 
 
 def rejected_rows(raw: DataFrame, name: str) -> DataFrame:
-    """Quarantine listing: one row per raw row with an over-long text value."""
-    bad_value = first_overlong_value(name)
-    return (raw.where(first_overlong_column(name).isNotNull())
+    """Quarantine listing: one row per raw row that is rejected, with column and value."""
+    reason = first_overlong_column(name, raw.columns)
+    bad_value = first_overlong_value(name, raw.columns)
+    return (raw.where(reason.isNotNull())
             .select(F.lit(name).alias("table_name"),
-                    first_overlong_column(name).alias("column_name"),
+                    reason.alias("column_name"),
                     bad_value.alias("bad_value"),
                     F.char_length(bad_value).cast("int").alias("char_length")))
 

@@ -29,3 +29,32 @@ def test_csv_extracts_match_parquet_extracts(spark, data_dir, scratch):
     for name in EXTRACT_NAMES:
         assert _bag(from_csv.silver(name)) == _bag(from_parquet.silver(name)), name
     assert _bag(from_csv.gold().fact_sales) == _bag(from_parquet.gold().fact_sales)
+
+
+def test_unparsable_lines_are_quarantined(spark, scratch):
+    csv_dir = os.path.join(scratch, "csv")
+    os.makedirs(csv_dir)
+    # Made-up extract lines for the test; the second has a price that is not a number.
+    lines = ["sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,"
+             "sls_sales,sls_quantity,sls_price",
+             "SO1,P-1,11000,20240105,20240110,20240115,20,2,10",
+             "SO2,P-1,11000,20240105,20240110,20240115,20,2,ten",
+             "SO3,P-2,,0,20240110,20240115,,1,"]
+    with open(os.path.join(csv_dir, "crm_sales_details.csv"), "w") as fh:
+        fh.write("\r\n".join(lines) + "\r\n")
+    headers = {"crm_cust_info": "cst_id,cst_key,cst_firstname,cst_lastname,"
+                                "cst_marital_status,cst_gndr,cst_create_date",
+               "crm_prd_info": "prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt",
+               "erp_loc_a101": "cid,cntry", "erp_cust_az12": "cid,bdate,gen",
+               "erp_px_cat_g1v2": "id,cat,subcat,maintenance"}
+    for name, header in headers.items():
+        with open(os.path.join(csv_dir, f"{name}.csv"), "w") as fh:
+            fh.write(header + "\n")
+    wh = Warehouse(spark, csv_dir, AS_OF, root=os.path.join(scratch, "wh"), source_format="csv")
+    sales = wh.silver("crm_sales_details").orderBy("sls_ord_num").collect()
+    assert [r.sls_ord_num for r in sales] == ["SO1", "SO3"]
+    assert sales[1].sls_order_dt is None and sales[1].sls_cust_id is None
+    rejects = wh.rejects().collect()
+    assert [(r.table_name, r.column_name) for r in rejects] == [
+        ("crm_sales_details", "_corrupt_record")]
+    assert rejects[0].bad_value.startswith("SO2,")
