@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as _dt
+import itertools
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -89,10 +91,21 @@ def work_root(spark: SparkSession) -> str:
     return _join(checkpoint_root(spark), "spokehouse")
 
 
+_RUN_SEQUENCE = itertools.count()
+_RUN_LOCK = threading.Lock()
+
+
 def new_run_id() -> str:
-    """A unique, sortable name for one run's output folders."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+    """A unique name for one run's output folders that sorts in creation order.
+
+    Microsecond UTC time, then a per-process sequence number (so two runs in
+    the same microsecond still sort in order), then a random suffix that keeps
+    names from different drivers apart.
+    """
+    with _RUN_LOCK:
+        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        seq = next(_RUN_SEQUENCE)
+    return f"{stamp}-{seq:06d}-{uuid.uuid4().hex[:8]}"
 
 
 def _join(base: str, *parts: str) -> str:

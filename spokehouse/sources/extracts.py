@@ -35,13 +35,37 @@ def extract_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return join_path(source_dir, f"{name}.{fmt}")
 
 
+#: Smallest scan (bytes on disk) worth spreading over all cores.
+SPREAD_MIN_BYTES_CONF = "spokehouse.read.spreadMinBytes"
+DEFAULT_SPREAD_MIN_BYTES = 1 << 20
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    An extract delivered as one file with one row group is a single split, so
+    its cleansing and every table written from it would run in one task.  Such
+    scans are spread round-robin over the cores when they hold at least
+    ``spokehouse.read.spreadMinBytes``; tiny code tables stay in one task, and
+    a large extract already has far more splits than cores and is left as it
+    is.  Sizes come from file metadata; nothing is read to decide.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    min_bytes = int(spark.conf.get(SPREAD_MIN_BYTES_CONF, str(DEFAULT_SPREAD_MIN_BYTES)))
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if size >= min_bytes else df
+
+
 def read_extract(spark: SparkSession, source_dir: str, name: str,
                  fmt: str = "parquet") -> DataFrame:
     """Read one raw extract with its declared column names, order and types."""
     schema = RAW_SCHEMAS[name]
     path = extract_path(source_dir, name, fmt)
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        df = spread(spark.read.parquet(path))
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     if fmt == "csv":
         # Quotes are data and padding is data: the exporters neither quote

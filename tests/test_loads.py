@@ -60,3 +60,9 @@ def test_quarantine_counts_add_up(spark, data_dir, scratch):
         assert written[r.table_name].metrics["rows_rejected"] == r["count"]
     assert sum(t.metrics["rows_rejected"] for t in written.values()) == \
         sum(r["count"] for r in rejects) > 0
+
+
+def test_run_ids_sort_in_creation_order():
+    from spokehouse.session import new_run_id
+    ids = [new_run_id() for _ in range(200)]
+    assert ids == sorted(ids) and len(set(ids)) == 200
