@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cleanse import padded
+from ..operators.joins import lookup
 from .warehouse import Gold, warehouse_for
 
 EARLIEST_PLAUSIBLE_BIRTHDATE = _dt.date(1924, 1, 1)
@@ -165,13 +166,22 @@ def domain_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ gold transforms
 def fact_orphans(g: Gold) -> DataFrame:
-    """Fact rows missing a customer or a product, with every column of all three relations."""
+    """Fact rows missing a customer or a product, with every column of all three relations.
+
+    The orphan rows carry a NULL key on at least one side, which is exactly
+    the key they are joined on; the skew-aware lookup keeps those NULL keys
+    from gathering in one shuffle partition.
+    """
     f = g.fact_sales.where(F.col("customer_key").isNull() | F.col("product_key").isNull())
-    c = g.dim_customers.withColumnRenamed("customer_key", "dim_customer_key")
-    p = g.dim_products.withColumnRenamed("product_key", "dim_product_key")
-    joined = (f.join(c, f["customer_key"] == c["dim_customer_key"], "left")
-              .join(p, f["product_key"] == p["dim_product_key"], "left"))
-    return joined.select(*f.columns, *c.columns, *p.columns)
+    c_cols = [(c, "dim_customer_key" if c == "customer_key" else c)
+              for c in g.dim_customers.columns]
+    p_cols = [(c, "dim_product_key" if c == "product_key" else c)
+              for c in g.dim_products.columns]
+    with_c = lookup(f, g.dim_customers, "customer_key", "customer_key", c_cols,
+                    dim_rows=g.row_counts.get("dim_customers"))
+    joined = lookup(with_c, g.dim_products, "product_key", "product_key", p_cols,
+                    dim_rows=g.row_counts.get("dim_products"))
+    return joined.select(*f.columns, *[out for _, out in c_cols], *[out for _, out in p_cols])
 
 
 def check_customer_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,3 +54,25 @@ def test_report_matches_reference_sql(spark, tables, name):
 def test_every_report_has_a_function():
     for name in available():
         assert callable(_function(name))
+
+
+def test_gold_on_the_salted_shuffle_path_matches_reference_sql(spark, data_dir, tmp_path):
+    from spokehouse.operators.joins import BROADCAST_ROWS_CONF, HOT_KEY_ROWS_CONF
+    from spokehouse.plans.checks import fact_orphans
+    from spokehouse.plans.warehouse import Warehouse
+
+    folder = os.path.join(data_dir, "sf0.001")
+    con = duckdb.connect()
+    for name in EXTRACT_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM "
+                    f"read_parquet('{os.path.join(folder, name + '.parquet')}')")
+    spark.conf.set(BROADCAST_ROWS_CONF, "0")
+    spark.conf.set(HOT_KEY_ROWS_CONF, "50")
+    try:
+        g = Warehouse(spark, folder, root=str(tmp_path / "wh")).gold()
+        fact, orphans = g.fact_sales.collect(), fact_orphans(g).collect()
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
+        spark.conf.unset(HOT_KEY_ROWS_CONF)
+    assert _rows(fact) == _rows(con.execute(reference_sql("fact_sales")).fetchall())
+    assert _rows(orphans) == _rows(con.execute(reference_sql("check_fact_orphans")).fetchall())
