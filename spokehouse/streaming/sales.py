@@ -12,9 +12,9 @@ serves batch and stream), and two sinks are kept:
   micro-batch is pre-aggregated to (month, customer) partial sums -- a
   customer with many lines collapses to one row per month before anything
   is stored -- and written under its batch id; a replayed batch is skipped
-  once one attempt of it has finished, so nothing is counted twice.  The monthly view sums the partials
-  and counts distinct customers exactly, without keeping a set of customers
-  in any one task's state.
+  once one attempt of it has finished, so nothing is counted twice.  The
+  monthly view sums the partials and counts distinct customers exactly,
+  without keeping a set of customers in any one task's state.
 
 Late lines need no watermark: nothing is finalised, so a line dated months
 back still lands in its own month.
