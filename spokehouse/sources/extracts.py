@@ -39,24 +39,30 @@ def extract_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
 SPREAD_MIN_BYTES_CONF = "spokehouse.read.spreadMinBytes"
 DEFAULT_SPREAD_MIN_BYTES = 1 << 20
 
+#: Largest scan that is spread; beyond it a round-robin shuffle costs more than it gains.
+SPREAD_MAX_BYTES_CONF = "spokehouse.read.spreadMaxBytes"
+DEFAULT_SPREAD_MAX_BYTES = 1 << 30
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least as many partitions as the cluster has cores.
 
     An extract delivered as one file with one row group is a single split, so
     its cleansing and every table written from it would run in one task.  Such
-    scans are spread round-robin over the cores when they hold at least
-    ``spokehouse.read.spreadMinBytes``; tiny code tables stay in one task, and
-    a large extract already has far more splits than cores and is left as it
-    is.  Sizes come from file metadata; nothing is read to decide.
+    scans are spread round-robin over the cores when they hold between
+    ``spokehouse.read.spreadMinBytes`` and ``spokehouse.read.spreadMaxBytes``:
+    tiny code tables stay in one task, and a large extract is read in the
+    splits it has rather than shuffled whole.  Sizes come from file metadata
+    and the split count from planning the scan; nothing is read to decide.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     min_bytes = int(spark.conf.get(SPREAD_MIN_BYTES_CONF, str(DEFAULT_SPREAD_MIN_BYTES)))
-    if df.rdd.getNumPartitions() >= cores:
-        return df
+    max_bytes = int(spark.conf.get(SPREAD_MAX_BYTES_CONF, str(DEFAULT_SPREAD_MAX_BYTES)))
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if size >= min_bytes else df
+    if not min_bytes <= size <= max_bytes:
+        return df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_extract(spark: SparkSession, source_dir: str, name: str,
