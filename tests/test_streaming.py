@@ -52,3 +52,28 @@ def test_customer_merge_any_split_any_order_is_idempotent(spark, data_dir, scrat
         assert _bag(merge.current()) == want
         merge.merge(parts[order[0]], AS_OF)
         assert _bag(merge.current()) == want
+
+
+def test_files_landing_between_runs_are_each_counted_once(spark, data_dir, scratch):
+    src = os.path.join(data_dir, "odd")
+    lines = spark.read.parquet(os.path.join(src, "crm_sales_details.parquet"))
+    landing = os.path.join(scratch, "landing")
+    folder = os.path.join(landing, "crm_sales_details.parquet")
+    first, second = lines.randomSplit([1.0, 1.0], seed=3)
+    first.repartition(3).write.parquet(folder)
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    parts, pcp = os.path.join(scratch, "partials"), os.path.join(scratch, "pcp")
+    ingest_sales(spark, landing, out, cp, AS_OF, max_files_per_trigger=1)
+    maintain_monthly_sales(spark, landing, parts, pcp, AS_OF, max_files_per_trigger=1)
+    second.repartition(2).write.mode("append").parquet(folder)
+    ingested = ingest_sales(spark, landing, out, cp, AS_OF, max_files_per_trigger=1)
+    monthly = maintain_monthly_sales(spark, landing, parts, pcp, AS_OF, max_files_per_trigger=1)
+
+    wh = Warehouse(spark, src, AS_OF, root=os.path.join(scratch, "wh"))
+    assert _bag(ingested) == _bag(wh.silver("crm_sales_details"))
+    dated = wh.silver("crm_sales_details").where(F.col("sls_order_dt").isNotNull())
+    batch = (dated.groupBy(F.trunc("sls_order_dt", "month").alias("month_start"))
+             .agg(F.sum("sls_sales").alias("s"), F.sum("sls_quantity").alias("q"),
+                  F.count_distinct("sls_cust_id").alias("c")).orderBy("month_start").collect())
+    assert [tuple(r) for r in monthly.collect()] == [tuple(r) for r in batch]
+    assert len(os.listdir(parts)) >= 5          # one folder per micro-batch
