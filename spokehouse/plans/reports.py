@@ -259,23 +259,23 @@ def items_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ rankings
-def _best_products(g: Gold) -> list[Column]:
+def _best_first() -> list[Column]:
     return [F.col("total_revenue").desc_nulls_last(), F.col("product_name").asc_nulls_first()]
 
 
 def top_products(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` product names with the highest sales amount."""
     g = _gold(spark, source_dir)
-    return sales_by_product_name(g).orderBy(*_best_products(g)).limit(n)
+    return sales_by_product_name(g).orderBy(*_best_first()).limit(n)
 
 
 def ranked_products(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` best-selling product names numbered 1..n."""
     g = _gold(spark, source_dir)
-    top = sales_by_product_name(g).orderBy(*_best_products(g)).limit(n)
+    top = sales_by_product_name(g).orderBy(*_best_first()).limit(n)
     # The window numbers only the n rows left by the distributed top-n.
     return top.withColumn("rank_products",
-                          F.row_number().over(Window.orderBy(*_best_products(g))))
+                          F.row_number().over(Window.orderBy(*_best_first())))
 
 
 def bottom_products(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from spokehouse.functions import cleanse as C
 from spokehouse.functions.arith import percent_text, trunc_div
