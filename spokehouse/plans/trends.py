@@ -99,17 +99,16 @@ def monthly_sales_change(spark: SparkSession, source_dir: str) -> DataFrame:
             .orderBy("order_month"))
 
 
-def yearly_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each product name's yearly sales against its own mean and its previous year with sales.
 
     Lines are first summed per (year, product key); names are attached to
     that much smaller set, and the per-name windows run over (name, year) rows.
     """
-    g = warehouse_for(spark, source_dir).gold()
-    by_key = dated(g.fact_sales).groupBy(
+    by_key = dated(fact).groupBy(
         F.year("order_date").alias("order_year"), "product_key").agg(
         F.sum("sales_amount").alias("s"))
-    named = with_attributes(by_key, g.dim_products, "product_key", ["product_name"], "left")
+    named = with_attributes(by_key, products, "product_key", ["product_name"], "left")
     yearly = regroup(named, ["order_year", "product_name"],
                      current_sales=F.sum("s").cast("long"))
     per_name = Window.partitionBy("product_name")
@@ -129,6 +128,12 @@ def yearly_product_performance(spark: SparkSession, source_dir: str) -> DataFram
             .orderBy(F.col("product_name").asc_nulls_first(), "order_year"))
 
 
+def yearly_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales per product name against its mean and its previous year with sales."""
+    g = warehouse_for(spark, source_dir).gold()
+    return product_performance(g.fact_sales, g.dim_products)
+
+
 def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's sales and its share of overall sales as percentage text.
 
