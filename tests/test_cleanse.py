@@ -1,5 +1,7 @@
 """Column-level cleansing rules on small hand-built rows."""
 
+# Every customer, product and order row below is made up for the tests.
+
 import datetime as dt
 
 

@@ -1,5 +1,7 @@
 """Gold star schema: dense keys, gender resolution and natural-key multiplication."""
 
+# Every customer, product and order row below is made up for the tests.
+
 import datetime as dt
 
 from pyspark.sql import functions as F

@@ -1,5 +1,7 @@
 """Silver table transforms on hand-built bronze rows, including odd rows."""
 
+# Every customer, product and order row below is made up for the tests.
+
 import datetime as dt
 
 from spokehouse.plans import silver as S

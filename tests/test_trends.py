@@ -1,5 +1,7 @@
 """Trend rules on hand-built fact rows, and invariants of the published warehouse."""
 
+# Every customer, product and order row below is made up for the tests.
+
 import datetime as dt
 import os
 
