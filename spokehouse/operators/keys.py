@@ -12,6 +12,12 @@ running sum gives each partition's offset; that table has exactly as many
 rows as there are partitions, a bound fixed by configuration, so it is
 broadcast.  Pass 2 adds the offset to each row's position in its partition.
 No step moves more than one partition's rows through one task.
+
+Rows that compare equal on every ordering column are exact copies of each
+other, and a large group of copies would land in one range partition.  A
+random last sort key spreads such copies over partitions; their relative
+order is immaterial because they are identical, and the checkpoint fixes the
+outcome for both passes.
 """
 
 from __future__ import annotations
@@ -37,7 +43,9 @@ def assign_dense_key(df: DataFrame, order: Sequence[Column], name: str,
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    full_order = [*order, F.col("_copy_spread")]
+    ordered = (df.withColumn("_copy_spread", F.rand(seed=17))
+               .repartitionByRange(n, *full_order).sortWithinPartitions(*full_order))
     stable = ordered.checkpoint(eager=True)
 
     with_id = stable.withColumn("_row_id", F.monotonically_increasing_id())

@@ -74,3 +74,15 @@ def test_one_number_under_two_categories_gives_two_products_and_two_fact_rows(sp
                   if r.product_key) == [("SO1", 1, 1), ("SO1", 2, 1)]
     assert [(r.product_key, r.customer_key) for r in fact if r.order_number == "SO2"] == [
         (None, None)]
+
+
+def test_dense_key_spreads_a_large_group_of_copies(spark):
+    copies = spark.range(0, 3000).select(F.lit(5).alias("v"))
+    others = spark.range(0, 6000).select((F.col("id") + 100).alias("v"))
+    df = copies.unionByName(others)
+    keyed = assign_dense_key(df, [F.col("v")], "k", 8)
+    per_part = keyed.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in per_part) < 3000
+    rows = sorted(keyed.collect(), key=lambda r: r.k)
+    assert [r.k for r in rows] == list(range(1, 9001))
+    assert [r.v for r in rows] == sorted(r.v for r in df.collect())
