@@ -134,6 +134,28 @@ def yearly_product_performance(spark: SparkSession, source_dir: str) -> DataFram
     return product_performance(g.fact_sales, g.dim_products)
 
 
+def category_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's monthly sales against its nearest earlier month with sales.
+
+    Lines are summed per (month, product key) first; categories are attached
+    to that set and the per-category window runs over (category, month) rows.
+    """
+    g = warehouse_for(spark, source_dir).gold()
+    by_key = dated(g.fact_sales).groupBy(
+        month_start("order_date").alias("order_month"), "product_key").agg(
+        F.sum("sales_amount").alias("s"))
+    cats = with_attributes(by_key, g.dim_products, "product_key", ["category"], "left")
+    monthly = regroup(cats, ["category", "order_month"], current_sales=F.sum("s").cast("long"))
+    out = previous_present(monthly, "order_month", "current_sales", "previous_sales",
+                           partition=["category"])
+    diff = (F.col("current_sales") - F.col("previous_sales")).cast("long")
+    return (out.withColumn("diff_previous", diff)
+            .withColumn("change", change_label(F.col("diff_previous")))
+            .select("category", "order_month", "current_sales", "previous_sales",
+                    "diff_previous", "change")
+            .orderBy(F.col("category").asc_nulls_first(), "order_month"))
+
+
 def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's sales and its share of overall sales as percentage text.
 
