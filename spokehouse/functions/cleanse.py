@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .arith import trunc_div
+
 NOT_AVAILABLE = "n/a"
 
 # Code tables of the source systems; keys are compared after trimming spaces
@@ -94,3 +96,45 @@ def padded(c) -> Column:
     """True when a value has spaces at either end; NULL stays NULL (not flagged)."""
     col = _col(c)
     return col != F.trim(col)
+
+
+def default_zero(c) -> Column:
+    """NULL becomes 0; every other value, negatives included, passes through."""
+    return F.coalesce(_col(c), F.lit(0))
+
+
+def null_after(c, limit: Column) -> Column:
+    """The value's date, or NULL when the value is NULL or later than ``limit``."""
+    col = _col(c)
+    return F.when(col <= limit, F.to_date(col))
+
+
+def resolve_gender(crm, erp) -> Column:
+    """The CRM gender unless it is n/a; then the ERP gender; then n/a."""
+    crm_col, erp_col = _col(crm), _col(erp)
+    return F.when(crm_col != F.lit(NOT_AVAILABLE), crm_col).otherwise(
+        F.coalesce(erp_col, F.lit(NOT_AVAILABLE)))
+
+
+def _line_total(quantity, price) -> Column:
+    return _col(quantity).cast("long") * F.abs(_col(price).cast("long"))
+
+
+def repaired_sales(sales, quantity, price) -> Column:
+    """Raw sales, or quantity x |price| when sales is NULL, <= 0 or disagrees with it.
+
+    Reads raw values only; combine with :func:`repaired_price` in one
+    projection so that neither repair sees the other's output.
+    """
+    s = _col(sales)
+    q, p = _col(quantity), _col(price)
+    bad = s.isNull() | (s <= F.lit(0)) | (q.isNotNull() & p.isNotNull()
+                                          & (s.cast("long") != _line_total(q, p)))
+    return F.when(bad, _line_total(q, p)).otherwise(s.cast("long"))
+
+
+def repaired_price(sales, quantity, price) -> Column:
+    """Raw price, or raw sales / quantity truncated toward zero when price is NULL or <= 0."""
+    p = _col(price)
+    return F.when(p.isNull() | (p <= F.lit(0)), trunc_div(_col(sales), _col(quantity))) \
+        .otherwise(p.cast("long"))

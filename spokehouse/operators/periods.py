@@ -41,3 +41,13 @@ def previous_present(df: DataFrame, order: str, value: str, out: str,
     """Add ``out``: ``value`` of the nearest earlier row present (gaps skipped)."""
     w = Window.partitionBy(*partition).orderBy(order) if partition else Window.orderBy(order)
     return df.withColumn(out, F.lag(value, 1).over(w))
+
+
+def close_validity_ranges(start, key, order: Sequence[Column]) -> Column:
+    """Each version's end: the next version's start date minus one day within ``key``.
+
+    NULL for the last version.  ``order`` orders the versions of one key;
+    ties in it decide which of two same-day versions closes first.
+    """
+    versions = Window.partitionBy(key).orderBy(*order)
+    return F.date_sub(F.to_date(F.lead(start, 1).over(versions)), 1)

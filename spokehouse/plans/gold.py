@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cleanse import NOT_AVAILABLE
+from ..functions.cleanse import resolve_gender
 from ..operators.joins import lookup
 from ..operators.keys import assign_dense_key
 from ..schemas import GOLD_SCHEMAS
@@ -35,9 +35,6 @@ def customer_rows(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame
     loc = _without_null_key(loc, "cid").select(F.col("cid").alias("_loc_cid"), "cntry")
     joined = (cust.join(demo, cust["cst_key"] == demo["_demo_cid"], "left")
               .join(loc, cust["cst_key"] == loc["_loc_cid"], "left"))
-    crm_gender = F.col("cst_gndr")
-    gender = F.when(crm_gender != F.lit(NOT_AVAILABLE), crm_gender).otherwise(
-        F.coalesce(F.col("gen"), F.lit(NOT_AVAILABLE)))
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -45,7 +42,7 @@ def customer_rows(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame
         F.col("cst_lastname").alias("last_name"),
         F.col("cntry").alias("country"),
         F.col("cst_marital_status").alias("marital_status"),
-        gender.alias("gender"),
+        resolve_gender("cst_gndr", "gen").alias("gender"),
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"))
 
@@ -57,9 +54,14 @@ def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame
     return assign_dense_key(rows, order, "customer_key").select(*CUSTOMER_COLUMNS)
 
 
+def current_versions(prd: DataFrame, end: str = "prd_end_dt") -> DataFrame:
+    """Open-ended versions only: the current version of each product."""
+    return prd.where(F.col(end).isNull())
+
+
 def product_rows(prd: DataFrame, cat: DataFrame) -> DataFrame:
     """Current product versions with their ERP categories (no key yet)."""
-    current = prd.where(F.col("prd_end_dt").isNull())
+    current = current_versions(prd)
     cat = _without_null_key(cat, "id").select(
         F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     joined = current.join(cat, current["cat_id"] == cat["_cat_id"], "left")

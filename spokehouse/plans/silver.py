@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cleanse as C
-from ..functions.arith import trunc_div
 from ..functions.dates import instant, parse_yyyymmdd
 from ..operators.dedup import latest_per_key
+from ..operators.periods import close_validity_ranges
 from ..schemas import SILVER_SCHEMAS
 
 
@@ -60,17 +60,15 @@ def crm_prd_info(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """
     order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in ("prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
-    versions = Window.partitionBy("prd_key").orderBy(*order)
-    next_start = F.lead(F.col("prd_start_dt"), 1).over(versions)
     return _conform(bronze.select(
         "prd_id",
         C.category_id("prd_key").alias("cat_id"),
         C.product_number("prd_key").alias("prd_key"),
         "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
+        C.default_zero("prd_cost").alias("prd_cost"),
         C.decode_product_line("prd_line").alias("prd_line"),
         F.to_date("prd_start_dt").alias("prd_start_dt"),
-        F.date_sub(F.to_date(next_start), 1).alias("prd_end_dt"),
+        close_validity_ranges(F.col("prd_start_dt"), "prd_key", order).alias("prd_end_dt"),
         load_stamp(as_of)), "crm_prd_info")
 
 
@@ -80,21 +78,15 @@ def crm_sales_details(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     Both repairs read the *raw* values in one projection, so their results can
     still disagree; the consistency check reports what remains.
     """
-    s = F.col("sls_sales")
-    q = F.col("sls_quantity")
-    p = F.col("sls_price")
-    expected = q.cast("long") * F.abs(p.cast("long"))
-    bad_sales = s.isNull() | (s <= F.lit(0)) | (q.isNotNull() & p.isNotNull()
-                                                 & (s.cast("long") != expected))
-    bad_price = p.isNull() | (p <= F.lit(0))
+    raw = ("sls_sales", "sls_quantity", "sls_price")
     return _conform(bronze.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
         parse_yyyymmdd("sls_order_dt").alias("sls_order_dt"),
         parse_yyyymmdd("sls_ship_dt").alias("sls_ship_dt"),
         parse_yyyymmdd("sls_due_dt").alias("sls_due_dt"),
-        F.when(bad_sales, expected).otherwise(s.cast("long")).alias("sls_sales"),
+        C.repaired_sales(*raw).alias("sls_sales"),
         "sls_quantity",
-        F.when(bad_price, trunc_div(s, q)).otherwise(p.cast("long")).alias("sls_price"),
+        C.repaired_price(*raw).alias("sls_price"),
         load_stamp(as_of)), "crm_sales_details")
 
 
@@ -103,7 +95,7 @@ def erp_cust_az12(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     as_of_ts = instant(as_of)
     return _conform(bronze.select(
         C.strip_prefix_ignore_case("cid", "NAS").alias("cid"),
-        F.when(F.col("bdate") <= as_of_ts, F.to_date("bdate")).alias("bdate"),
+        C.null_after("bdate", as_of_ts).alias("bdate"),
         C.decode_erp_gender("gen").alias("gen"),
         load_stamp(as_of)), "erp_cust_az12")
 
