@@ -97,13 +97,16 @@ class CustomerMerge:
 
 
 def merge_stream(batches: DataFrame, merge: CustomerMerge, checkpoint: str,
-                 as_of: _dt.datetime):
+                 as_of: _dt.datetime, available_now: bool = False):
     """Merge every micro-batch of a stream of raw customer rows; returns the started query.
 
     Re-running a micro-batch after a failure merges the same rows again,
-    which the merge absorbs without change.
+    which the merge absorbs without change.  With ``available_now`` the query
+    merges what has arrived and stops.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge.merge(batch, as_of)
-    return (batches.writeStream.foreachBatch(apply)
-            .option("checkpointLocation", checkpoint).start())
+    writer = batches.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -77,3 +77,20 @@ def test_files_landing_between_runs_are_each_counted_once(spark, data_dir, scrat
                   F.count_distinct("sls_cust_id").alias("c")).orderBy("month_start").collect())
     assert [tuple(r) for r in monthly.collect()] == [tuple(r) for r in batch]
     assert len(os.listdir(parts)) >= 5          # one folder per micro-batch
+
+
+def test_customer_batches_merged_from_a_stream(spark, data_dir, scratch):
+    from spokehouse.schemas import RAW_SCHEMAS
+    from spokehouse.streaming.customer_merge import merge_stream
+
+    wh = Warehouse(spark, os.path.join(data_dir, "sf0.001"), AS_OF,
+                   root=os.path.join(scratch, "wh"))
+    folder = os.path.join(scratch, "arrivals")
+    wh.bronze("crm_cust_info").repartition(4).write.parquet(folder)
+    stream = (spark.readStream.schema(RAW_SCHEMAS["crm_cust_info"])
+              .option("maxFilesPerTrigger", "1").parquet(folder))
+    merge = CustomerMerge(spark, os.path.join(scratch, "merge"))
+    merge_stream(stream, merge, os.path.join(scratch, "cp"), AS_OF,
+                 available_now=True).awaitTermination()
+    assert _bag(merge.current()) == _bag(wh.silver("crm_cust_info"))
+    assert len(os.listdir(os.path.join(scratch, "merge", "merge", "_commits"))) >= 4
