@@ -29,9 +29,9 @@ from pyspark.sql import types as T
 
 from ..schemas import EXTRACT_NAMES, GOLD_NAMES, GOLD_SCHEMAS, RAW_SCHEMAS, SILVER_SCHEMAS
 from ..session import join_path, new_run_id, resolve_as_of, work_root
-from ..sources.extracts import (accepted_rows, first_overlong_column, read_extract,
-                                rejected_rows)
-from ..sources.store import TableStore, WrittenTable, path_exists
+from ..sources.extracts import (accepted_rows, extract_path, first_overlong_column,
+                                read_extract, rejected_rows)
+from ..sources.store import TableStore, WrittenTable, files_fingerprint, path_exists
 from . import gold as G
 from . import silver as S
 
@@ -123,10 +123,28 @@ class Warehouse:
             return self.store.read("silver", name)
         return S.TRANSFORMS[name](self.bronze(name), self.as_of)
 
+    def source_fingerprint(self) -> str:
+        """Digest of the extract files (names, sizes, modification times)."""
+        return files_fingerprint(self.spark, [extract_path(self.source_dir, n, self.source_format)
+                                              for n in EXTRACT_NAMES])
+
     def gold(self) -> Gold:
-        """The star schema, published once and then reused."""
+        """The star schema: the published one if it was built from these very extract
+        files with the same run instant, else published now."""
         if self._gold is None:
-            self.publish_gold()
+            manifest = self.store.current("gold")
+            if (manifest is not None and manifest.get("as_of") == self.as_of.isoformat()
+                    and manifest.get("source") == self.source_fingerprint()):
+                tables = manifest["tables"]
+                read = self.spark.read.parquet
+                self._gold = Gold(read(tables["dim_customers"]["path"]),
+                                  read(tables["dim_products"]["path"]),
+                                  read(tables["fact_sales"]["path"]),
+                                  {n: t["row_count"] for n, t in tables.items()})
+                self._register("gold", [WrittenTable("gold", n, t["path"], t["row_count"], 0.0)
+                                        for n, t in tables.items()])
+            else:
+                self.publish_gold()
         return self._gold
 
     # ---------------------------------------------------------------- loaded layers
@@ -186,6 +204,7 @@ class Warehouse:
     def publish_gold(self) -> list[WrittenTable]:
         """Build the dimensions and the fact from one silver state and publish them together."""
         run_id = new_run_id()
+        fingerprint = self.source_fingerprint()
         dims = self._write_all("gold", {
             "dim_customers": lambda: G.dim_customers(self.silver("crm_cust_info"),
                                                      self.silver("erp_cust_az12"),
@@ -200,7 +219,8 @@ class Warehouse:
                             product_rows_count=wp.row_count, customer_rows_count=wc.row_count)
         wf = self._write_step("gold", "fact_sales", fact, run_id)
         written = [wc, wp, wf]
-        self.store.commit("gold", run_id, written, {"as_of": self.as_of.isoformat()})
+        self.store.commit("gold", run_id, written, {"as_of": self.as_of.isoformat(),
+                                                    "source": fingerprint})
         self._gold = Gold(customers, products, self.spark.read.parquet(wf.path),
                           {t.name: t.row_count for t in written})
         self._register("gold", written)

@@ -12,6 +12,7 @@ until an operator removes them.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 from dataclasses import dataclass, field
@@ -61,6 +62,25 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths``: names, sizes and modification times.
+
+    Read from file-system metadata only, so it costs one listing per path.
+    """
+    entries = []
+    for path in paths:
+        p, fs = _hadoop_path(spark, path)
+        if not fs.exists(p):
+            entries.append(f"{path}|missing")
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|"
+                           f"{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
+
+
 @dataclass
 class WrittenTable:
     """One table written by a run: where it lives and what the write observed."""
@@ -136,4 +156,4 @@ class TableStore:
         return self.spark.read.parquet(manifest["tables"][name]["path"])
 
 
-__all__ = ["TableStore", "WrittenTable", "new_run_id", "path_exists"]
+__all__ = ["TableStore", "WrittenTable", "files_fingerprint", "new_run_id", "path_exists"]

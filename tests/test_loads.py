@@ -66,3 +66,24 @@ def test_run_ids_sort_in_creation_order():
     from spokehouse.session import new_run_id
     ids = [new_run_id() for _ in range(200)]
     assert ids == sorted(ids) and len(set(ids)) == 200
+
+
+def test_published_gold_is_reused_only_for_unchanged_sources(spark, data_dir, scratch):
+    src = os.path.join(scratch, "src")
+    _copy_sources(spark, os.path.join(data_dir, "sf0.001"), src)
+    root = os.path.join(scratch, "wh")
+    first = Warehouse(spark, src, AS_OF, root=root)
+    first.gold()
+    published = first.store.current("gold")["run_id"]
+    again = Warehouse(spark, src, AS_OF, root=root)
+    again.gold()
+    assert again.store.current("gold")["run_id"] == published
+    later = Warehouse(spark, src, AS_OF.replace(year=2027), root=root)
+    later.gold()
+    assert later.store.current("gold")["run_id"] != published
+    extra = spark.read.parquet(os.path.join(src, "crm_sales_details.parquet")).limit(1)
+    extra.write.mode("append").parquet(os.path.join(src, "crm_sales_details.parquet"))
+    changed = Warehouse(spark, src, AS_OF, root=root)
+    before = changed.store.current("gold")["run_id"]
+    assert changed.gold().fact_sales.count() == first.gold().fact_sales.count() + 1
+    assert changed.store.current("gold")["run_id"] != before
