@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import EXTRACT_NAMES, GOLD_NAMES, GOLD_SCHEMAS, RAW_SCHEMAS, SILVER_SCHEMAS
-from ..session import join_path, new_run_id, resolve_as_of, work_root
+from ..session import build_identity, join_path, new_run_id, resolve_as_of, work_root
 from ..sources.extracts import (accepted_rows, extract_path, first_overlong_column,
                                 read_extract, rejected_rows)
 from ..sources.store import TableStore, WrittenTable, files_fingerprint, path_exists
@@ -129,11 +129,12 @@ class Warehouse:
                                               for n in EXTRACT_NAMES])
 
     def gold(self) -> Gold:
-        """The star schema: the published one if it was built from these very extract
-        files with the same run instant, else published now."""
+        """The star schema: the published one if this library build made it from these
+        very extract files with the same run instant, else published now."""
         if self._gold is None:
             manifest = self.store.current("gold")
             if (manifest is not None and manifest.get("as_of") == self.as_of.isoformat()
+                    and manifest.get("build") == build_identity()
                     and manifest.get("source") == self.source_fingerprint()):
                 tables = manifest["tables"]
                 read = self.spark.read.parquet
@@ -220,7 +221,8 @@ class Warehouse:
         wf = self._write_step("gold", "fact_sales", fact, run_id)
         written = [wc, wp, wf]
         self.store.commit("gold", run_id, written, {"as_of": self.as_of.isoformat(),
-                                                    "source": fingerprint})
+                                                    "source": fingerprint,
+                                                    "build": build_identity()})
         self._gold = Gold(customers, products, self.spark.read.parquet(wf.path),
                           {t.name: t.row_count for t in written})
         self._register("gold", written)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import itertools
 import os
 import tempfile
@@ -108,6 +109,26 @@ def new_run_id() -> str:
     return f"{stamp}-{seq:06d}-{uuid.uuid4().hex[:8]}"
 
 
+def build_identity() -> str:
+    """Digest of this library's code and SQL; published layers record the build that made them."""
+    global _BUILD_IDENTITY
+    if _BUILD_IDENTITY is None:
+        package = os.path.dirname(os.path.abspath(__file__))
+        digest = hashlib.sha256()
+        for folder, _, files in sorted(os.walk(package)):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    digest.update(os.path.relpath(path, package).encode("utf-8"))
+                    with open(path, "rb") as fh:
+                        digest.update(fh.read())
+        _BUILD_IDENTITY = digest.hexdigest()
+    return _BUILD_IDENTITY
+
+
+_BUILD_IDENTITY: str | None = None
+
+
 def _join(base: str, *parts: str) -> str:
     base = base.rstrip("/")
     return "/".join([base, *parts]) if "://" in base else os.path.join(base, *parts)
