@@ -14,10 +14,12 @@ broadcast.  Pass 2 adds the offset to each row's position in its partition.
 No step moves more than one partition's rows through one task.
 
 Rows that compare equal on every ordering column are exact copies of each
-other, and a large group of copies would land in one range partition.  A
-random last sort key spreads such copies over partitions; their relative
-order is immaterial because they are identical, and the checkpoint fixes the
-outcome for both passes.
+other, and a large group of copies would land in one range partition.  A last
+sort key spreads such copies over partitions: each input partition is sorted
+by all its columns and numbered, so the key depends only on which rows the
+partition holds, not on the order they arrived in, and a re-run task after an
+executor loss assigns the same keys.  The relative order of copies is
+immaterial because they are identical.
 """
 
 from __future__ import annotations
@@ -44,8 +46,9 @@ def assign_dense_key(df: DataFrame, order: Sequence[Column], name: str,
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     full_order = [*order, F.col("_copy_spread")]
-    ordered = (df.withColumn("_copy_spread", F.rand(seed=17))
-               .repartitionByRange(n, *full_order).sortWithinPartitions(*full_order))
+    spread = (df.sortWithinPartitions(*[F.col(c) for c in df.columns])
+              .withColumn("_copy_spread", F.monotonically_increasing_id()))
+    ordered = spread.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
     stable = ordered.checkpoint(eager=True)
 
     with_id = stable.withColumn("_row_id", F.monotonically_increasing_id())
