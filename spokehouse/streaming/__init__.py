@@ -1,0 +1 @@
+"""Incremental ingestion: streamed order lines and merged customer batches."""
