@@ -14,7 +14,9 @@ serves batch and stream), and two sinks are kept:
   is stored -- and written under its batch id; a replayed batch is skipped
   once one attempt of it has finished, so nothing is counted twice.  The
   monthly view sums the partials and counts distinct customers exactly,
-  without keeping a set of customers in any one task's state.
+  without keeping a set of customers in any one task's state.  Finished
+  batches are periodically rolled into a (month, customer) snapshot so that
+  reads stay proportional to the data, not to the number of batches.
 
 Late lines need no watermark: nothing is finalised, so a line dated months
 back still lands in its own month.
@@ -32,8 +34,9 @@ from ..functions.dates import month_start
 from ..plans import silver as S
 from ..plans.warehouse import warehouse_for
 from ..schemas import RAW_SCHEMAS
-from ..session import join_path
+from ..session import join_path, new_run_id
 from ..sources.extracts import accepted_rows, extract_path
+from ..sources.store import TableStore
 
 SALES = "crm_sales_details"
 
@@ -123,20 +126,77 @@ def _write_partials(target: str):
     return write
 
 
-def read_partials(spark: SparkSession, target: str) -> DataFrame:
-    """The partial sums of every finished batch (one attempt per batch)."""
-    schema = "month_start date, customer_id bigint, sales bigint, quantity bigint"
+PARTIALS_SCHEMA = "month_start date, customer_id bigint, sales bigint, quantity bigint"
+SNAPSHOT_LAYER, SNAPSHOT_TABLE = "compacted", "monthly_partials"
+
+#: Finished batches beyond the snapshot that trigger a compaction.
+COMPACT_AFTER_BATCHES = 32
+
+
+def _finished_batches(spark: SparkSession, target: str) -> dict[int, str]:
+    """Batch id -> its finished attempt folder, for every finished batch."""
     p, fs = _hadoop(spark, target)
-    paths = []
+    done = {}
     if fs.exists(p):
         for status in fs.listStatus(p):
-            if status.isDirectory() and status.getPath().getName().startswith("batch_id="):
-                done = _completed_attempt(spark, status.getPath().toString())
-                if done is not None:
-                    paths.append(done)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch_id="):
+                attempt = _completed_attempt(spark, status.getPath().toString())
+                if attempt is not None:
+                    done[int(name.split("=", 1)[1])] = attempt
+    return done
+
+
+def _snapshot(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
+    store = TableStore(spark, join_path(target, "_snapshots"))
+    manifest = store.current(SNAPSHOT_LAYER)
+    if manifest is None:
+        return None, -1
+    return (spark.read.schema(PARTIALS_SCHEMA).parquet(
+        manifest["tables"][SNAPSHOT_TABLE]["path"]), int(manifest["through_batch"]))
+
+
+def read_partials(spark: SparkSession, target: str) -> DataFrame:
+    """Partial sums of every finished batch: the compacted snapshot plus newer batches."""
+    snapshot, through = _snapshot(spark, target)
+    paths = [path for batch, path in _finished_batches(spark, target).items() if batch > through]
+    parts = [snapshot] if snapshot is not None else []
+    if paths:
+        parts.append(spark.read.schema(PARTIALS_SCHEMA).parquet(*paths))
+    if not parts:
+        return spark.createDataFrame([], PARTIALS_SCHEMA)
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def compact_partials(spark: SparkSession, target: str,
+                     min_batches: int = COMPACT_AFTER_BATCHES) -> int:
+    """Roll finished batches into a new (month, customer) snapshot; returns batches folded.
+
+    The snapshot is one row per (month, customer) however many batches it
+    covers, and it records the last batch id it includes.  It is written as a
+    new version and published atomically; batch folders are kept, so a
+    replayed batch is still recognised as finished.
+    """
+    snapshot, through = _snapshot(spark, target)
+    newer = {b: p for b, p in _finished_batches(spark, target).items() if b > through}
+    if len(newer) < min_batches:
+        return 0
+    last = max(newer)
+    parts = [spark.read.schema(PARTIALS_SCHEMA).parquet(*newer.values())]
+    if snapshot is not None:
+        parts.append(snapshot)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    rolled = rows.groupBy("month_start", "customer_id").agg(
+        F.sum("sales").cast("long").alias("sales"),
+        F.sum("quantity").cast("long").alias("quantity"))
+    store = TableStore(spark, join_path(target, "_snapshots"))
+    run_id = new_run_id()
+    written = store.write(SNAPSHOT_LAYER, SNAPSHOT_TABLE, rolled, run_id)
+    store.commit(SNAPSHOT_LAYER, run_id, [written], {"through_batch": last})
+    return len(newer)
 
 
 def monthly_from_partials(partials: DataFrame) -> DataFrame:
@@ -157,6 +217,7 @@ def maintain_monthly_sales(spark: SparkSession, source_dir: str, target: str, ch
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    compact_partials(spark, target)
     return monthly_from_partials(read_partials(spark, target))
 
 

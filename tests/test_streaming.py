@@ -94,3 +94,19 @@ def test_customer_batches_merged_from_a_stream(spark, data_dir, scratch):
                  available_now=True).awaitTermination()
     assert _bag(merge.current()) == _bag(wh.silver("crm_cust_info"))
     assert len(os.listdir(os.path.join(scratch, "merge", "merge", "_commits"))) >= 4
+
+
+def test_compacted_partials_give_the_same_months(spark, data_dir, scratch):
+    from spokehouse.streaming.sales import compact_partials, monthly_from_partials, read_partials
+
+    src = os.path.join(data_dir, "odd")
+    lines = spark.read.parquet(os.path.join(src, "crm_sales_details.parquet"))
+    folder = os.path.join(scratch, "landing", "crm_sales_details.parquet")
+    lines.repartition(4).write.parquet(folder)
+    parts, cp = os.path.join(scratch, "partials"), os.path.join(scratch, "cp")
+    before = maintain_monthly_sales(spark, os.path.join(scratch, "landing"), parts, cp, AS_OF,
+                                    max_files_per_trigger=1).collect()
+    assert compact_partials(spark, parts, min_batches=1) == 4
+    assert compact_partials(spark, parts, min_batches=1) == 0
+    after = monthly_from_partials(read_partials(spark, parts)).collect()
+    assert [tuple(r) for r in after] == [tuple(r) for r in before]
