@@ -333,6 +333,13 @@ def warehouse_for(spark: SparkSession, source_dir: str, as_of=None) -> Warehouse
     return wh
 
 
+def use_warehouse(wh: Warehouse) -> Warehouse:
+    """Make ``wh`` the warehouse that reports on ``wh.source_dir`` use in this session."""
+    key = (wh.spark.sparkContext.applicationId, wh.source_dir, wh.as_of)
+    _WAREHOUSES[key] = wh
+    return wh
+
+
 # -------------------------------------------------------------------- job functions
 def _audit_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, AUDIT_SCHEMA)

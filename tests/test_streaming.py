@@ -93,7 +93,9 @@ def test_customer_batches_merged_from_a_stream(spark, data_dir, scratch):
     merge_stream(stream, merge, os.path.join(scratch, "cp"), AS_OF,
                  available_now=True).awaitTermination()
     assert _bag(merge.current()) == _bag(wh.silver("crm_cust_info"))
-    assert len(os.listdir(os.path.join(scratch, "merge", "merge", "_commits"))) >= 4
+    commits = [n for n in os.listdir(os.path.join(scratch, "merge", "merge", "_commits"))
+               if n.endswith(".json")]
+    assert len(commits) >= 4                     # one merge per arriving file
 
 
 def test_compacted_partials_give_the_same_months(spark, data_dir, scratch):
