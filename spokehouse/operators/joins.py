@@ -11,13 +11,15 @@ fact once and picks one of two plans:
   NULL keys cost nothing extra.
 * **Salted shuffle** -- otherwise hot keys (more than ``hot_key_rows`` fact
   rows, counted exactly by a map-side-combined aggregate over the key column
-  alone) and the NULL key are spread over ``salt_buckets`` sub-partitions by
-  a hash of the whole fact row.  The dimension rows of hot keys are
-  replicated once per bucket; every other dimension row keeps bucket 0, so
-  the dimension grows by at most ``hot keys x buckets`` rows.  NULL keys
-  never match, so they need no replicas.  The hot-key list is bounded by
-  ``total rows / hot_key_rows`` and checked against ``MAX_HOT_KEYS`` before
-  it is collected.
+  alone) and a large NULL key are spread by a hash of the whole fact row
+  over ``ceil(rows / hot_key_rows)`` sub-partitions each, so no task gets
+  much more than ``hot_key_rows`` rows of one key however large the key
+  grows.  The dimension rows of a hot key are replicated once per
+  sub-partition of that key; every other dimension row keeps sub-partition
+  0, so the dimension grows by at most ``total fact rows / hot_key_rows``
+  rows.  NULL keys never match, so they need no replicas.  The hot-key list
+  is bounded by the same ratio and checked against ``MAX_HOT_KEYS`` before it
+  is collected and broadcast.
 
 Adaptive skew-join splitting stays enabled as a second line of defence.
 """
@@ -28,6 +30,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Largest dimension (rows) that is broadcast to every executor.
 BROADCAST_ROWS_CONF = "spokehouse.join.broadcastRows"
@@ -37,9 +40,10 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 HOT_KEY_ROWS_CONF = "spokehouse.join.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 
-#: Sub-partitions a hot or NULL key is spread over.
+#: Most sub-partitions one hot or NULL key is spread over; each key gets
+#: ceil(rows / hotKeyRows) of them up to this cap.
 SALT_BUCKETS_CONF = "spokehouse.join.saltBuckets"
-DEFAULT_SALT_BUCKETS = 64
+DEFAULT_SALT_BUCKETS = 4096
 
 #: Most hot keys that are salted; beyond it adaptive skew handling alone remains.
 MAX_HOT_KEYS = 10_000
@@ -49,19 +53,25 @@ def _conf_int(df: DataFrame, key: str, default: int) -> int:
     return int(df.sparkSession.conf.get(key, str(default)))
 
 
-def hot_keys(fact: DataFrame, key: str, min_rows: int, limit: int = MAX_HOT_KEYS) -> list | None:
-    """Non-NULL keys with more than ``min_rows`` rows, or None if there are more than ``limit``.
+def hot_keys(fact: DataFrame, key: str, min_rows: int,
+             limit: int = MAX_HOT_KEYS) -> list[tuple] | None:
+    """``(key, rows)`` for every key, NULL included, with more than ``min_rows`` rows.
 
-    Only the key column is read, and partial aggregation collapses each key to
-    one row per task before the shuffle.
+    None if there are more than ``limit`` such keys.  Only the key column is
+    read, and partial aggregation collapses each key to one row per task
+    before the shuffle.  At most ``total rows / min_rows`` keys can qualify.
     """
-    hot = (fact.where(F.col(key).isNotNull()).groupBy(key)
+    hot = (fact.groupBy(F.col(key).alias("_hot_key"))
            .agg(F.count(F.lit(1)).alias("_rows"))
-           .where(F.col("_rows") > F.lit(min_rows)).select(key))
+           .where(F.col("_rows") > F.lit(min_rows)))
     found = hot.limit(limit + 1).collect()
     if len(found) > limit:
         return None
-    return [r[0] for r in found]
+    return [(r["_hot_key"], r["_rows"]) for r in found]
+
+
+def _buckets(rows: int, per_bucket: int, cap: int) -> int:
+    return max(1, min(cap, -(-rows // per_bucket)))
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
@@ -78,7 +88,7 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
         fact, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS)
     hot_key_rows = hot_key_rows if hot_key_rows is not None else _conf_int(
         fact, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
-    buckets = salt_buckets if salt_buckets is not None else _conf_int(
+    max_buckets = salt_buckets if salt_buckets is not None else _conf_int(
         fact, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
 
     right = dim.where(F.col(dim_key).isNotNull()).select(
@@ -90,20 +100,33 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
         joined = fact.join(F.broadcast(right), fact[fact_key] == right["_lookup_key"], "left")
         return joined.drop("_lookup_key")
 
-    hot = hot_keys(fact, fact_key, hot_key_rows) or []
-    key = F.col(fact_key)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))
-    salt = F.when(key.isNull(), spread)
-    if hot:
-        salt = salt.when(key.isin(hot), spread)
-    salted_fact = fact.withColumn("_salt", salt.otherwise(F.lit(0)).cast("int"))
+    spark = fact.sparkSession
+    found = hot_keys(fact, fact_key, hot_key_rows) or []
+    null_buckets = next((_buckets(n, hot_key_rows, max_buckets) for k, n in found if k is None), 1)
+    hot = [(k, _buckets(n, hot_key_rows, max_buckets)) for k, n in found if k is not None]
+    key_type = fact.schema[fact_key].dataType
+    spread = F.xxhash64(*[F.col(c) for c in fact.columns])
+
+    salted_fact = fact
+    salt = F.when(F.col(fact_key).isNull(), F.pmod(spread, F.lit(null_buckets)))
     if hot:
-        is_hot = F.col("_lookup_key").isin(hot)
-        replicas = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
-        salted_dim = (right.where(~is_hot).withColumn("_salt", F.lit(0))
-                      .unionByName(right.where(is_hot).withColumn("_salt", replicas)))
+        # At most MAX_HOT_KEYS rows: the bucket count of every hot key.
+        table = F.broadcast(spark.createDataFrame(
+            hot, T.StructType([T.StructField("_hot_key", key_type),
+                               T.StructField("_buckets", T.IntegerType())])))
+        salted_fact = fact.join(table, fact[fact_key] == table["_hot_key"], "left")
+        salt = salt.when(F.col("_buckets").isNotNull(), F.pmod(spread, F.col("_buckets")))
+        hot_right = right.join(table, right["_lookup_key"] == table["_hot_key"], "inner")
+        salted_dim = (right.join(table, right["_lookup_key"] == table["_hot_key"], "left_anti")
+                      .withColumn("_salt", F.lit(0))
+                      .unionByName(hot_right.withColumn(
+                          "_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
+                          .drop("_hot_key", "_buckets")))
     else:
         salted_dim = right.withColumn("_salt", F.lit(0))
+    salted_fact = salted_fact.withColumn("_salt", salt.otherwise(F.lit(0)).cast("int"))
+    if hot:
+        salted_fact = salted_fact.drop("_hot_key", "_buckets")
     cond = (salted_fact[fact_key] == salted_dim["_lookup_key"]) & \
         (salted_fact["_salt"] == salted_dim["_salt"])
     joined = salted_fact.join(salted_dim, cond, "left")

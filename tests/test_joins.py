@@ -36,11 +36,27 @@ def test_hot_key_split_path(spark):
     got = lookup(fact, dim, "k", "key", [("label", "label")], broadcast_rows=3, hot_key_rows=100,
                  salt_buckets=8)
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "explode" in plan and "xxhash64" in plan and "BroadcastHashJoin" not in plan
+    assert "explode" in plan and "xxhash64" in plan and "SortMergeJoin" in plan
     assert collections.Counter(tuple(r) for r in got.select("line", "k", "label").collect()) == \
         _expected(fact, dim)
 
 
+def test_hot_keys_get_buckets_in_proportion_to_their_rows(spark):
+    from spokehouse.operators.joins import hot_keys
+    fact, _ = _fact_and_dim(spark)
+    found = dict(hot_keys(fact, "k", 100))
+    assert found[7] == 1860 and found[None] == 300
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = lookup(fact, _fact_and_dim(spark)[1], "k", "key", [("label", "label")],
+                     broadcast_rows=3, hot_key_rows=100, salt_buckets=1000)
+        tasks = got.where(F.col("k") == 7).select(
+            F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks > 1                              # the hot key no longer sits in one task
+
+
 def test_fact_is_scanned_once(spark, tmp_path):
     fact, dim = _fact_and_dim(spark)
     path = str(tmp_path / "fact")
