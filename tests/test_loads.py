@@ -87,3 +87,15 @@ def test_published_gold_is_reused_only_for_unchanged_sources(spark, data_dir, sc
     before = changed.store.current("gold")["run_id"]
     assert changed.gold().fact_sales.count() == first.gold().fact_sales.count() + 1
     assert changed.store.current("gold")["run_id"] != before
+
+
+def test_failed_refresh_raises_with_an_audit_of_the_failure(spark, data_dir, scratch):
+    bad = os.path.join(scratch, "bad")
+    _copy_sources(spark, os.path.join(data_dir, "sf0.001"), bad, broken="crm_cust_info")
+    wh = Warehouse(spark, bad, AS_OF, root=os.path.join(scratch, "wh"))
+    with pytest.raises(LoadError) as failure:
+        wh.refresh()
+    failed = [a for a in failure.value.audit if a[4] == "failed"]
+    assert [(a[0], a[1]) for a in failed] == [("bronze", "crm_cust_info")]
+    assert failed[0][5] and failed[0][2] is None
+    assert wh.store.current("bronze") is None and wh.store.current("gold") is None

@@ -68,3 +68,12 @@ def test_warehouse_invariants(spark, data_dir, scratch):
     dated_total = g.fact_sales.where(F.col("order_date").isNotNull()).agg(
         F.sum("sales_amount")).first()[0]
     assert last.running_total_sales == dated_total
+
+
+def test_column_profile_counts_nulls_and_distinct_values(spark):
+    from spokehouse.plans.profile import profile_frame
+    df = spark.createDataFrame([(1, "a ", None), (2, "a", None), (2, None, dt.date(2020, 1, 1))],
+                               "id long, name string, day date")
+    rows = [tuple(r) for r in profile_frame(df).orderBy("ordinal_position").collect()]
+    assert rows == [("id", 1, "bigint", 0, 2), ("name", 2, "string", 1, 2),
+                    ("day", 3, "date", 2, 1)]
