@@ -29,6 +29,7 @@ def _report(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command; returns the process exit code."""
     parser = argparse.ArgumentParser(prog="spokehouse")
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="load bronze, silver and gold")

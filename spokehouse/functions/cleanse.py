@@ -47,18 +47,22 @@ def decode(c, codes: dict[str, str], default: str | Column = NOT_AVAILABLE) -> C
 
 
 def decode_marital_status(c) -> Column:
+    """S gives Single, M gives Married, anything else n/a."""
     return decode(c, MARITAL_STATUS_CODES)
 
 
 def decode_crm_gender(c) -> Column:
+    """F gives Female, M gives Male, anything else (the full words too) n/a."""
     return decode(c, CRM_GENDER_CODES)
 
 
 def decode_product_line(c) -> Column:
+    """M Mountain, R Road, S other Sales, T Touring, anything else n/a."""
     return decode(c, PRODUCT_LINE_CODES)
 
 
 def decode_erp_gender(c) -> Column:
+    """F or FEMALE gives Female, M or MALE gives Male, anything else n/a."""
     return decode(c, ERP_GENDER_CODES)
 
 

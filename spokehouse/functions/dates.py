@@ -36,10 +36,12 @@ def months_between_boundaries(start, end) -> Column:
 
 
 def month_start(c) -> Column:
+    """First day of the date's month, as a date."""
     return F.trunc(_col(c), "month")
 
 
 def year_start(c) -> Column:
+    """January 1 of the date's year, as a date."""
     return F.trunc(_col(c), "year")
 
 

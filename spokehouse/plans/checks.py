@@ -41,30 +41,37 @@ def repeated_keys(df: DataFrame, key: str, count_name: str, include_null: bool)
 
 # ------------------------------------------------------------------ silver transforms
 def customer_id_violations(cust: DataFrame) -> DataFrame:
+    """Customer ids that are NULL or held by more than one row, with their row count."""
     return repeated_keys(cust, "cst_id", "row_count", include_null=True)
 
 
 def customer_key_padding(cust: DataFrame) -> DataFrame:
+    """Customer numbers with spaces at either end."""
     return cust.where(padded("cst_key")).select("cst_key")
 
 
 def product_id_violations(prd: DataFrame) -> DataFrame:
+    """Product version ids that are NULL or held by more than one row, with their row count."""
     return repeated_keys(prd, "prd_id", "row_count", include_null=True)
 
 
 def product_name_padding(prd: DataFrame) -> DataFrame:
+    """Product names with spaces at either end; repeats stay."""
     return prd.where(padded("prd_nm")).select("prd_nm")
 
 
 def product_cost_violations(prd: DataFrame) -> DataFrame:
+    """Product costs that are negative or NULL; repeats stay."""
     return prd.where((F.col("prd_cost") < F.lit(0)) | F.col("prd_cost").isNull()).select("prd_cost")
 
 
 def product_date_order_violations(prd: DataFrame) -> DataFrame:
+    """Product versions that end before they start."""
     return prd.where(F.col("prd_end_dt") < F.col("prd_start_dt"))
 
 
 def raw_due_date_violations(bronze_sales: DataFrame) -> DataFrame:
+    """Raw due dates that are <= 0, not eight digits, or outside 1900-01-01..2050-01-01; 0 shown as NULL."""
     d = F.col("sls_due_dt")
     bad = ((d <= F.lit(0)) | (F.length(d.cast("string")) != F.lit(8))
            | (d > F.lit(LATEST_RAW_DATE)) | (d < F.lit(EARLIEST_RAW_DATE)))
@@ -72,11 +79,13 @@ def raw_due_date_violations(bronze_sales: DataFrame) -> DataFrame:
 
 
 def sales_date_order_violations(sales: DataFrame) -> DataFrame:
+    """Sales lines ordered after they shipped or fell due."""
     o = F.col("sls_order_dt")
     return sales.where((o > F.col("sls_ship_dt")) | (o > F.col("sls_due_dt")))
 
 
 def sales_consistency_violations(sales: DataFrame) -> DataFrame:
+    """Distinct (sales, quantity, price) triples that disagree or are NULL or <= 0, sorted."""
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     bad = ((s != q.cast("long") * p) | s.isNull() | q.isNull() | p.isNull()
            | (s <= F.lit(0)) | (q <= F.lit(0)) | (p <= F.lit(0)))
@@ -86,12 +95,14 @@ def sales_consistency_violations(sales: DataFrame) -> DataFrame:
 
 
 def birthdate_range_violations(demo: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Distinct birthdates before 1924-01-01 or after the run date."""
     b = F.col("bdate")
     bad = (b < F.lit(EARLIEST_PLAUSIBLE_BIRTHDATE)) | (b > F.lit(as_of.date()))
     return demo.where(bad).select("bdate").distinct()
 
 
 def category_padding(cat: DataFrame) -> DataFrame:
+    """Category rows with spaces at either end of category, subcategory or maintenance."""
     return cat.where(padded("cat") | padded("subcat") | padded("maintenance"))
 
 
@@ -102,30 +113,37 @@ def check_customer_id(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_customer_key_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver customer numbers with spaces at either end."""
     return customer_key_padding(_silver(spark, source_dir, "crm_cust_info"))
 
 
 def domain_marital_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct marital statuses in silver customers, for review."""
     return _silver(spark, source_dir, "crm_cust_info").select("cst_marital_status").distinct()
 
 
 def check_product_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver product version ids that are NULL or repeated."""
     return product_id_violations(_silver(spark, source_dir, "crm_prd_info"))
 
 
 def check_product_name_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver product names with spaces at either end."""
     return product_name_padding(_silver(spark, source_dir, "crm_prd_info"))
 
 
 def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver product versions with a negative or NULL cost."""
     return product_cost_violations(_silver(spark, source_dir, "crm_prd_info"))
 
 
 def domain_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct product lines in silver products, for review."""
     return _silver(spark, source_dir, "crm_prd_info").select("prd_line").distinct()
 
 
 def check_product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver product versions whose end falls before their start."""
     return product_date_order_violations(_silver(spark, source_dir, "crm_prd_info"))
 
 
@@ -135,32 +153,39 @@ def check_raw_due_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver sales lines ordered after they shipped or fell due."""
     return sales_date_order_violations(_silver(spark, source_dir, "crm_sales_details"))
 
 
 def check_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver sales triples still inconsistent or non-positive after repair."""
     return sales_consistency_violations(_silver(spark, source_dir, "crm_sales_details"))
 
 
 def check_birthdate_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver birthdates before 1924 or after the run date."""
     wh = warehouse_for(spark, source_dir)
     return birthdate_range_violations(wh.silver("erp_cust_az12"), wh.as_of)
 
 
 def domain_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct ERP genders in silver demographics, for review."""
     return _silver(spark, source_dir, "erp_cust_az12").select("gen").distinct()
 
 
 def domain_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct silver countries, sorted, for review."""
     return (_silver(spark, source_dir, "erp_loc_a101").select("cntry").distinct()
             .orderBy(F.col("cntry").asc_nulls_first()))
 
 
 def check_category_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver category rows with padded text."""
     return category_padding(_silver(spark, source_dir, "erp_px_cat_g1v2"))
 
 
 def domain_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct maintenance flags in silver categories, for review."""
     return _silver(spark, source_dir, "erp_px_cat_g1v2").select("maintenance").distinct()
 
 
@@ -185,11 +210,13 @@ def fact_orphans(g: Gold) -> DataFrame:
 
 
 def check_customer_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer surrogate keys held by more than one dimension row."""
     c = warehouse_for(spark, source_dir).gold().dim_customers
     return repeated_keys(c, "customer_key", "duplicate_count", include_null=False)
 
 
 def check_product_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product surrogate keys held by more than one dimension row."""
     p = warehouse_for(spark, source_dir).gold().dim_products
     return repeated_keys(p, "product_key", "duplicate_count", include_null=False)
 
@@ -207,6 +234,7 @@ def check_product_number_unique_gold(spark: SparkSession, source_dir: str) -> Da
 
 
 def check_fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact rows missing a customer or a product, with all columns."""
     return fact_orphans(warehouse_for(spark, source_dir).gold())
 
 

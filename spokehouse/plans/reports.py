@@ -43,6 +43,7 @@ def with_attributes(per_key_rows: DataFrame, dim: DataFrame, key: str, attrs: Se
 
 
 def regroup(df: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+    """Aggregate rows by ``keys`` with named measures."""
     return df.groupBy(*keys).agg(*[c.alias(n) for n, c in measures.items()])
 
 
@@ -62,6 +63,7 @@ def sales_by_customer(g: Gold, how: str = "left", measure: str = "sales_amount")
 
 
 def sum_by_category(g: Gold, measure: str, how: str = "inner") -> DataFrame:
+    """Sum of ``measure`` per product category over lines joined (``how``) to a product."""
     by_key = per_key(g.fact_sales, "product_key", s=F.sum(measure))
     cats = with_attributes(by_key, g.dim_products, "product_key", ["category"], how)
     return regroup(cats, ["category"], total_revenue=F.sum("s"))
@@ -199,24 +201,28 @@ def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ magnitudes
 def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension rows per country, most first."""
     c = _gold(spark, source_dir).dim_customers
     return (c.groupBy("country").agg(F.count("customer_key").alias("total_customers"))
             .orderBy(F.desc("total_customers"), F.col("country").asc_nulls_first()))
 
 
 def customers_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension rows per resolved gender, most first."""
     c = _gold(spark, source_dir).dim_customers
     return (c.groupBy("gender").agg(F.count("customer_key").alias("total_customers"))
             .orderBy(F.desc("total_customers"), F.col("gender").asc_nulls_first()))
 
 
 def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products per category, most first."""
     p = _gold(spark, source_dir).dim_products
     return (p.groupBy("category").agg(F.count("product_key").alias("total_product"))
             .orderBy(F.desc("total_product"), F.col("category").asc_nulls_first()))
 
 
 def products_by_subcategory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products per category and subcategory, most first."""
     p = _gold(spark, source_dir).dim_products
     return (p.groupBy("category", "subcategory")
             .agg(F.count("product_key").alias("total_product"))

@@ -37,6 +37,7 @@ def _monthly(total: Column, lifespan: Column) -> Column:
 
 
 def age_group(age: Column) -> Column:
+    """Age band label: Under 20, 20-29, 30-39, 40-49, 50 and above, or n/a."""
     expr = F.when(age.isNull(), F.lit("n/a"))
     for upper, label in AGE_BANDS:
         expr = expr.when(age < F.lit(upper), F.lit(label))
@@ -74,6 +75,7 @@ def customer_scorecard(fact: DataFrame, customers: DataFrame, as_of: _dt.datetim
 
 
 def product_segment(total_sales: Column) -> Column:
+    """Revenue segment: High-Performer above 50,000, Mid-Range from 10,000, else Low-Performer."""
     expr = None
     for lower, label in PRODUCT_SEGMENTS:
         cond = total_sales > F.lit(lower) if lower == PRODUCT_SEGMENTS[0][0] else \

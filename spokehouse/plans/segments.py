@@ -37,6 +37,7 @@ def customer_history(fact: DataFrame) -> DataFrame:
 
 def customer_segment(lifespan: Column, spending: Column, min_months: int,
                      vip_spending: int) -> Column:
+    """VIP, Regular or New from months of history and total spending."""
     loyal = lifespan >= F.lit(min_months)
     return (F.when(loyal & (spending > F.lit(vip_spending)), F.lit(VIP))
             .when(loyal, F.lit(REGULAR))

@@ -24,6 +24,7 @@ def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dated(fact: DataFrame) -> DataFrame:
+    """Fact rows with an order date."""
     return fact.where(F.col("order_date").isNotNull())
 
 
@@ -36,6 +37,7 @@ def period_measures(fact: DataFrame, keys: list[Column], customers: str) -> Data
 
 
 def sales_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, distinct customers and quantity per calendar year and month number."""
     out = period_measures(_fact(spark, source_dir),
                           [F.year("order_date").alias("order_year"),
                            F.month("order_date").alias("order_month")], "total_customer")
@@ -44,18 +46,21 @@ def sales_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, distinct customers and quantity per calendar year."""
     out = period_measures(_fact(spark, source_dir), [F.year("order_date").alias("order_year")],
                           "total_customer")
     return out.orderBy("order_year")
 
 
 def sales_by_month_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, distinct customers and quantity per month, keyed by its first day."""
     out = period_measures(_fact(spark, source_dir), [month_start("order_date").alias("order_date")],
                           "total_customers")
     return out.orderBy("order_date")
 
 
 def sales_by_year_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, distinct customers and quantity per year, keyed by January 1."""
     out = period_measures(_fact(spark, source_dir), [year_start("order_date").alias("order_date")],
                           "total_customers")
     return out.orderBy("order_date")
@@ -69,6 +74,7 @@ def sales_by_month_label(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cumulative(fact: DataFrame, bucket: Column) -> DataFrame:
+    """Per period of ``bucket``: sales, mean price, running total and running mean price."""
     per_period = dated(fact).groupBy(bucket.alias("order_date")).agg(
         F.sum("sales_amount").cast("long").alias("total_sales"),
         trunc_mean("price").alias("avg_price"))

@@ -30,6 +30,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p))
 
