@@ -128,14 +128,29 @@ class Warehouse:
         return files_fingerprint(self.spark, [extract_path(self.source_dir, n, self.source_format)
                                               for n in EXTRACT_NAMES])
 
+    def _provenance(self, fingerprint: str | None = None) -> dict:
+        """What a layer was built from: run instant, extract files and library build."""
+        return {"as_of": self.as_of.isoformat(),
+                "source": fingerprint or self.source_fingerprint(),
+                "build": build_identity()}
+
+    def _matches(self, manifest: dict | None, fingerprint: str | None = None) -> bool:
+        if manifest is None:
+            return False
+        wanted = self._provenance(fingerprint)
+        return all(manifest.get(k) == v for k, v in wanted.items())
+
+    def is_current(self) -> bool:
+        """True when every layer is published from these extract files, run instant and build."""
+        fingerprint = self.source_fingerprint()
+        return all(self._matches(self.store.current(layer), fingerprint) for layer in LAYERS)
+
     def gold(self) -> Gold:
         """The star schema: the published one if this library build made it from these
         very extract files with the same run instant, else published now."""
         if self._gold is None:
             manifest = self.store.current("gold")
-            if (manifest is not None and manifest.get("as_of") == self.as_of.isoformat()
-                    and manifest.get("build") == build_identity()
-                    and manifest.get("source") == self.source_fingerprint()):
+            if self._matches(manifest):
                 tables = manifest["tables"]
                 read = self.spark.read.parquet
                 self._gold = Gold(read(tables["dim_customers"]["path"]),
@@ -184,7 +199,7 @@ class Warehouse:
         written = self._write_all("bronze", {n: (lambda n=n: tagged(n)) for n in EXTRACT_NAMES},
                                   run_id, partition_by=[LOAD_STATUS],
                                   metrics={"rows_rejected": F.count(F.col(REJECT_COLUMN))})
-        self.store.commit("bronze", run_id, written, {"as_of": self.as_of.isoformat()})
+        self.store.commit("bronze", run_id, written, self._provenance())
         self._loaded.add("bronze")
         self._register("bronze", written)
         return written
@@ -197,7 +212,7 @@ class Warehouse:
         written = self._write_all(
             "silver", {n: (lambda n=n: S.TRANSFORMS[n](self.loaded_bronze(n), self.as_of))
                        for n in EXTRACT_NAMES}, run_id)
-        self.store.commit("silver", run_id, written, {"as_of": self.as_of.isoformat()})
+        self.store.commit("silver", run_id, written, self._provenance())
         self._loaded.add("silver")
         self._register("silver", written)
         return written
@@ -220,9 +235,7 @@ class Warehouse:
                             product_rows_count=wp.row_count, customer_rows_count=wc.row_count)
         wf = self._write_step("gold", "fact_sales", fact, run_id)
         written = [wc, wp, wf]
-        self.store.commit("gold", run_id, written, {"as_of": self.as_of.isoformat(),
-                                                    "source": fingerprint,
-                                                    "build": build_identity()})
+        self.store.commit("gold", run_id, written, self._provenance(fingerprint))
         self._gold = Gold(customers, products, self.spark.read.parquet(wf.path),
                           {t.name: t.row_count for t in written})
         self._register("gold", written)

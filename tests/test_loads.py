@@ -99,3 +99,17 @@ def test_failed_refresh_raises_with_an_audit_of_the_failure(spark, data_dir, scr
     assert [(a[0], a[1]) for a in failed] == [("bronze", "crm_cust_info")]
     assert failed[0][5] and failed[0][2] is None
     assert wh.store.current("bronze") is None and wh.store.current("gold") is None
+
+
+def test_profile_refreshes_only_when_layers_are_stale(spark, data_dir, scratch):
+    from spokehouse.plans import profile
+    from spokehouse.plans.warehouse import use_warehouse
+    src = os.path.join(data_dir, "sf0.001")
+    wh = use_warehouse(Warehouse(spark, src, root=os.path.join(scratch, "wh")))
+    assert not wh.is_current()
+    first = profile.profile_tables(spark, src).collect()
+    runs = {layer: wh.store.current(layer)["run_id"] for layer in ("bronze", "silver", "gold")}
+    assert wh.is_current()
+    again = profile.profile_tables(spark, src).collect()
+    assert {layer: wh.store.current(layer)["run_id"] for layer in runs} == runs
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again)) and len(first) == 15
