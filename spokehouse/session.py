@@ -30,6 +30,8 @@ def build_session(app_name: str = "spokehouse", master: str | None = None,
     Adaptive execution stays on so that shuffle partitions coalesce and
     skewed join partitions split at run time; the session time zone is UTC
     so that timestamp literals mean the same thing on every executor.
+    Checkpoints that this session writes are cleaned up once nothing refers
+    to them; the dimensions they served are already published by then.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -40,6 +42,7 @@ def build_session(app_name: str = "spokehouse", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
