@@ -1,0 +1,37 @@
+"""Connected components of a graph given as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spokehouse.llm.scratch import Scratch
+
+
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Label every node that has an edge with the smallest node of its component.
+
+    ``edges`` has two bigint columns ``a`` and ``b``; direction, repeats and
+    self-loops don't matter.  Alternates large-star and small-star steps, which
+    pull every node towards the smallest one it can see, until no edge changes.
+    The number of steps grows with the logarithm of the component size, and each
+    node's neighbours are only ever reduced to their minimum, never gathered.
+    Returns ``node``, ``component``; the smallest node itself is included.
+    """
+    edges = edges.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges, mark = scratch.keep(edges, "edges"), None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = large.where("a <> b").distinct()
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
+        edges = scratch.keep(small.unionByName(low.select("a", F.col("low").alias("b"))).distinct(), "edges")
+        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if seen == mark:
+            break
+        mark = seen
+    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
