@@ -7,10 +7,12 @@ are discarded.  Three steps keep that product small without losing a pair:
 1. Documents with equal shingle sets become one row.
 2. If two sets reach the threshold, the smallest hashes of each hold a known
    number of common ones.  Rows that share fewer with all others leave.
-3. Rows that share a hash among their smallest form a cluster, since no pair at
-   the threshold crosses clusters.  Each cluster is multiplied in blocks of
-   bounded size, so a large one spreads over many tasks, and a block returns a
-   spanning forest of its links instead of all pairs.
+3. The shingles of the rest are ordered by rarity.  Rows that share one of their
+   rarest form a cluster, since no pair at the threshold crosses clusters.  A
+   passage that many documents hold is not rare and so joins nothing.  Each
+   cluster is multiplied in blocks of bounded size, so a large one spreads over
+   many tasks, and a block returns a spanning forest of its links instead of all
+   pairs.
 """
 
 from __future__ import annotations
@@ -91,9 +93,9 @@ def _packed_sets(sets: dict[int, tuple[int, np.ndarray]], buckets: int) -> Itera
 
 
 def _bucket(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct owners of a bucket; for each key that two of them have, its rank and its owner's index."""
+    """Distinct owners of a bucket; the sorted keys that two of them have, each with its owner's index."""
     owners = packed.unpack(table.column("owners"), [("set", "i8"), ("n", "i8")])
-    counts = packed.unpack(table.column("counts"), np.uint32)
+    counts = packed.unplanes(table.column("counts"))
     keys = packed.unpack(table.column("keys"), np.uint64)
     _, first = np.unique(owners["set"], return_index=True)
     once = np.zeros(len(owners), bool)
@@ -107,8 +109,7 @@ def _bucket(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     shared = np.zeros(len(keys), bool)
     shared[1:] |= same
     shared[:-1] |= same
-    rank = np.cumsum(np.diff(keys[shared], prepend=keys[:1] ^ np.uint64(1)) != 0)
-    return owners, rank, whose[shared]
+    return owners, keys[shared], whose[shared]
 
 
 def _count_shared(homes: int):
@@ -150,22 +151,55 @@ def _full_sets(size: int):
     return run
 
 
-def _send_prefixes(percent: int, buckets: int):
-    """The hashes of which a partner must have at least one."""
+def _send_all(buckets: int):
+    """Every hash of each set."""
     def run(batches):
         for batch in batches:
-            sets = {}
-            for key, n, s in zip(batch.column("set_id").to_pylist(), batch.column("n").to_pylist(),
-                                 batch.column("shingles")):
-                sets[key] = n, np.frombuffer(s.as_buffer(), np.uint64)[:n - _least(n, percent) + 1]
-            yield from _packed_sets(sets, buckets)
+            yield from _packed_sets({
+                key: (n, np.frombuffer(s.as_buffer(), np.uint64))
+                for key, n, s in zip(batch.column("set_id").to_pylist(), batch.column("n").to_pylist(),
+                                     batch.column("shingles"))}, buckets)
+    return run
+
+
+def _frequencies(homes: int):
+    """In how many sets each shared key is, packed by the home of each set that has it."""
+    def run(table: pa.Table) -> pa.Table:
+        owners, keys, whose = _bucket(table)
+        _, inverse, count = np.unique(keys, return_inverse=True, return_counts=True)
+        order = np.argsort(whose, kind="stable")
+        whose = whose[order]
+        home = owners["set"].view(np.uint64) % np.uint64(homes)
+        return packed.whole(packed.pack(home[whose], owners, whose, keys[order], count[inverse][order]))
+    return run
+
+
+def _rarest(percent: int, buckets: int):
+    """The rarest keys of each set, of which every partner has at least one.
+
+    A set of which too little is shared at all has no partner and sends none.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        owners = packed.unpack(table.column("owners"), [("set", "i8"), ("n", "i8")])
+        whose = np.repeat(np.arange(len(owners)), packed.unplanes(table.column("counts")))
+        keys, count = packed.unpack(table.column("keys"), np.uint64), packed.unplanes(table.column("notes"))
+        sets, first, inverse = np.unique(owners["set"], return_index=True, return_inverse=True)
+        owners, whose = owners[first], inverse[whose]
+        order = np.lexsort((keys, count, whose))
+        keys, whose = keys[order], whose[order]
+        shared = np.bincount(whose, minlength=len(sets))
+        least = -(-owners["n"] * percent // 100)
+        place = np.arange(len(keys)) - (np.cumsum(shared) - shared)[whose]
+        kept = place <= (shared - least)[whose]
+        counts = np.bincount(whose[kept], minlength=len(sets))
+        return packed.whole(packed.deal(owners, counts, keys[kept], buckets))
     return run
 
 
 def _join_sharing(table: pa.Table) -> pa.Table:
     """A forest that connects the sets of a bucket that share keys."""
-    owners, rank, whose = _bucket(table)
-    first = whose[np.searchsorted(rank, rank)]
+    owners, keys, whose = _bucket(table)
+    first = whose[np.searchsorted(keys, keys)]
     label = packed.local_components(first, whose, len(owners))
     linked = np.flatnonzero(label != np.arange(len(owners)))
     return pa.table({"a": owners["set"][linked], "b": owners["set"][label[linked]]})
@@ -254,8 +288,11 @@ def _set_links(docs: DataFrame, sets: DataFrame, scratch: Scratch, buckets: int,
     near = scratch.keep(known.join(chosen, "doc_id", "left_semi").mapInArrow(
         _full_sets(size), "set_id long, n long, shingles binary"), "near")
     volume = near.agg(F.sum("n")).first()[0] or 0
-    sharing = near.mapInArrow(_send_prefixes(percent, 1 + volume // (8 << 20)), packed.SCHEMA) \
-        .groupBy("bucket").applyInArrow(_join_sharing, "a long, b long")
+    buckets = 1 + volume // (2 << 20)
+    sharing = (near.mapInArrow(_send_all(buckets), packed.SCHEMA)
+               .groupBy("bucket").applyInArrow(_frequencies(min(buckets, 2048)), packed.SCHEMA)
+               .groupBy("bucket").applyInArrow(_rarest(percent, buckets), packed.SCHEMA)
+               .groupBy("bucket").applyInArrow(_join_sharing, "a long, b long"))
     clusters = connected_components(sharing, scratch)
     weight = near.select("set_id", "n").join(clusters, F.col("set_id") == F.col("node")).groupBy("component").agg(
         F.greatest(F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_ROWS)).alias("blocks"))
