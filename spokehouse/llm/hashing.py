@@ -71,6 +71,14 @@ class WordHasher:
             return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
         return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
 
+    def parts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Hashes of consecutive parts of ``data``, the last one up to its end."""
+        if not len(starts):
+            return np.zeros(0, np.uint64)
+        if len(data) > len(self.up):
+            self._power(len(data))
+        return mix(np.add.reduceat(self.values[data] * self.up[:len(data)], starts) * self.down[starts])
+
     def _cut(self, data: np.ndarray, at: int, stop: int, end: int) -> int:
         """A place near ``stop`` that splits no word."""
         while stop < end:
