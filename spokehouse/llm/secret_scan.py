@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.session import checkpoint_root, join_path, new_run_id
@@ -100,6 +100,21 @@ def span_list(found: str, *kinds: str):
     return F.array_join(F.transform(own, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
+def masked(text: str, found: str) -> Column:
+    """Column: the text with each run of overlapping findings replaced by ``[SECRET]``."""
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("stop"))
+
+    def step(done: Column, s: Column) -> Column:
+        gap = F.substring(F.col(text), done["stop"] + 1, F.greatest(F.lit(0), s["start"] - done["stop"]))
+        return F.struct(
+            F.when((s["start"] >= done["stop"]), F.concat(done["text"], gap, F.lit("[SECRET]"))).otherwise(
+                done["text"]).alias("text"), F.greatest(done["stop"], s["stop"]).alias("stop"))
+
+    return F.when(F.size(found) == 0, F.col(text)).otherwise(F.aggregate(
+        found, start, step, lambda done: F.concat(
+            done["text"], F.substring(F.col(text), done["stop"] + 1, F.length(text)))))
+
+
 def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Secrets in every text of ``documents``: counts by kind, positions and their digest."""
     docs = spark.read.parquet(join_path(tables, "documents.parquet")).select("doc_id", "text")
