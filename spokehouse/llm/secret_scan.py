@@ -23,6 +23,9 @@ RULES_VERSION = 1
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "pem", "github")
 
+#: Most blobs with findings that every task gets whole.
+BROADCAST_ROWS = 100_000
+
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
 _NAMES = ("passw", "secret", "token", "api")
@@ -78,6 +81,8 @@ def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
     found = spark.read.schema(schema).parquet(ledger).where(
         (F.col("rules") == RULES_VERSION) & (F.size("found") > 0)).groupBy("blob").agg(
             F.first("found").alias("secrets"))
+    if found.count() <= BROADCAST_ROWS:  # few blobs have secrets, so the texts needn't be shuffled again
+        found = F.broadcast(found)
     return own.join(found, "blob", "left").withColumn(
         "secrets", F.coalesce("secrets", F.array().cast(FINDING)))
 
