@@ -170,7 +170,7 @@ def encode(docs: DataFrame, model_file: str, column: str = "text", output: str =
     become their UTF-8 bytes, so that ``decode`` restores every text exactly.
     """
     docs = docs.drop(output) if output != column else docs
-    schema = docs.withColumn(output, F.array().cast("array<int>")).schema
+    schema = docs.withColumn(output, F.lit(None).cast("array<int>")).schema
     shared = docs.sparkSession.sparkContext.broadcast(vars(Automaton(load_pieces(model_file))))
 
     def run(batches):
@@ -187,7 +187,7 @@ def encode(docs: DataFrame, model_file: str, column: str = "text", output: str =
 def decode(encoded: DataFrame, model_file: str, column: str = "ids", output: str = "text") -> DataFrame:
     """Add the text of a column of piece ids as ``output``, replacing a column of that name."""
     encoded = encoded.drop(output) if output != column else encoded
-    schema = encoded.withColumn(output, F.lit("").cast("string")).schema
+    schema = encoded.withColumn(output, F.lit(None).cast("string")).schema
     pieces = [name for name, _, _ in load_pieces(model_file)]
     size = np.array([len(p) for p in pieces])
     shared = encoded.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(pieces), np.uint8), size, np.cumsum(size) - size))
