@@ -21,9 +21,7 @@ def _col(c) -> Column:
 
 def _exact_quotient(num: Column, den: Column) -> Column:
     """``num / den`` truncated toward zero, for exact decimals with ``den`` non-zero."""
-    a, b = F.abs(num), F.abs(den)
-    whole = ((a - F.pmod(a, b)) / b).cast(_EXACT)   # exact: a - a mod b is a multiple of b
-    return F.when((num < F.lit(0)) != (den < F.lit(0)), -whole).otherwise(whole)
+    return F.call_function("div", num, den)
 
 
 def trunc_div(numerator, denominator) -> Column:
@@ -45,18 +43,18 @@ def percent_text(part, whole) -> Column:
     """``100 * part / whole`` rounded half away from zero to two decimals, as text plus ``%``.
 
     Trailing zeros and a bare point are dropped and no separators are written:
-    3 of 6 gives ``50%``, 1 of 3 gives ``33.33%``.  A NULL part gives ``%``
-    and a zero or NULL whole gives NULL.
+    3 of 6 gives ``50%``, 1 of 3 gives ``33.33%``.  A NULL part or whole
+    gives ``%`` and a zero whole gives NULL.
     """
     p = _col(part).cast(_EXACT)
     w = _col(whole).cast(_EXACT)
     # hundredths of a percent, rounded half away from zero:
     #   sign * floor((20000 * |p| + |w|) / (2 * |w|)), all in exact decimals
     num = F.abs(p) * F.lit(20000) + F.abs(w)
-    den = F.abs(w) * F.lit(2)
+    den = F.abs(F.when(w != F.lit(0), w)) * F.lit(2)
     hundredths = _exact_quotient(F.when((p < F.lit(0)) != (w < F.lit(0)), -num).otherwise(num),
                                  den)
     value = (hundredths / F.lit(100)).cast("decimal(38,2)")
     text = F.call_function("format_number", value, F.lit("0.##"))
-    return F.when(w.isNull() | (w == F.lit(0)), F.lit(None).cast("string")) \
+    return F.when(w == F.lit(0), F.lit(None).cast("string")) \
         .otherwise(F.concat(F.coalesce(text, F.lit("")), F.lit("%")))

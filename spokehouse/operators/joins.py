@@ -3,23 +3,21 @@
 Order lines are heavily skewed: one customer can own a large share of all
 lines, and unknown or missing keys pile up on a single value.  A plain
 sort-merge join sends every row of a key to one task.  This lookup reads the
-fact once and picks one of two plans:
+fact and picks one of two plans:
 
 * **Broadcast** -- when the dimension's row count (known from the write that
   materialised it, or counted) is at most ``broadcast_rows``, the selected
   dimension columns are broadcast and the fact is never shuffled; hot and
   NULL keys cost nothing extra.
-* **Salted shuffle** -- otherwise hot keys (more than ``hot_key_rows`` fact
+* **Salted shuffle** -- otherwise rows with a NULL key, which never match, are
+  spread by a hash of the whole row.  Hot keys (more than ``hot_key_rows`` fact
   rows, counted exactly by a map-side-combined aggregate over the key column
-  alone) and a large NULL key are spread by a hash of the whole fact row
-  over ``ceil(rows / hot_key_rows)`` sub-partitions each, so no task gets
-  much more than ``hot_key_rows`` rows of one key however large the key
-  grows.  The dimension rows of a hot key are replicated once per
-  sub-partition of that key; every other dimension row keeps sub-partition
-  0, so the dimension grows by at most ``total fact rows / hot_key_rows``
-  rows.  NULL keys never match, so they need no replicas.  The hot-key list
-  is bounded by the same ratio and checked against ``MAX_HOT_KEYS`` before it
-  is collected and broadcast.
+  alone) are spread over ``ceil(rows / hot_key_rows)`` sub-partitions each, so no
+  task gets much more than ``hot_key_rows`` rows of one key however large the
+  key grows.  The dimension rows of a hot key are replicated once per
+  sub-partition.  The hot keys stay a DataFrame; at most ``total fact rows /
+  hot_key_rows`` of them can exist, which bounds both their broadcast and the
+  replicas, so every hot key is salted, however many there are.
 
 Adaptive skew-join splitting stays enabled as a second line of defence.
 """
@@ -28,9 +26,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 #: Largest dimension (rows) that is broadcast to every executor.
 BROADCAST_ROWS_CONF = "spokehouse.join.broadcastRows"
@@ -40,44 +37,41 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 HOT_KEY_ROWS_CONF = "spokehouse.join.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 
-#: Most sub-partitions one hot or NULL key is spread over; each key gets
-#: ceil(rows / hotKeyRows) of them up to this cap.
-SALT_BUCKETS_CONF = "spokehouse.join.saltBuckets"
-DEFAULT_SALT_BUCKETS = 4096
-
-#: Most hot keys that are salted; beyond it adaptive skew handling alone remains.
-MAX_HOT_KEYS = 10_000
-
 
 def _conf_int(df: DataFrame, key: str, default: int) -> int:
     return int(df.sparkSession.conf.get(key, str(default)))
 
 
-def hot_keys(fact: DataFrame, key: str, min_rows: int,
-             limit: int = MAX_HOT_KEYS) -> list[tuple] | None:
-    """``(key, rows)`` for every key, NULL included, with more than ``min_rows`` rows.
+def hot_keys(fact: DataFrame, key: str, min_rows: int) -> DataFrame:
+    """``_hot_key`` and ``_buckets`` for every key with more than ``min_rows`` rows.
 
-    None if there are more than ``limit`` such keys.  Only the key column is
-    read, and partial aggregation collapses each key to one row per task
-    before the shuffle.  At most ``total rows / min_rows`` keys can qualify.
+    Only the key column is read, and partial aggregation collapses each key to
+    one row per task before the shuffle.
     """
-    hot = (fact.groupBy(F.col(key).alias("_hot_key"))
-           .agg(F.count(F.lit(1)).alias("_rows"))
-           .where(F.col("_rows") > F.lit(min_rows)))
-    found = hot.limit(limit + 1).collect()
-    if len(found) > limit:
-        return None
-    return [(r["_hot_key"], r["_rows"]) for r in found]
+    rows = F.count(F.lit(1))
+    return (fact.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key"))
+            .agg(F.ceil(rows / F.lit(min_rows)).cast("int").alias("_buckets"))
+            .where(F.col("_buckets") > 1))
+
+
+def row_hash(df: DataFrame) -> Column:
+    """A non-negative number that differs between most rows and is the same in every run."""
+    return F.abs(F.hash(*[F.col(c) for c in df.columns]) % F.lit(1 << 30))
 
 
-def _buckets(rows: int, per_bucket: int, cap: int) -> int:
-    return max(1, min(cap, -(-rows // per_bucket)))
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
+                              right_key: str) -> DataFrame:
+    """``left LEFT JOIN right`` whose rows with a NULL key don't share one task."""
+    salt = F.when(F.col(left_key).isNull(), row_hash(left)).otherwise(F.lit(0))
+    salted, other = left.withColumn("_salt", salt), right.where(
+        F.col(right_key).isNotNull()).withColumn("_zero", F.lit(0))
+    return salted.join(other, (salted[left_key] == other[right_key])
+                       & (salted["_salt"] == other["_zero"]), "left").drop("_salt", "_zero")
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
            columns: Sequence[tuple[str, str]], *, dim_rows: int | None = None,
-           broadcast_rows: int | None = None, hot_key_rows: int | None = None,
-           salt_buckets: int | None = None) -> DataFrame:
+           broadcast_rows: int | None = None, hot_key_rows: int | None = None) -> DataFrame:
     """``fact LEFT JOIN dim ON fact_key = dim_key``, adding dimension columns.
 
     ``columns`` lists ``(dimension column, output name)`` pairs.  A fact row
@@ -88,8 +82,6 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
         fact, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS)
     hot_key_rows = hot_key_rows if hot_key_rows is not None else _conf_int(
         fact, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
-    max_buckets = salt_buckets if salt_buckets is not None else _conf_int(
-        fact, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
 
     right = dim.where(F.col(dim_key).isNotNull()).select(
         F.col(dim_key).alias("_lookup_key"), *[F.col(c).alias(out) for c, out in columns])
@@ -100,34 +92,14 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
         joined = fact.join(F.broadcast(right), fact[fact_key] == right["_lookup_key"], "left")
         return joined.drop("_lookup_key")
 
-    spark = fact.sparkSession
-    found = hot_keys(fact, fact_key, hot_key_rows) or []
-    null_buckets = next((_buckets(n, hot_key_rows, max_buckets) for k, n in found if k is None), 1)
-    hot = [(k, _buckets(n, hot_key_rows, max_buckets)) for k, n in found if k is not None]
-    key_type = fact.schema[fact_key].dataType
-    spread = F.xxhash64(*[F.col(c) for c in fact.columns])
-
-    salted_fact = fact
-    salt = F.when(F.col(fact_key).isNull(), F.pmod(spread, F.lit(null_buckets)))
-    if hot:
-        # At most MAX_HOT_KEYS rows: the bucket count of every hot key.
-        table = F.broadcast(spark.createDataFrame(
-            hot, T.StructType([T.StructField("_hot_key", key_type),
-                               T.StructField("_buckets", T.IntegerType())])))
-        salted_fact = fact.join(table, fact[fact_key] == table["_hot_key"], "left")
-        salt = salt.when(F.col("_buckets").isNotNull(), F.pmod(spread, F.col("_buckets")))
-        hot_right = right.join(table, right["_lookup_key"] == table["_hot_key"], "inner")
-        salted_dim = (right.join(table, right["_lookup_key"] == table["_hot_key"], "left_anti")
-                      .withColumn("_salt", F.lit(0))
-                      .unionByName(hot_right.withColumn(
-                          "_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
-                          .drop("_hot_key", "_buckets")))
-    else:
-        salted_dim = right.withColumn("_salt", F.lit(0))
-    salted_fact = salted_fact.withColumn("_salt", salt.otherwise(F.lit(0)).cast("int"))
-    if hot:
-        salted_fact = salted_fact.drop("_hot_key", "_buckets")
+    hot = F.broadcast(hot_keys(fact, fact_key, hot_key_rows))
+    salt = F.when(F.col(fact_key).isNull(), row_hash(fact)).otherwise(
+        F.coalesce(F.pmod(row_hash(fact), F.col("_buckets")), F.lit(0)))
+    salted_fact = fact.join(hot, fact[fact_key] == hot["_hot_key"], "left").withColumn(
+        "_salt", salt).drop("_hot_key", "_buckets")
+    salted_dim = right.join(hot, right["_lookup_key"] == hot["_hot_key"], "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.coalesce("_buckets", F.lit(1)) - 1))).drop(
+            "_hot_key", "_buckets")
     cond = (salted_fact[fact_key] == salted_dim["_lookup_key"]) & \
-        (salted_fact["_salt"] == salted_dim["_salt"])
-    joined = salted_fact.join(salted_dim, cond, "left")
-    return joined.drop("_lookup_key", "_salt")
+        (salted_fact["_salt"] == salted_dim["_part"])
+    return salted_fact.join(salted_dim, cond, "left").drop("_lookup_key", "_salt", "_part")

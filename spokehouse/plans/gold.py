@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cleanse import resolve_gender
-from ..operators.joins import lookup
+from ..operators.joins import left_join_spreading_nulls, lookup
 from ..operators.keys import assign_dense_key
 from ..schemas import GOLD_SCHEMAS
 
@@ -23,18 +23,12 @@ PRODUCT_COLUMNS = [f.name for f in GOLD_SCHEMAS["dim_products"].fields]
 FACT_COLUMNS = [f.name for f in GOLD_SCHEMAS["fact_sales"].fields]
 
 
-def _without_null_key(df: DataFrame, key: str) -> DataFrame:
-    # A NULL key cannot match in an equi-join; dropping it from the right side
-    # keeps NULL-keyed rows from piling into one shuffle partition.
-    return df.where(F.col(key).isNotNull())
-
-
 def customer_rows(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
     """Silver customers enriched with ERP demographics and location (no key yet)."""
-    demo = _without_null_key(demo, "cid").select(F.col("cid").alias("_demo_cid"), "bdate", "gen")
-    loc = _without_null_key(loc, "cid").select(F.col("cid").alias("_loc_cid"), "cntry")
-    joined = (cust.join(demo, cust["cst_key"] == demo["_demo_cid"], "left")
-              .join(loc, cust["cst_key"] == loc["_loc_cid"], "left"))
+    demo = demo.select(F.col("cid").alias("_demo_cid"), "bdate", "gen")
+    loc = loc.select(F.col("cid").alias("_loc_cid"), "cntry")
+    joined = left_join_spreading_nulls(cust, demo, "cst_key", "_demo_cid")
+    joined = left_join_spreading_nulls(joined, loc, "cst_key", "_loc_cid")
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -62,7 +56,7 @@ def current_versions(prd: DataFrame, end: str = "prd_end_dt") -> DataFrame:
 def product_rows(prd: DataFrame, cat: DataFrame) -> DataFrame:
     """Current product versions with their ERP categories (no key yet)."""
     current = current_versions(prd)
-    cat = _without_null_key(cat, "id").select(
+    cat = cat.where(F.col("id").isNotNull()).select(
         F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     joined = current.join(cat, current["cat_id"] == cat["_cat_id"], "left")
     return joined.select(

@@ -1,7 +1,8 @@
-"""Reference SQL: what each report returns, stated over the raw extracts.
+"""Reference SQL: what each report returns, stated over the warehouse's layers.
 
-``warehouse_layers.sql`` derives bronze, silver and gold as common table
-expressions; each ``<report>.sql`` is the final query over them.  The SQL is
+``warehouse_layers.sql`` derives bronze and silver as common table expressions;
+each ``<report>.sql`` is the final query over them, or over the gold relations,
+which must then exist as views of their own.  The SQL is
 plain ANSI-style SQL that DuckDB runs, with the raw extracts registered as
 views under their own names.  The test suite compares every report built on
 Spark against it.
@@ -29,6 +30,11 @@ def _read(name: str) -> str:
         return fh.read()
 
 
+def reads_gold(name: str) -> bool:
+    """Whether the report's SQL needs the gold relations."""
+    return any(relation in _read(f"{name}.sql") for relation in ("dim_customers", "dim_products", "fact_sales"))
+
+
 def reference_sql(name: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> str:
     """Complete SQL for one report: the layer CTEs followed by the report's query."""
     text = _read(LAYERS_FILE) + "\n" + _read(f"{name}.sql")

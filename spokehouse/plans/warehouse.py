@@ -20,6 +20,7 @@ import os
 import time
 import threading
 import traceback
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -118,7 +119,11 @@ class Warehouse:
         return out
 
     def silver(self, name: str) -> DataFrame:
-        """A silver table: loaded if this warehouse loaded silver, else computed lazily."""
+        """A silver table: the published one if it is current, else computed lazily."""
+        self._check_layers()
+        return self._silver(name)
+
+    def _silver(self, name: str) -> DataFrame:
         if "silver" in self._loaded:
             return self.store.read("silver", name)
         return S.TRANSFORMS[name](self.bronze(name), self.as_of)
@@ -140,6 +145,19 @@ class Warehouse:
         wanted = self._provenance(fingerprint)
         return all(manifest.get(k) == v for k, v in wanted.items())
 
+    def _check_layers(self) -> None:
+        """Use published layers made from the extract files as they are now, and no others."""
+        fingerprint = self.source_fingerprint()
+        for layer in ("bronze", "silver"):
+            if self._matches(self.store.current(layer), fingerprint):
+                self._loaded.add(layer)
+            else:
+                self._loaded.discard(layer)
+
+    def _built_from(self, layer: str) -> str:
+        """The extract files behind a published layer."""
+        return self.store.current(layer)["source"]
+
     def is_current(self) -> bool:
         """True when every layer is published from these extract files, run instant and build."""
         fingerprint = self.source_fingerprint()
@@ -148,9 +166,10 @@ class Warehouse:
     def gold(self) -> Gold:
         """The star schema: the published one if this library build made it from these
         very extract files with the same run instant, else published now."""
-        if self._gold is None:
-            manifest = self.store.current("gold")
-            if self._matches(manifest):
+        manifest = self.store.current("gold")
+        current = self._matches(manifest)
+        if self._gold is None or not current:
+            if current:
                 tables = manifest["tables"]
                 read = self.spark.read.parquet
                 self._gold = Gold(read(tables["dim_customers"]["path"]),
@@ -188,6 +207,7 @@ class Warehouse:
         partitions of one write, and the counts come from that write.
         """
         run_id = new_run_id()
+        fingerprint = self.source_fingerprint()   # before reading: a later change makes this load stale
 
         def tagged(name: str) -> DataFrame:
             raw = self.raw(name)
@@ -199,41 +219,43 @@ class Warehouse:
         written = self._write_all("bronze", {n: (lambda n=n: tagged(n)) for n in EXTRACT_NAMES},
                                   run_id, partition_by=[LOAD_STATUS],
                                   metrics={"rows_rejected": F.count(F.col(REJECT_COLUMN))})
-        self.store.commit("bronze", run_id, written, self._provenance())
+        self.store.commit("bronze", run_id, written, self._provenance(fingerprint))
         self._loaded.add("bronze")
         self._register("bronze", written)
         return written
 
     def load_silver(self) -> list[WrittenTable]:
-        """Refresh the six silver tables from the loaded bronze layer."""
+        """Refresh the six silver tables from published bronze, loading it first if it is stale."""
+        self._check_layers()
         if "bronze" not in self._loaded:
             self.load_bronze()
         run_id = new_run_id()
         written = self._write_all(
             "silver", {n: (lambda n=n: S.TRANSFORMS[n](self.loaded_bronze(n), self.as_of))
                        for n in EXTRACT_NAMES}, run_id)
-        self.store.commit("silver", run_id, written, self._provenance())
+        self.store.commit("silver", run_id, written, self._provenance(self._built_from("bronze")))
         self._loaded.add("silver")
         self._register("silver", written)
         return written
 
     def publish_gold(self) -> list[WrittenTable]:
         """Build the dimensions and the fact from one silver state and publish them together."""
+        self._check_layers()
         run_id = new_run_id()
-        fingerprint = self.source_fingerprint()
+        fingerprint = self._built_from("silver") if "silver" in self._loaded else self.source_fingerprint()
         dims = self._write_all("gold", {
-            "dim_customers": lambda: G.dim_customers(self.silver("crm_cust_info"),
-                                                     self.silver("erp_cust_az12"),
-                                                     self.silver("erp_loc_a101")),
-            "dim_products": lambda: G.dim_products(self.silver("crm_prd_info"),
-                                                   self.silver("erp_px_cat_g1v2")),
+            "dim_customers": lambda: G.dim_customers(self._silver("crm_cust_info"),
+                                                     self._silver("erp_cust_az12"),
+                                                     self._silver("erp_loc_a101")),
+            "dim_products": lambda: G.dim_products(self._silver("crm_prd_info"),
+                                                   self._silver("erp_px_cat_g1v2")),
         }, run_id)
         wc, wp = dims
         customers = self.spark.read.parquet(wc.path)
         products = self.spark.read.parquet(wp.path)
-        fact = G.fact_sales(self.silver("crm_sales_details"), products, customers,
-                            product_rows_count=wp.row_count, customer_rows_count=wc.row_count)
-        wf = self._write_step("gold", "fact_sales", fact, run_id)
+        wf = self._write_step("gold", "fact_sales", lambda: G.fact_sales(
+            self._silver("crm_sales_details"), products, customers,
+            product_rows_count=wp.row_count, customer_rows_count=wc.row_count), run_id)
         written = [wc, wp, wf]
         self.store.commit("gold", run_id, written, self._provenance(fingerprint))
         self._gold = Gold(customers, products, self.spark.read.parquet(wf.path),
@@ -266,7 +288,7 @@ class Warehouse:
         """
         names = list(builders)
         with ThreadPoolExecutor(max_workers=len(names)) as pool:
-            futures = {n: pool.submit(lambda n=n: self._write_step(layer, n, builders[n](),
+            futures = {n: pool.submit(lambda n=n: self._write_step(layer, n, builders[n],
                                                                    run_id, **kw))
                        for n in names}
         errors = [futures[n].exception() for n in names if futures[n].exception() is not None]
@@ -274,12 +296,14 @@ class Warehouse:
             raise errors[0]
         return [futures[n].result() for n in names]
 
-    def _write_step(self, layer: str, name: str, df: DataFrame, run_id: str, **kw) -> WrittenTable:
+    def _write_step(self, layer: str, name: str, build: Callable[[], DataFrame], run_id: str,
+                    **kw) -> WrittenTable:
+        """Build and write one table; failures of either are audited, and so is the time of both."""
         audit = getattr(self, "_audit", None)
         lock = self._audit_lock
         started = time.monotonic()
         try:
-            written = self.store.write(layer, name, df, run_id, **kw)
+            written = self.store.write(layer, name, build(), run_id, **kw)
         except Exception as exc:
             if audit is not None:
                 with lock:
@@ -289,7 +313,7 @@ class Warehouse:
         if audit is not None:
             loaded = written.row_count - written.metrics.get("rows_rejected", 0)
             with lock:
-                audit.append((layer, name, loaded, written.seconds, "ok", None))
+                audit.append((layer, name, loaded, time.monotonic() - started, "ok", None))
         return written
 
     def _register(self, layer: str, written: list[WrittenTable]) -> None:

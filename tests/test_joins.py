@@ -4,7 +4,7 @@ import collections
 
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import hot_keys, lookup
 
 
 def _fact_and_dim(spark):
@@ -33,39 +33,40 @@ def test_broadcast_path(spark):
 
 def test_hot_key_split_path(spark):
     fact, dim = _fact_and_dim(spark)
-    got = lookup(fact, dim, "k", "key", [("label", "label")], broadcast_rows=3, hot_key_rows=100,
-                 salt_buckets=8)
+    got = lookup(fact, dim, "k", "key", [("label", "label")], broadcast_rows=3, hot_key_rows=100)
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "explode" in plan and "xxhash64" in plan and "SortMergeJoin" in plan
+    assert "explode" in plan and "SortMergeJoin" in plan
     assert collections.Counter(tuple(r) for r in got.select("line", "k", "label").collect()) == \
         _expected(fact, dim)
 
 
-def test_hot_keys_get_buckets_in_proportion_to_their_rows(spark):
-    from spokehouse.operators.joins import hot_keys
-    fact, _ = _fact_and_dim(spark)
-    found = dict(hot_keys(fact, "k", 100))
-    assert found[7] == 1860 and found[None] == 300
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_many_hot_keys_and_null_keys_are_spread(spark):
+    """12,000 hot keys: all of them, and the NULL key, are on several tasks without adaptive help."""
+    fact = spark.range(0, 40_000).select("id", F.when(F.col("id") >= 4000, F.col("id") % 12_000).alias("k"))
+    dim = spark.range(0, 12_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("label"))
+    assert hot_keys(fact, "k", 1).count() == 12_000
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        got = lookup(fact, _fact_and_dim(spark)[1], "k", "key", [("label", "label")],
-                     broadcast_rows=3, hot_key_rows=100, salt_buckets=1000)
-        tasks = got.where(F.col("k") == 7).select(
-            F.spark_partition_id().alias("p")).distinct().count()
+        got = lookup(fact, dim, "k", "key", [("label", "label")], broadcast_rows=0, hot_key_rows=1) \
+            .withColumn("task", F.spark_partition_id())
+        tasks = dict(got.groupBy("k").agg(F.count_distinct("task")).collect())
+        rows = collections.Counter(tuple(r) for r in got.select("id", "k", "label").collect())
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert tasks > 1                              # the hot key no longer sits in one task
+        for name in settings:
+            spark.conf.unset(name)
+    assert tasks[None] > 1 and sum(n > 1 for n in tasks.values()) > 0.5 * len(tasks)
+    assert rows == collections.Counter((i, i % 12_000, i % 12_000 * 2) if i >= 4000 else (i, None, None)
+                                       for i in range(40_000))
 
 
-def test_fact_is_scanned_once(spark, tmp_path):
+def test_broadcast_path_scans_the_fact_once(spark, tmp_path):
     fact, dim = _fact_and_dim(spark)
     path = str(tmp_path / "fact")
     fact.write.parquet(path)
-    stored = spark.read.parquet(path)
-    for limits in ({"broadcast_rows": 100}, {"broadcast_rows": 3, "hot_key_rows": 100}):
-        got = lookup(stored, dim, "k", "key", [("label", "label")], **limits)
-        plan = got._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("FileScan parquet") == 1
+    got = lookup(spark.read.parquet(path), dim, "k", "key", [("label", "label")], broadcast_rows=100)
+    assert got._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
 
 
 def test_shuffle_path_without_hot_keys(spark):

@@ -113,3 +113,36 @@ def test_profile_refreshes_only_when_layers_are_stale(spark, data_dir, scratch):
     again = profile.profile_tables(spark, src).collect()
     assert {layer: wh.store.current(layer)["run_id"] for layer in runs} == runs
     assert sorted(map(tuple, first)) == sorted(map(tuple, again)) and len(first) == 15
+
+
+def test_changed_extracts_are_never_served_from_old_layers(spark, data_dir, scratch):
+    source, root = os.path.join(scratch, "src"), os.path.join(scratch, "wh")
+    _copy_sources(spark, os.path.join(data_dir, "sf0.001"), source)
+    wh = Warehouse(spark, source, root=root)
+    wh.refresh()
+    path = os.path.join(source, "crm_sales_details.parquet")
+    old = spark.read.parquet(path)
+    spark.createDataFrame(old.limit(1000).collect(), old.schema).write.mode("overwrite").parquet(path)
+    wh.publish_gold()
+    fresh = Warehouse(spark, source, root=os.path.join(scratch, "other")).gold().fact_sales.count()
+    for again in (wh, Warehouse(spark, source, root=root)):
+        assert again.silver("crm_sales_details").count() <= 1000
+        assert again.gold().fact_sales.count() == fresh
+
+
+def test_a_new_session_refreshes_silver_from_published_bronze(spark, data_dir, scratch):
+    source, root = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "wh")
+    first = Warehouse(spark, source, root=root)
+    first.load_bronze()
+    before = first.store.current("bronze")
+    Warehouse(spark, source, root=root).load_silver()
+    assert first.store.current("bronze") == before
+
+
+def test_a_missing_extract_is_audited(spark, data_dir, scratch):
+    source = os.path.join(scratch, "src")
+    _copy_sources(spark, os.path.join(data_dir, "sf0.001"), source)
+    os.rename(os.path.join(source, "crm_prd_info.parquet"), os.path.join(source, "elsewhere.parquet"))
+    with pytest.raises(LoadError) as error:
+        Warehouse(spark, source, root=os.path.join(scratch, "wh")).refresh()
+    assert [r[:2] for r in error.value.audit if r[4] == "failed"] == [("bronze", "crm_prd_info")]

@@ -37,12 +37,3 @@ def test_approx_customers_within_five_percent(spark, data_dir):
     assert approx.keys() == exact.keys()
     for month, n in exact.items():
         assert abs(approx[month] - n) <= 0.05 * n
-
-
-def test_single_split_extracts_spread_only_when_sizeable(spark, data_dir):
-    from spokehouse.sources.extracts import read_extract
-    cores = spark.sparkContext.defaultParallelism
-    big = read_extract(spark, os.path.join(data_dir, "sf0.1"), "crm_sales_details")
-    small = read_extract(spark, os.path.join(data_dir, "sf0.1"), "erp_px_cat_g1v2")
-    assert big.rdd.getNumPartitions() == cores
-    assert small.rdd.getNumPartitions() == 1

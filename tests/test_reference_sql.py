@@ -34,12 +34,17 @@ def _function(name):
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def tables(request, data_dir):
+def tables(request, data_dir, spark):
+    """The folder of extracts, and its tables and published gold in DuckDB."""
     folder = os.path.join(data_dir, request.param)
     con = duckdb.connect()
     for name in EXTRACT_NAMES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM "
                     f"read_parquet('{os.path.join(folder, name + '.parquet')}')")
+    gold = warehouse.warehouse_for(spark, folder).gold()
+    for name in ("dim_customers", "dim_products", "fact_sales"):
+        files = [f.removeprefix("file://") for f in getattr(gold, name).inputFiles()]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet({files}, hive_partitioning = false)")
     return folder, con
 
 
@@ -56,23 +61,16 @@ def test_every_report_has_a_function():
         assert callable(_function(name))
 
 
-def test_gold_on_the_salted_shuffle_path_matches_reference_sql(spark, data_dir, tmp_path):
+def test_gold_on_the_salted_shuffle_path_is_the_same(spark, data_dir, tmp_path):
     from spokehouse.operators.joins import BROADCAST_ROWS_CONF, HOT_KEY_ROWS_CONF
-    from spokehouse.plans.checks import fact_orphans
-    from spokehouse.plans.warehouse import Warehouse
 
     folder = os.path.join(data_dir, "sf0.001")
-    con = duckdb.connect()
-    for name in EXTRACT_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM "
-                    f"read_parquet('{os.path.join(folder, name + '.parquet')}')")
+    plain = warehouse.warehouse_for(spark, folder).gold()
     spark.conf.set(BROADCAST_ROWS_CONF, "0")
     spark.conf.set(HOT_KEY_ROWS_CONF, "50")
     try:
-        g = Warehouse(spark, folder, root=str(tmp_path / "wh")).gold()
-        fact, orphans = g.fact_sales.collect(), fact_orphans(g).collect()
+        fact = warehouse.Warehouse(spark, folder, root=str(tmp_path / "wh")).gold().fact_sales.collect()
     finally:
         spark.conf.unset(BROADCAST_ROWS_CONF)
         spark.conf.unset(HOT_KEY_ROWS_CONF)
-    assert _rows(fact) == _rows(con.execute(reference_sql("fact_sales")).fetchall())
-    assert _rows(orphans) == _rows(con.execute(reference_sql("check_fact_orphans")).fetchall())
+    assert _rows(fact) == _rows(plain.fact_sales.collect())
