@@ -85,8 +85,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> dict[str, n
     rarity = np.log((1 + len(terms)) / (1 + (terms > 0).sum(0))) + 1
     weighted = _unit(terms * rarity)
     middle = weighted.mean(0)
-    _, _, directions = np.linalg.svd(weighted - middle, full_matrices=False)
-    project = directions[:DIRECTIONS].T
+    _, directions = np.linalg.eigh((weighted - middle).T @ (weighted - middle))
+    project = directions[:, ::-1][:, :DIRECTIONS]
     return {"rarity": rarity.astype(np.float32), "middle": middle.astype(np.float32), "project": project.astype(np.float32),
             "vectors": _unit((weighted - middle) @ project).astype(np.float32), "label": rows["quality"].to_numpy(np.float32)}
 
