@@ -24,7 +24,7 @@ from spokehouse.llm.training_rows import sampled
 from spokehouse.session import join_path
 
 #: Vectors for each pivot, most pivots of a label, and most vectors of a side of a shard.
-PER_PIVOT, PIVOTS, SIDE = 1500, 256, 2048
+PER_PIVOT, PIVOTS, SIDE = 500, 256, 1024
 
 #: Edges of a vector, nearest vectors considered for them, and the slack of pruning.
 DEGREE, CONSIDERED, SLACK = 24, 96, 1.2
@@ -143,14 +143,16 @@ def _search(similar: np.ndarray, edges: list[np.ndarray], least: float) -> np.nd
             view, done = np.take_along_axis(view, best, 1), np.take_along_axis(done, best, 1)
     inside = seen[:, :n] & (similar >= least)
     inside[rows, rows] = True
-    query, node = np.nonzero(inside)
-    while len(query):
-        query, near = np.repeat(query, width), table[node].ravel()
-        real = near >= 0
-        query, near = query[real], near[real]
-        new = ~inside[query, near] & (similar[query, near] >= least)
-        query, node = np.divmod(np.unique(query[new] * n + near[new]), n)
-        inside[query, node] = True
+    for first in range(0, n, 32):  # a few queries at a time bound the memory of a dense group
+        own, near_enough = inside[first:first + 32], similar[first:first + 32] >= least
+        query, node = np.nonzero(own)
+        while len(query):
+            query, near = np.repeat(query, width), table[node].ravel()
+            real = near >= 0
+            query, near = query[real], near[real]
+            new = ~own[query, near] & near_enough[query, near]
+            query, node = np.divmod(np.unique(query[new] * n + near[new]), n)
+            own[query, node] = True
     return inside
 
 
