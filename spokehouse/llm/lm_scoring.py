@@ -134,5 +134,5 @@ def resemblance_to_good_documents(spark: SparkSession, tables: str) -> DataFrame
     docs = spark.read.parquet(join_path(tables, "documents.parquet")).select("doc_id", "text")
     good = spark.read.parquet(join_path(tables, "labels.parquet")).where(
         "quality = 1 and toxic = 0").select("doc_id").distinct().withColumn("good", F.lit(True))
-    marked = docs.join(good, "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("target"))
+    marked = docs.join(good.hint("merge"), "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("target"))
     return score_documents(docs, count_models(marked))
