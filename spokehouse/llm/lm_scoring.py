@@ -1,124 +1,181 @@
 """LM scoring: cross-entropy difference between a target and a background model.
 
-Both are bigram models over one shared vocabulary: words are hashed to a fixed
-number of entries, and so are word pairs.  Counts cover every document.  A task
-adds up its own documents first and sends sparse counts by ranges of entries, so
-a pair that is everywhere costs one number for each task.  The finished model has
-a fixed size, whatever the corpus, and so may be broadcast to the scoring tasks.
+Both are bigram models over one shared vocabulary.  Every word and word pair of
+every document is counted, by ranges of hashed keys, so the counts grow with the
+corpus; a task adds up its own texts first, so a pair that is everywhere costs one
+number for each slice of text.  The models keep the most frequent entries of each
+range.  Their number is a parameter, so both may be broadcast to the scoring tasks;
+rarer pairs fall back on words, and rarer words on what such words have in common.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.llm import packed
 from spokehouse.llm.hashing import WordHasher, mix, slices
 from spokehouse.session import join_path
 
 SPACES = b" \t\n\v\f\r"
 
-#: Entries of the shared vocabulary and of the table of word pairs.
+#: Words and word pairs that the models keep (each range of keys rounds its share up).
 WORDS, PAIRS = 1 << 18, 1 << 21
 
-#: Ranges in which counts are added up.
-RANGES = 64
+#: Bytes of a key. Its lowest bit tells pairs (1) from words (0).
+KEY_BYTES = 6
 
-#: Weight of the shorter context in each estimate, in counts.
+#: Weight of the shorter context in each estimate, in counts of the background.
 PRIOR = 20.0
 
 OUTPUT = "doc_id long, n_words long, target_loss double, background_loss double, score double"
 
 
-def _entries(part: pa.RecordBatch, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word entries, entries of each word with the word before it, and each text's first word.
+@dataclass
+class Models:
+    """Counts behind both models; each pair of numbers is for the background, then the target.
 
-    The first word of a text follows a mark that all texts share.
+    ``keys`` are sorted, with ``counts`` for each.  ``total`` counts all words,
+    ``rare`` is the mean count of a word without an entry, and ``types`` the number
+    of different words.
     """
+
+    keys: np.ndarray
+    counts: np.ndarray
+    total: np.ndarray
+    rare: np.ndarray
+    types: int
+
+
+def _keys(part: pa.RecordBatch, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words, keys of each word with the word before it, and where each text begins."""
     words, at = hasher.words(part.column("text"))
-    before = np.empty_like(words)
+    before = np.zeros_like(words)
     before[1:] = words[:-1]
-    before[at[:-1][at[:-1] < len(words)]] = 0
-    pairs = mix(before * np.uint64(3) + words) & np.uint64(PAIRS - 1)
-    return (words & np.uint64(WORDS - 1)).astype(np.int64), pairs.astype(np.int64), at
-
-
-def _count(batches):
-    """Sparse counts of this task's words and pairs, in all documents and in target ones."""
-    hasher = WordHasher(SPACES, fold=True)
-    total = np.zeros((2, WORDS + PAIRS), np.int32)
-    for batch in batches:
-        for part in slices(batch, "text"):
-            words, pairs, at = _entries(part, hasher)
-            target = np.repeat(part.column("target").to_numpy(zero_copy_only=False).astype(bool), np.diff(at))
-            for row, chosen in ((0, slice(None)), (1, target)):
-                total[row, :WORDS] += np.bincount(words[chosen], minlength=WORDS).astype(np.int32)
-                total[row, WORDS:] += np.bincount(pairs[chosen], minlength=PAIRS).astype(np.int32)
-    width = (WORDS + PAIRS) // RANGES
-    places, counts = [], []
-    for k in range(RANGES):
-        own = total[:, k * width:(k + 1) * width]
-        place = np.flatnonzero(own[0])
-        places.append(place.astype(np.uint16 if width <= 1 << 16 else np.uint32).tobytes())
-        counts.append(own[:, place].tobytes())
-    yield pa.RecordBatch.from_arrays([pa.array(range(RANGES), pa.int32()), pa.array(places, pa.binary()),
-                                      pa.array(counts, pa.binary())], names=["part", "places", "counts"])
-
-
-def _add(table: pa.Table) -> pa.Table:
-    width = (WORDS + PAIRS) // RANGES
-    total = np.zeros((2, width), np.int64)
-    for places, counts in zip(table.column("places"), table.column("counts")):
-        place = np.frombuffer(places.as_buffer(), np.uint16 if width <= 1 << 16 else np.uint32)
-        total[:, place] += np.frombuffer(counts.as_buffer(), np.int32).reshape(2, -1)
-    return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
-
-
-def count_models(docs: DataFrame) -> np.ndarray:
-    """Counts of both corpora, background then target, for every word and pair entry.
+    short = np.uint64((1 << 8 * KEY_BYTES) - 2)
+    return words & short, mix(before * np.uint64(3) + words) & short | np.uint64(1), at
+
+
+def _first_words(at: np.ndarray) -> np.ndarray:
+    """Places of the first word of each text that has one."""
+    return at[:-1][np.diff(at) > 0]
+
+
+def _count(buckets: int):
+    """Counts of the words and pairs of a slice of texts, in target texts and in others."""
+    def run(batches):
+        hasher = WordHasher(SPACES, fold=True)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words, pairs, at = _keys(part, hasher)
+                target = np.repeat(part.column("target").to_numpy(zero_copy_only=False).astype(bool), np.diff(at))
+                inner = np.ones(len(words), bool)
+                inner[_first_words(at)] = False
+                found = [np.unique(np.concatenate([words[own], pairs[own & inner]]), return_counts=True)
+                         for own in (~target, target)]
+                keys, counts = (np.concatenate(x) for x in zip(*found))
+                whose = np.repeat(np.arange(2), [len(k) for k, _ in found])
+                yield from packed.pack((keys >> np.uint64(8 * KEY_BYTES - 32)) * np.uint64(buckets) >> np.uint64(32),
+                                       np.arange(2), whose, _bytes(keys), counts)
+    return run
+
+
+def _bytes(keys: np.ndarray) -> np.ndarray:
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+
+
+def _most_frequent(buckets: int):
+    """The entries of a range that the models keep, and sums over its other words."""
+    def run(table: pa.Table) -> pa.Table:
+        target = np.repeat(packed.unpack(table.column("owners"), np.int64), packed.unplanes(table.column("counts")))
+        data = packed.unpack(table.column("keys"), np.uint8).reshape(-1, KEY_BYTES)
+        keys = np.zeros((len(data), 8), np.uint8)
+        keys[:, :KEY_BYTES] = data
+        keys, inverse = np.unique(keys.view("<u8")[:, 0], return_inverse=True)
+        n = packed.unplanes(table.column("notes"))
+        counts = np.stack([np.bincount(inverse, n, len(keys)), np.bincount(inverse, n * target, len(keys))])
+        order = np.lexsort((keys, -counts[0]))
+        pair = (keys[order] & np.uint64(1)).astype(bool)
+        words, pairs = order[~pair], order[pair]
+        rest = words[-(-WORDS // buckets):]
+        kept = np.concatenate([words[:-(-WORDS // buckets)], pairs[:-(-PAIRS // buckets)]])
+        sums = [*counts[:, words].sum(1), *counts[:, rest].sum(1), len(words), len(rest)]
+        return pa.table({"keys": pa.array([keys[kept].tobytes()], pa.binary()),
+                         "counts": pa.array([counts[:, kept].astype(np.float32).tobytes()], pa.binary()),
+                         "sums": pa.array([[float(x) for x in sums]], pa.list_(pa.float64()))})
+    return run
+
+
+def count_models(docs: DataFrame) -> Models:
+    """Count all words and pairs of ``docs`` and keep the most frequent.
 
     ``docs`` has ``text`` and a boolean ``target``; the background is every row.
-    Each count is one less than the occurrences: a word that only the text being
-    scored has is then as new to the models as it would be had they not seen that text.
     """
-    parts = docs.mapInArrow(_count, "part int, places binary, counts binary").groupBy("part").applyInArrow(
-        _add, "part int, counts binary").collect()  # RANGES rows of a fixed size
+    buckets = packed.bucket_count(docs)
+    parts = docs.select("text", "target").mapInArrow(_count(buckets), packed.SCHEMA).groupBy("bucket").applyInArrow(
+        _most_frequent(buckets), "keys binary, counts binary, sums array<double>").collect()  # bounded by WORDS and PAIRS
     if not parts:
-        return np.zeros((2, WORDS + PAIRS), np.float32)
-    return np.maximum(0, np.concatenate([np.frombuffer(bytes(p.counts), np.float32).reshape(2, -1)
-                                         for p in sorted(parts, key=lambda p: p.part)], axis=1) - 1)
-
+        return Models(np.zeros(0, np.uint64), np.zeros((2, 0), np.float32), np.zeros(2), np.zeros(2), 0)
+    keys = np.concatenate([np.frombuffer(bytes(p.keys), np.uint64) for p in parts])
+    counts = np.concatenate([np.frombuffer(bytes(p.counts), np.float32).reshape(2, -1) for p in parts], axis=1)
+    order = np.argsort(keys)
+    sums = np.sum([p.sums for p in parts], axis=0)
+    return Models(keys[order], counts[:, order], sums[:2], sums[2:4] / max(1, sums[5]), int(sums[4]))
 
-def _losses(counts: np.ndarray, words: np.ndarray, pairs: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Each word's loss in nats, given the word before it."""
-    single, total = counts[:WORDS], float(counts[:WORDS].sum())
-    chance = (single[words] + 1.0) / (total + WORDS)
-    context = np.empty(len(words))
-    context[1:] = single[words[:-1]]
-    context[at[:-1][at[:-1] < len(words)]] = 0
-    held = np.minimum(counts[WORDS + pairs], context)
-    return -np.log((held + PRIOR * chance) / (context + PRIOR))
 
+def _losses(models: Models, words: np.ndarray, pairs: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    """Each word's loss in nats under both models, given the word before it.
 
-def score_documents(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+    A background count is taken as one less than it is, so that a word which only
+    the text being scored has is as new to the models as if they had not seen that
+    text.  The target's counts and all smoothing follow in proportion to its size:
+    what neither model has seen is as likely in both.
+    """
+    def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(models.keys):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        place = np.minimum(np.searchsorted(models.keys, keys), len(models.keys) - 1)
+        return place, models.keys[place] == keys
+
+    (word, listed), (pair, met) = look_up(words), look_up(pairs)
+    first, losses = _first_words(at), []
+    for k in range(2):
+        share = (models.total[k] + 1) / (models.total[0] + 1)
+        single = np.full(len(words), max(0.0, min(models.rare[0] - 1, models.rare[k] - share)))
+        both = np.zeros(len(words))
+        known = np.maximum(0, np.minimum(models.counts[0] - 1, models.counts[k] - share))
+        single[listed], both[met] = known[word[listed]], known[pair[met]]
+        chance = (single + share) / (models.total[k] + share * (models.types + 1))
+        context = np.zeros(len(words))
+        context[1:] = single[:-1]
+        context[first] = 0
+        both[first] = 0
+        losses.append(-np.log((np.minimum(both, context) + share * PRIOR * chance) / (context + share * PRIOR)))
+    return losses
+
+
+def score_documents(docs: DataFrame, models: Models) -> DataFrame:
     """Mean loss of each text under both models; ``score`` is target minus background.
 
     A low score marks text that resembles the target more than the corpus at
     large.  Words end at white space, and A-Z count as a-z.  Only ``doc_id`` and
     ``text`` are read; a text without words, or null, has losses and score null.
     """
-    model = docs.sparkSession.sparkContext.broadcast(counts)
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches):
         hasher = WordHasher(SPACES, fold=True)
         for batch in batches:
             for part in slices(batch, "text"):
-                words, pairs, at = _entries(part, hasher)
+                words, pairs, at = _keys(part, hasher)
                 n = np.diff(at)
                 texts = np.repeat(np.arange(len(n)), n)
-                background, target = (np.bincount(texts, _losses(c, words, pairs, at), len(n)) / np.maximum(n, 1)
-                                      for c in model.value)
+                background, target = (np.bincount(texts, loss, len(n)) / np.maximum(n, 1)
+                                      for loss in _losses(shared.value, words, pairs, at))
                 none = n == 0
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(n, pa.int64()), *(
@@ -134,5 +191,5 @@ def resemblance_to_good_documents(spark: SparkSession, tables: str) -> DataFrame
     docs = spark.read.parquet(join_path(tables, "documents.parquet")).select("doc_id", "text")
     good = spark.read.parquet(join_path(tables, "labels.parquet")).where(
         "quality = 1 and toxic = 0").select("doc_id").distinct().withColumn("good", F.lit(True))
-    marked = docs.join(good.hint("merge"), "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("target"))
+    marked = docs.join(good.hint("shuffle_hash"), "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("target"))
     return score_documents(docs, count_models(marked))

@@ -1,6 +1,7 @@
 """Trained models on held-out rows, and on rows that say nothing."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -38,6 +39,16 @@ def test_models_take_odd_texts(spark, docs, no_docs):
         assert losses.where("(n_words = 0) <> (score is null)").count() == 0
 
 
+def test_models_count_every_word_and_pair(spark, docs, texts):
+    models = lm_scoring.count_models(docs.withColumn("target", F.col("doc_id") % 2 == 0))
+    words = [(i, re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split()) for i, text, *_ in texts]
+    assert models.total.tolist() == [sum(len(w) for _, w in words), sum(len(w) for i, w in words if i % 2 == 0)]
+    assert models.types == len({x for _, w in words for x in w})
+    pairs = [pair for _, w in words for pair in zip(w, w[1:])]
+    is_pair = models.keys % 2 == 1
+    assert is_pair.sum() == len(set(pairs)) and models.counts[0, is_pair].sum() == len(pairs)
+
+
 def test_target_like_text_scores_lower(spark):
     rows = [(i, "red green blue red green blue" if i % 2 else "cat dog cow cat dog cow", i % 2 == 1) for i in range(20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
