@@ -44,16 +44,30 @@ def age_group(age: Column) -> Column:
     return expr.otherwise(F.lit(OLDEST_BAND))
 
 
+def _activity(fact: DataFrame, key: str, partner: str, partners: str) -> DataFrame:
+    """Dates, distinct orders, sums and distinct ``partner`` keys of each ``key`` with a line.
+
+    Lines are summed per order first and the partners counted on their own: two
+    distinct counts in one aggregate would copy every line before the shuffle.
+    """
+    known = fact.where(F.col(key).isNotNull())
+    orders = known.groupBy(key, "order_number").agg(
+        F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"),
+        F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"))
+    totals = orders.groupBy(key).agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+        F.count("order_number").cast("long").alias("total_orders"),
+        F.sum("sales").cast("long").alias("total_sales"),
+        F.sum("quantity").cast("long").alias("total_quantity"))
+    met = known.groupBy(key).agg(F.count_distinct(partner).cast("long").alias(partners))
+    return totals.join(met, key)
+
+
 def customer_scorecard(fact: DataFrame, customers: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """One row per customer with at least one sales line."""
     run_date = F.lit(as_of.date())
-    per_key = (fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-        F.count_distinct("order_number").cast("long").alias("total_orders"),
-        F.sum("sales_amount").cast("long").alias("total_sales"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
-        F.count_distinct("product_key").cast("long").alias("total_products")))
+    per_key = _activity(fact, "customer_key", "product_key", "total_products").withColumnsRenamed(
+        {"first_date": "first_order_date", "last_date": "last_order_date"})
     lifespan = months_between_boundaries("first_order_date", "last_order_date")
     age = (F.lit(as_of.year) - F.year("birthdate")).cast("int")
     joined = per_key.join(customers.select("customer_key", "customer_number", "first_name",
@@ -87,13 +101,8 @@ def product_segment(total_sales: Column) -> Column:
 def product_scorecard(fact: DataFrame, products: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """One row per product with at least one sales line."""
     run_date = F.lit(as_of.date())
-    per_key = (fact.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
-        F.min("order_date").alias("first_sale_date"),
-        F.max("order_date").alias("last_sale_date"),
-        F.count_distinct("order_number").cast("long").alias("total_orders"),
-        F.sum("sales_amount").cast("long").alias("total_sales"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
-        F.count_distinct("customer_key").cast("long").alias("total_customers")))
+    per_key = _activity(fact, "product_key", "customer_key", "total_customers").withColumnsRenamed(
+        {"first_date": "first_sale_date", "last_date": "last_sale_date"})
     lifespan = months_between_boundaries("first_sale_date", "last_sale_date")
     joined = per_key.join(products.select("product_key", "product_name", "category",
                                           "subcategory", "cost"), "product_key", "inner")

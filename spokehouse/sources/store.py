@@ -35,7 +35,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole or not at all."""
     p, fs = _hadoop_path(spark, path)
     tmp, _ = _hadoop_path(spark, path + ".inprogress")
     out = fs.create(tmp, True)
@@ -139,7 +140,7 @@ class TableStore:
                        for t in tables},
         }
         manifest.update(extra or {})
-        _write_text(self.spark, join_path(self._commit_dir(layer), f"{run_id}.json"),
+        write_text(self.spark, join_path(self._commit_dir(layer), f"{run_id}.json"),
                     json.dumps(manifest, sort_keys=True))
 
     def current(self, layer: str) -> dict | None:
@@ -157,4 +158,5 @@ class TableStore:
         return self.spark.read.parquet(manifest["tables"][name]["path"])
 
 
-__all__ = ["TableStore", "WrittenTable", "files_fingerprint", "new_run_id", "path_exists"]
+__all__ = ["TableStore", "WrittenTable", "files_fingerprint", "new_run_id", "path_exists",
+           "write_text"]

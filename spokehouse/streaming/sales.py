@@ -36,7 +36,7 @@ from ..plans.warehouse import warehouse_for
 from ..schemas import RAW_SCHEMAS
 from ..session import join_path, new_run_id
 from ..sources.extracts import accepted_rows, extract_path
-from ..sources.store import TableStore
+from ..sources.store import TableStore, write_text
 
 SALES = "crm_sales_details"
 
@@ -91,17 +91,16 @@ def _hadoop(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+#: Suffix of the file that names a finished attempt, beside the attempt's folder.
+FINISHED = ".finished"
+
+
 def _completed_attempt(spark: SparkSession, batch_dir: str) -> str | None:
     """A finished attempt folder of one batch, or None."""
     p, fs = _hadoop(spark, batch_dir)
-    if not fs.exists(p):
-        return None
-    for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
-        attempt = status.getPath()
-        if status.isDirectory() and fs.exists(
-                spark._jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
-            return attempt.toString()
-    return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+    done = [n for n in names if n.endswith(FINISHED)]
+    return join_path(batch_dir, done[0].removesuffix(FINISHED)) if done else None
 
 
 def _write_partials(target: str):
@@ -121,8 +120,9 @@ def _write_partials(target: str):
                             F.col("sls_cust_id").alias("customer_id"))
                    .agg(F.sum("sls_sales").alias("sales"),
                         F.sum("sls_quantity").cast("long").alias("quantity")))
-        partial.write.mode("errorifexists").parquet(
-            join_path(batch_dir, f"attempt={uuid.uuid4().hex}"))
+        attempt = join_path(batch_dir, f"attempt={uuid.uuid4().hex}")
+        partial.write.mode("errorifexists").parquet(attempt)
+        write_text(spark, attempt + FINISHED, "")
     return write
 
 
@@ -133,14 +133,14 @@ SNAPSHOT_LAYER, SNAPSHOT_TABLE = "compacted", "monthly_partials"
 COMPACT_AFTER_BATCHES = 32
 
 
-def _finished_batches(spark: SparkSession, target: str) -> dict[int, str]:
-    """Batch id -> its finished attempt folder, for every finished batch."""
+def _finished_batches(spark: SparkSession, target: str, after: int) -> dict[int, str]:
+    """Batch id -> its finished attempt folder, for finished batches with ids beyond ``after``."""
     p, fs = _hadoop(spark, target)
     done = {}
     if fs.exists(p):
         for status in fs.listStatus(p):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch_id="):
+            if name.startswith("batch_id=") and int(name.split("=", 1)[1]) > after:
                 attempt = _completed_attempt(spark, status.getPath().toString())
                 if attempt is not None:
                     done[int(name.split("=", 1)[1])] = attempt
@@ -159,7 +159,7 @@ def _snapshot(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
 def read_partials(spark: SparkSession, target: str) -> DataFrame:
     """Partial sums of every finished batch: the compacted snapshot plus newer batches."""
     snapshot, through = _snapshot(spark, target)
-    paths = [path for batch, path in _finished_batches(spark, target).items() if batch > through]
+    paths = list(_finished_batches(spark, target, through).values())
     parts = [snapshot] if snapshot is not None else []
     if paths:
         parts.append(spark.read.schema(PARTIALS_SCHEMA).parquet(*paths))
@@ -181,7 +181,7 @@ def compact_partials(spark: SparkSession, target: str,
     replayed batch is still recognised as finished.
     """
     snapshot, through = _snapshot(spark, target)
-    newer = {b: p for b, p in _finished_batches(spark, target).items() if b > through}
+    newer = _finished_batches(spark, target, through)
     if len(newer) < min_batches:
         return 0
     last = max(newer)

@@ -39,6 +39,19 @@ def test_monthly_stream_equals_batch_and_survives_restart(spark, data_dir, scrat
     assert [tuple(r) for r in first] == [tuple(r) for r in batch] == [tuple(r) for r in again]
 
 
+def test_monthly_stream_needs_no_success_files(spark, data_dir, scratch):
+    src = os.path.join(data_dir, "odd")
+    hadoop, name = spark._jsc.hadoopConfiguration(), "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    want = maintain_monthly_sales(spark, src, os.path.join(scratch, "a"), os.path.join(scratch, "acp"), AS_OF).collect()
+    hadoop.set(name, "false")
+    try:
+        for _ in range(2):
+            found = maintain_monthly_sales(spark, src, os.path.join(scratch, "b"), os.path.join(scratch, "bcp"), AS_OF)
+            assert want and found.collect() == want
+    finally:
+        hadoop.unset(name)
+
+
 def test_customer_merge_any_split_any_order_is_idempotent(spark, data_dir, scratch):
     src = os.path.join(data_dir, "odd")
     wh = Warehouse(spark, src, AS_OF, root=os.path.join(scratch, "wh"))
