@@ -72,14 +72,22 @@ class Gold:
 
 
 class Warehouse:
-    """One source folder of raw extracts and the warehouse built from it."""
+    """One source folder of raw extracts and the warehouse built from it.
+
+    ``files`` maps extract names to paths inside the folder, for extracts that
+    are not there under their own names.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of=None, root: str | None = None,
-                 source_format: str = "parquet"):
+                 source_format: str = "parquet", files: dict[str, str] | None = None):
+        unknown = set(files or {}) - set(EXTRACT_NAMES)
+        if unknown:
+            raise ValueError(f"unknown extracts {sorted(unknown)}; expected some of {EXTRACT_NAMES}")
         self.spark = spark
         self.source_dir = source_dir
         self.as_of: _dt.datetime = resolve_as_of(spark, as_of)
         self.source_format = source_format
+        self.files = dict(files or {})
         self.root = root or default_root(spark, source_dir, self.as_of)
         self.store = TableStore(spark, self.root)
         self._gold: Gold | None = None
@@ -90,7 +98,7 @@ class Warehouse:
     # ----------------------------------------------------------------- lazy layers
     def raw(self, name: str) -> DataFrame:
         """A raw extract with its declared schema."""
-        return read_extract(self.spark, self.source_dir, name, self.source_format)
+        return read_extract(self.spark, self.source_dir, name, self.source_format, self.files.get(name))
 
     def _needs_load(self) -> bool:
         # Delimited text parses only the columns a query reads, so a malformed
@@ -130,8 +138,9 @@ class Warehouse:
 
     def source_fingerprint(self) -> str:
         """Digest of the extract files (names, sizes, modification times)."""
-        return files_fingerprint(self.spark, [extract_path(self.source_dir, n, self.source_format)
-                                              for n in EXTRACT_NAMES])
+        return files_fingerprint(self.spark, [
+            join_path(self.source_dir, self.files[n]) if n in self.files
+            else extract_path(self.source_dir, n, self.source_format) for n in EXTRACT_NAMES])
 
     def _provenance(self, fingerprint: str | None = None) -> dict:
         """What a layer was built from: run instant, extract files and library build."""

@@ -112,19 +112,24 @@ def new_run_id() -> str:
     return f"{stamp}-{seq:06d}-{uuid.uuid4().hex[:8]}"
 
 
+#: Files and folders of this library that decide what the three layers hold.
+LAYER_CODE = ("schemas.py", "functions", "operators", "sources", "plans/silver.py", "plans/gold.py", "plans/warehouse.py")
+
+
 def build_identity() -> str:
-    """Digest of this library's code and SQL; published layers record the build that made them."""
+    """Digest of the code that makes the layers; published layers record the build that made them."""
     global _BUILD_IDENTITY
     if _BUILD_IDENTITY is None:
         package = os.path.dirname(os.path.abspath(__file__))
         digest = hashlib.sha256()
-        for folder, _, files in sorted(os.walk(package)):
-            for name in sorted(files):
-                if name.endswith((".py", ".sql")):
-                    path = os.path.join(folder, name)
-                    digest.update(os.path.relpath(path, package).encode("utf-8"))
-                    with open(path, "rb") as fh:
-                        digest.update(fh.read())
+        for part in LAYER_CODE:
+            path = os.path.join(package, part)
+            names = [path] if path.endswith(".py") else sorted(
+                os.path.join(path, n) for n in os.listdir(path) if n.endswith(".py"))
+            for name in names:
+                digest.update(os.path.relpath(name, package).encode("utf-8"))
+                with open(name, "rb") as fh:
+                    digest.update(fh.read())
         _BUILD_IDENTITY = digest.hexdigest()
     return _BUILD_IDENTITY
 

@@ -35,12 +35,14 @@ def extract_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return join_path(source_dir, f"{name}.{fmt}")
 
 
-
 def read_extract(spark: SparkSession, source_dir: str, name: str,
-                 fmt: str = "parquet") -> DataFrame:
-    """Read one raw extract with its declared column names, order and types."""
+                 fmt: str = "parquet", file: str | None = None) -> DataFrame:
+    """Read one raw extract with its declared column names, order and types.
+
+    ``file`` is its path inside ``source_dir``, if not the extract's own name.
+    """
     schema = RAW_SCHEMAS[name]
-    path = extract_path(source_dir, name, fmt)
+    path = join_path(source_dir, file) if file else extract_path(source_dir, name, fmt)
     if fmt == "parquet":
         df = spark.read.parquet(path)
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

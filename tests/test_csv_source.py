@@ -9,6 +9,12 @@ from spokehouse.schemas import EXTRACT_NAMES
 from conftest import AS_OF
 
 
+#: Where a source system may leave its extracts.
+FILES = {"crm_cust_info": "source_crm/cust_info.csv", "crm_prd_info": "source_crm/prd_info.csv",
+         "crm_sales_details": "source_crm/sales_details.csv", "erp_cust_az12": "source_erp/CUST_AZ12.csv",
+         "erp_loc_a101": "source_erp/LOC_A101.csv", "erp_px_cat_g1v2": "source_erp/PX_CAT_G1V2.csv"}
+
+
 def _bag(df):
     return collections.Counter(tuple(r) for r in df.collect())
 
@@ -22,9 +28,9 @@ def test_csv_extracts_match_parquet_extracts(spark, data_dir, scratch):
          .options(header=True, quote="", escape="", ignoreLeadingWhiteSpace=False,
                   ignoreTrailingWhiteSpace=False, timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
                   emptyValue="")
-         .csv(os.path.join(csv_dir, f"{name}.csv")))
+         .csv(os.path.join(csv_dir, FILES[name])))
     from_csv = Warehouse(spark, csv_dir, AS_OF, root=os.path.join(scratch, "a"),
-                         source_format="csv")
+                         source_format="csv", files=FILES)
     from_parquet = Warehouse(spark, src, AS_OF, root=os.path.join(scratch, "b"))
     for name in EXTRACT_NAMES:
         assert _bag(from_csv.silver(name)) == _bag(from_parquet.silver(name)), name
