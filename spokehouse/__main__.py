@@ -17,7 +17,8 @@ import sys
 
 from .session import AS_OF_CONF, build_session
 
-REPORT_MODULES = ("warehouse", "profile", "reports", "trends", "segments", "scorecards", "checks")
+REPORT_MODULES = ("warehouse", "profile", "reports", "trends", "segments", "scorecards", "checks",
+                  "orders", "reconcile")
 
 
 def _report(name: str):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import cleanse as C
@@ -41,13 +41,34 @@ def crm_cust_info(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
         F.col(c).asc_nulls_first() for c in
         ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")]
     current = latest_per_key(bronze.where(F.col("cst_id").isNotNull()), "cst_id", newest_first)
-    return _conform(current.select(
-        "cst_id", "cst_key",
-        F.trim("cst_firstname").alias("cst_firstname"),
-        F.trim("cst_lastname").alias("cst_lastname"),
-        C.decode_marital_status("cst_marital_status").alias("cst_marital_status"),
-        C.decode_crm_gender("cst_gndr").alias("cst_gndr"),
-        "cst_create_date", load_stamp(as_of)), "crm_cust_info")
+    return _conform(current.select(*customer_columns(), "cst_create_date", load_stamp(as_of)),
+                    "crm_cust_info")
+
+
+def customer_columns() -> list[Column]:
+    """A customer's id, number, trimmed names and decoded codes, from the raw columns."""
+    return [F.col("cst_id"), F.col("cst_key"),
+            F.trim("cst_firstname").alias("cst_firstname"),
+            F.trim("cst_lastname").alias("cst_lastname"),
+            C.decode_marital_status("cst_marital_status").alias("cst_marital_status"),
+            C.decode_crm_gender("cst_gndr").alias("cst_gndr")]
+
+
+def customer_versions(bronze: DataFrame) -> DataFrame:
+    """Every version of each customer with its validity range.
+
+    A version is one creation date (text, in binary order) of a customer id;
+    NULL is a date of its own, before all others.  Of several rows with one
+    date the smallest raw values count, NULL first, as for current customers.
+    A version ends where the next begins; the last one is current.
+    """
+    ties = [F.col(c).asc_nulls_first() for c in
+            ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")]
+    versions = latest_per_key(bronze.where(F.col("cst_id").isNotNull()), ["cst_id", "cst_create_date"], ties)
+    following = F.lead("cst_create_date").over(
+        Window.partitionBy("cst_id").orderBy(F.col("cst_create_date").asc_nulls_first()))
+    return versions.select(*customer_columns(), F.col("cst_create_date").alias("valid_from"),
+                           following.alias("valid_to"), following.isNull().alias("is_current"))
 
 
 def crm_prd_info(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:

@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import EXTRACT_NAMES, GOLD_NAMES, GOLD_SCHEMAS, RAW_SCHEMAS, SILVER_SCHEMAS
+from ..schemas import (EXTRACT_NAMES, GOLD_DESCRIPTIONS, GOLD_NAMES, GOLD_SCHEMAS, RAW_SCHEMAS,
+                       SILVER_SCHEMAS)
 from ..session import build_identity, join_path, new_run_id, resolve_as_of, work_root
 from ..sources.extracts import (accepted_rows, extract_path, first_overlong_column,
                                 read_extract, rejected_rows)
@@ -346,7 +347,9 @@ class Warehouse:
                           "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) "
                                                 f"AS `{f.name}`" for f in schema.fields)
                           + " WHERE false")
-                spark.sql(f"CREATE OR REPLACE VIEW {layer}.{t.name} AS {source}")
+                described = ", ".join(f"`{f.name}` COMMENT '{GOLD_DESCRIPTIONS[t.name][f.name]}'"
+                                      for f in schema.fields)
+                spark.sql(f"CREATE OR REPLACE VIEW {layer}.{t.name} ({described}) AS {source}")
             else:
                 spark.sql(f"DROP TABLE IF EXISTS {layer}.{t.name}")
                 spark.sql(f"CREATE TABLE {layer}.{t.name} ({cols}) USING parquet "
@@ -434,6 +437,12 @@ def silver_crm_cust_info(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_for(spark, source_dir).silver("crm_cust_info")
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each CRM customer with its validity range."""
+    wh = warehouse_for(spark, source_dir)
+    return S.customer_versions(wh.bronze("crm_cust_info"))
+
+
 def silver_crm_prd_info(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleansed CRM product history with validity ranges."""
     return warehouse_for(spark, source_dir).silver("crm_prd_info")

@@ -78,6 +78,46 @@ GOLD_SCHEMAS: dict[str, T.StructType] = {
 
 GOLD_NAMES: tuple[str, ...] = tuple(GOLD_SCHEMAS)
 
+#: What each gold column holds, shown wherever the relations are browsed.
+GOLD_DESCRIPTIONS: dict[str, dict[str, str]] = {
+    "dim_customers": {
+        "customer_key": "Number of this row in the dimension; sales refer to it.",
+        "customer_id": "Id of the customer in the CRM system.",
+        "customer_number": "Customer number shared by the CRM and ERP systems.",
+        "first_name": "Given name, without padding.",
+        "last_name": "Family name, without padding.",
+        "country": "Where the customer lives, by full country name; n/a if the ERP system leaves it blank.",
+        "marital_status": "Single, Married or n/a.",
+        "gender": "Male, Female or n/a; the CRM value counts before the ERP value.",
+        "birthdate": "Date of birth; NULL if unknown or in the future.",
+        "create_date": "When the CRM system recorded this version of the customer, as text.",
+    },
+    "dim_products": {
+        "product_key": "Number of this row in the dimension; sales refer to it.",
+        "product_id": "Id of the current product version in the CRM system.",
+        "product_number": "Product number that order lines carry.",
+        "product_name": "Name under which the product is sold.",
+        "category_id": "Id of the category and subcategory in the ERP system.",
+        "category": "Broad product group.",
+        "subcategory": "Narrower group inside the category.",
+        "maintenance": "Yes if the product needs maintenance, else No.",
+        "cost": "Cost of one unit in whole currency units; 0 if unknown.",
+        "product_line": "Range to which the product belongs, or n/a.",
+        "start_date": "First day on which the current version is valid.",
+    },
+    "fact_sales": {
+        "order_number": "Order to which this line belongs; an order can have several lines.",
+        "product_key": "The product sold, in dim_products; NULL if it is not known there.",
+        "customer_key": "The buyer, in dim_customers; NULL if not known there.",
+        "order_date": "Day of the order; NULL if the source date is not a real day.",
+        "shipping_date": "Day on which the line was shipped.",
+        "due_date": "Day by which payment is due.",
+        "sales_amount": "Amount of the line in whole currency units, after repair.",
+        "quantity": "Units sold.",
+        "price": "Price of one unit in whole currency units, after repair.",
+    },
+}
+
 #: Longest text value, in Unicode code points, that the warehouse accepts.
 MAX_TEXT_LENGTH = 50
 

@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import cleanse as C
 from ..functions.dates import instant
 from ..operators.dedup import latest_per_key
+from ..plans.silver import customer_columns
 from ..schemas import RAW_SCHEMAS, SILVER_SCHEMAS
 from ..session import new_run_id
 from ..sources.store import TableStore
@@ -50,12 +50,7 @@ def cleanse_state(state: DataFrame) -> DataFrame:
     """Silver customers from merge state (one winning raw row per id)."""
     cols = [f.name for f in SILVER_SCHEMAS[CUSTOMERS].fields]
     return state.select(
-        "cst_id", "cst_key",
-        F.trim("cst_firstname").alias("cst_firstname"),
-        F.trim("cst_lastname").alias("cst_lastname"),
-        C.decode_marital_status("cst_marital_status").alias("cst_marital_status"),
-        C.decode_crm_gender("cst_gndr").alias("cst_gndr"),
-        "cst_create_date",
+        *customer_columns(), "cst_create_date",
         F.col("dwh_create_date").cast("timestamp_ntz").alias("dwh_create_date")).select(*cols)
 
 
