@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from ..schemas import (EXTRACT_NAMES, GOLD_DESCRIPTIONS, GOLD_NAMES, GOLD_SCHEMAS, RAW_SCHEMAS,
                        SILVER_SCHEMAS)
 from ..session import build_identity, join_path, new_run_id, resolve_as_of, work_root
-from ..sources.extracts import (accepted_rows, extract_path, first_overlong_column,
+from ..sources.extracts import (SOURCE_FILES, accepted_rows, extract_path, first_overlong_column,
                                 read_extract, rejected_rows)
 from ..sources.store import TableStore, WrittenTable, files_fingerprint, path_exists
 from . import gold as G
@@ -44,6 +44,7 @@ LAYER_SCHEMAS = {"bronze": RAW_SCHEMAS, "silver": SILVER_SCHEMAS, "gold": GOLD_S
 LOAD_STATUS = "load_status"
 LOADED, QUARANTINED = "loaded", "quarantined"
 REJECT_COLUMN = "reject_column"
+REJECT_FILE = "reject_file"
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()), T.StructField("table_name", T.StringType()),
@@ -119,7 +120,7 @@ class Warehouse:
         if self._needs_load():
             self.load_bronze()
         if "bronze" in self._loaded:
-            parts = [rejected_rows(self._quarantined(n), n) for n in EXTRACT_NAMES]
+            parts = [rejected_rows(self.quarantined(n), n) for n in EXTRACT_NAMES]
         else:
             parts = [rejected_rows(self.raw(n), n) for n in EXTRACT_NAMES]
         out = parts[0]
@@ -203,7 +204,8 @@ class Warehouse:
             return self.spark.createDataFrame([], RAW_SCHEMAS[name])
         return self.spark.read.parquet(path).select(*cols)
 
-    def _quarantined(self, name: str) -> DataFrame:
+    def quarantined(self, name: str) -> DataFrame:
+        """Raw rows that the bronze load rejected, with the reason and their file."""
         manifest = self.store.current("bronze")
         path = join_path(manifest["tables"][name]["path"], f"{LOAD_STATUS}={QUARANTINED}")
         if not path_exists(self.spark, path):
@@ -224,6 +226,7 @@ class Warehouse:
             reject = first_overlong_column(name, raw.columns)
             return raw.select(
                 "*", reject.alias(REJECT_COLUMN),
+                F.when(reject.isNotNull(), F.input_file_name()).alias(REJECT_FILE),
                 F.when(reject.isNull(), F.lit(LOADED)).otherwise(F.lit(QUARANTINED))
                 .alias(LOAD_STATUS))
         written = self._write_all("bronze", {n: (lambda n=n: tagged(n)) for n in EXTRACT_NAMES},
@@ -404,6 +407,19 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
         rows, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")
 
 
+def load_source_files(spark: SparkSession, source_root: str) -> DataFrame:
+    """Load bronze from the source systems' text files where they lie; one row per file.
+
+    Lines with a wrong number of fields, a value of another type or an
+    over-long text are quarantined with their file and the reason.
+    """
+    wh = use_warehouse(Warehouse(spark, source_root, source_format="csv", files=SOURCE_FILES))
+    rows = [(SOURCE_FILES[t.name], t.name, t.row_count, t.row_count - t.metrics["rows_rejected"],
+             t.metrics["rows_rejected"]) for t in wh.load_bronze()]
+    return spark.createDataFrame(rows, "file_path string, table_name string, rows_read bigint, "
+                                       "rows_loaded bigint, rows_rejected bigint")
+
+
 def bronze_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw rows that the bronze load quarantines, with the first offending column."""
     return warehouse_for(spark, source_dir).rejects()

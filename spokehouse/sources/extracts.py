@@ -23,6 +23,16 @@ from ..session import join_path
 #: File formats the extract reader understands.
 FORMATS = ("parquet", "csv")
 
+#: Where the source systems leave their delimited-text files, below their common root.
+SOURCE_FILES = {
+    "crm_cust_info": "source_crm/cust_info.csv",
+    "crm_prd_info": "source_crm/prd_info.csv",
+    "crm_sales_details": "source_crm/sales_details.csv",
+    "erp_cust_az12": "source_erp/cust_az12.csv",
+    "erp_loc_a101": "source_erp/loc_a101.csv",
+    "erp_px_cat_g1v2": "source_erp/px_cat_g1v2.csv",
+}
+
 #: Columns of the quarantine listing.
 REJECT_COLUMNS = ("table_name", "column_name", "bad_value", "char_length")
 
@@ -55,7 +65,7 @@ def read_extract(spark: SparkSession, source_dir: str, name: str,
         return (spark.read.schema(with_corrupt)
                 .options(header=True, sep=",", quote="", escape="",
                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                         timestampNTZFormat="yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]",
+                         timestampNTZFormat="yyyy-MM-dd[['T'][ ]HH:mm:ss[.SSSSSS]]",
                          mode="PERMISSIVE", enforceSchema=True,
                          columnNameOfCorruptRecord=CORRUPT_RECORD)
                 .csv(path))

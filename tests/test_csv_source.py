@@ -3,18 +3,15 @@
 import collections
 import os
 
-from spokehouse.plans.warehouse import Warehouse
+import pytest
+
+from spokehouse.plans.warehouse import LoadError, Warehouse, load_source_files, warehouse_for
 from spokehouse.schemas import EXTRACT_NAMES
+from spokehouse.sources.extracts import SOURCE_FILES
 
 from conftest import AS_OF
 
 
-#: Where a source system may leave its extracts.
-FILES = {"crm_cust_info": "source_crm/cust_info.csv", "crm_prd_info": "source_crm/prd_info.csv",
-         "crm_sales_details": "source_crm/sales_details.csv", "erp_cust_az12": "source_erp/CUST_AZ12.csv",
-         "erp_loc_a101": "source_erp/LOC_A101.csv", "erp_px_cat_g1v2": "source_erp/PX_CAT_G1V2.csv"}
-
-
 def _bag(df):
     return collections.Counter(tuple(r) for r in df.collect())
 
@@ -28,9 +25,9 @@ def test_csv_extracts_match_parquet_extracts(spark, data_dir, scratch):
          .options(header=True, quote="", escape="", ignoreLeadingWhiteSpace=False,
                   ignoreTrailingWhiteSpace=False, timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
                   emptyValue="")
-         .csv(os.path.join(csv_dir, FILES[name])))
+         .csv(os.path.join(csv_dir, SOURCE_FILES[name])))
     from_csv = Warehouse(spark, csv_dir, AS_OF, root=os.path.join(scratch, "a"),
-                         source_format="csv", files=FILES)
+                         source_format="csv", files=SOURCE_FILES)
     from_parquet = Warehouse(spark, src, AS_OF, root=os.path.join(scratch, "b"))
     for name in EXTRACT_NAMES:
         assert _bag(from_csv.silver(name)) == _bag(from_parquet.silver(name)), name
@@ -64,3 +61,38 @@ def test_unparsable_lines_are_quarantined(spark, scratch):
     assert [(r.table_name, r.column_name) for r in rejects] == [
         ("crm_sales_details", "_corrupt_record")]
     assert rejects[0].bad_value.startswith("SO2,")
+
+
+def test_source_files_load_where_they_lie(spark, scratch):
+    # Made-up source files for the test, with the lines that a load must keep or reject.
+    long, full = "x" * 51, "y" * 50
+    lines = {
+        "crm_cust_info": ['1,"C1, Ann ,X,S,F,2024-01-01', ",,,,,,", "2,C2,Ann,X,S,F", "3,C3,Ann,X,S,F,2024-01-01,more",
+                          f"4,{long},Ann,X,S,F,", f"4,{full},Ann,X,S,F,", "five,C5,Ann,X,S,F,"],
+        "crm_prd_info": ["1,AC-HE-P,Bike,5,R,2024-01-01T00:00:00,2024-02-01T10:30:00.5",
+                         "1,AC-HE-P,Bike,5,R,2024-01-01 00:00:00,", "1,AC-HE-P,Bike,5,R,someday,"],
+        "crm_sales_details": [], "erp_cust_az12": ["C1,2001-02-03T00:00:00,F"], "erp_loc_a101": ["C1,DE"] * 2,
+        "erp_px_cat_g1v2": ["AC_HE,Gear,Helmets,Yes"]}
+    for name, file in SOURCE_FILES.items():
+        path = os.path.join(scratch, file)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write("\n".join(["any header", *lines[name]]) + "\n")
+    counts = {r.file_path: (r.table_name, r.rows_read, r.rows_loaded, r.rows_rejected)
+              for r in load_source_files(spark, scratch).collect()}
+    assert counts == {
+        "source_crm/cust_info.csv": ("crm_cust_info", 7, 3, 4), "source_crm/prd_info.csv": ("crm_prd_info", 3, 2, 1),
+        "source_crm/sales_details.csv": ("crm_sales_details", 0, 0, 0),
+        "source_erp/cust_az12.csv": ("erp_cust_az12", 1, 1, 0), "source_erp/loc_a101.csv": ("erp_loc_a101", 2, 2, 0),
+        "source_erp/px_cat_g1v2.csv": ("erp_px_cat_g1v2", 1, 1, 0)}
+    wh = warehouse_for(spark, scratch)
+    kept = wh.loaded_bronze("crm_cust_info").where("cst_id = 1").first()
+    assert (kept.cst_key, kept.cst_firstname) == ('"C1', " Ann ")
+    rejected = wh.quarantined("crm_cust_info").select("reject_file", "reject_column").collect()
+    assert len(rejected) == 4 and all(r.reject_file.endswith("cust_info.csv") and r.reject_column for r in rejected)
+
+    before = wh.store.current("bronze")
+    os.remove(os.path.join(scratch, SOURCE_FILES["erp_loc_a101"]))
+    with pytest.raises(LoadError):
+        load_source_files(spark, scratch)
+    assert warehouse_for(spark, scratch).store.current("bronze") == before
