@@ -135,22 +135,26 @@ class Warehouse:
 
     def _silver(self, name: str) -> DataFrame:
         if "silver" in self._loaded:
-            return self.store.read("silver", name)
+            return self.store.read("silver", name, SILVER_SCHEMAS[name])
         return S.TRANSFORMS[name](self.bronze(name), self.as_of)
 
-    def source_fingerprint(self) -> str:
-        """Digest of the extract files (names, sizes, modification times)."""
-        return files_fingerprint(self.spark, [
-            join_path(self.source_dir, self.files[n]) if n in self.files
-            else extract_path(self.source_dir, n, self.source_format) for n in EXTRACT_NAMES])
+    def extract_location(self, name: str) -> str:
+        """Where one extract lies: a file or a folder of part files."""
+        if name in self.files:
+            return join_path(self.source_dir, self.files[name])
+        return extract_path(self.source_dir, name, self.source_format)
 
-    def _provenance(self, fingerprint: str | None = None) -> dict:
+    def source_fingerprint(self) -> dict[str, str]:
+        """Digest of each extract's files (names, sizes, modification times)."""
+        return {n: files_fingerprint(self.spark, self.extract_location(n)) for n in EXTRACT_NAMES}
+
+    def _provenance(self, fingerprint: dict[str, str] | None = None) -> dict:
         """What a layer was built from: run instant, extract files and library build."""
         return {"as_of": self.as_of.isoformat(),
                 "source": fingerprint or self.source_fingerprint(),
                 "build": build_identity()}
 
-    def _matches(self, manifest: dict | None, fingerprint: str | None = None) -> bool:
+    def _matches(self, manifest: dict | None, fingerprint: dict[str, str] | None = None) -> bool:
         if manifest is None:
             return False
         wanted = self._provenance(fingerprint)
@@ -165,7 +169,7 @@ class Warehouse:
             else:
                 self._loaded.discard(layer)
 
-    def _built_from(self, layer: str) -> str:
+    def _built_from(self, layer: str) -> dict[str, str]:
         """The extract files behind a published layer."""
         return self.store.current(layer)["source"]
 
@@ -251,6 +255,23 @@ class Warehouse:
         self._register("silver", written)
         return written
 
+    def replace_silver(self, table: WrittenTable, fingerprint: str) -> None:
+        """Publish ``table`` in place of the silver table of its name; the other five stay.
+
+        For tables that a stream or a merge keeps up to date.  ``fingerprint``
+        is that of the extract's files, taken before they were read, so that
+        silver counts as current only while it covers them all.
+        """
+        manifest = self.store.current("silver")
+        if not self._matches(manifest, (manifest or {}).get("source")):    # none yet, or by other rules
+            self.load_silver()
+            manifest = self.store.current("silver")
+        others = [WrittenTable("silver", n, t["path"], t["row_count"], 0.0)
+                  for n, t in manifest["tables"].items() if n != table.name]
+        self.store.commit("silver", new_run_id(), [*others, table],
+                          self._provenance({**manifest["source"], table.name: fingerprint}))
+        self._register("silver", [table])
+
     def publish_gold(self) -> list[WrittenTable]:
         """Build the dimensions and the fact from one silver state and publish them together."""
         self._check_layers()

@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import join_path, new_run_id
 
@@ -64,23 +65,25 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files under ``paths``: names, sizes and modification times.
+def file_details(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of every data file under ``path``, from one listing.
 
-    Read from file-system metadata only, so it costs one listing per path.
+    Markers such as ``_SUCCESS``, which each write renews, hold no data.
     """
-    entries = []
-    for path in paths:
-        p, fs = _hadoop_path(spark, path)
-        if not fs.exists(p):
-            entries.append(f"{path}|missing")
-            continue
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath().toString()}|{status.getLen()}|"
-                           f"{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return [f"{path}|missing"]
+    details, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getPath().getName()[0] not in "_.":
+            details.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return sorted(details)
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the details of the files under ``path``."""
+    return hashlib.sha256("\n".join(file_details(spark, path)).encode("utf-8")).hexdigest()
 
 
 @dataclass
@@ -151,12 +154,13 @@ class TableStore:
             return None
         return json.loads(_read_text(self.spark, join_path(self._commit_dir(layer), names[-1])))
 
-    def read(self, layer: str, name: str) -> DataFrame:
+    def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         manifest = self.current(layer)
         if manifest is None or name not in manifest["tables"]:
             raise LookupError(f"no committed {layer}.{name} under {self.root}")
-        return self.spark.read.parquet(manifest["tables"][name]["path"])
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(manifest["tables"][name]["path"])
 
 
-__all__ = ["TableStore", "WrittenTable", "files_fingerprint", "new_run_id", "path_exists",
-           "write_text"]
+__all__ = ["TableStore", "WrittenTable", "file_details", "files_fingerprint", "new_run_id",
+           "path_exists", "write_text"]

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from ..functions.dates import instant
 from ..operators.dedup import latest_per_key
 from ..plans.silver import customer_columns
+from ..plans.warehouse import Warehouse
 from ..schemas import RAW_SCHEMAS, SILVER_SCHEMAS
 from ..session import new_run_id
 from ..sources.store import TableStore
@@ -90,6 +91,15 @@ class CustomerMerge:
         self.store.commit(STATE_LAYER, run_id, [written], {"as_of": as_of.isoformat()})
         return written.row_count
 
+    def publish(self, wh: Warehouse, fingerprint: str) -> DataFrame:
+        """Make the merged customers the warehouse's silver customers and return them.
+
+        ``fingerprint`` is that of the customer extract whose rows were merged.
+        """
+        written = wh.store.write("silver", CUSTOMERS, self.current(), new_run_id())
+        wh.replace_silver(written, fingerprint)
+        return wh.silver(CUSTOMERS)
+
 
 def merge_stream(batches: DataFrame, merge: CustomerMerge, checkpoint: str,
                  as_of: _dt.datetime, available_now: bool = False):

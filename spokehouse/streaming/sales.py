@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
 from ..plans import silver as S
-from ..plans.warehouse import warehouse_for
+from ..plans.warehouse import Warehouse, warehouse_for
 from ..schemas import RAW_SCHEMAS
-from ..session import join_path, new_run_id
+from ..session import build_identity, join_path, new_run_id
 from ..sources.extracts import accepted_rows, extract_path
-from ..sources.store import TableStore, write_text
+from ..sources.store import TableStore, WrittenTable, file_details, write_text
 
 SALES = "crm_sales_details"
 
@@ -221,12 +221,39 @@ def maintain_monthly_sales(spark: SparkSession, source_dir: str, target: str, ch
     return monthly_from_partials(read_partials(spark, target))
 
 
+def _stream_folder(wh: Warehouse) -> str:
+    """The folder of the stream's table and progress, kept while it only has to add new files.
+
+    If a file already streamed was changed or removed, or the rules or the run
+    instant are others, the lines in the table no longer hold and a new folder
+    starts from the first file.  The record is written before the files are
+    read, so a stopped run is continued.
+    """
+    store = TableStore(wh.spark, join_path(wh.root, "stream"))
+    files = file_details(wh.spark, wh.extract_location(SALES))
+    rules = {"as_of": wh.as_of.isoformat(), "build": build_identity()}
+    last, run_id = store.current(SALES), new_run_id()
+    if last and set(last["files"]) <= set(files) and all(last[k] == v for k, v in rules.items()):
+        folder = last["folder"]
+    else:
+        folder = store.table_path(SALES, "lines", run_id)
+    store.commit(SALES, run_id, [], {"folder": folder, "files": files, **rules})
+    return folder
+
+
 def streaming_sales_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the order lines of ``source_dir`` into the warehouse's streamed silver sales."""
+    """Stream the order lines of ``source_dir`` into the silver sales table and return it.
+
+    The streamed table takes the place of one loaded in bulk, so no line
+    counts twice, and gold is built from it next time.
+    """
     wh = warehouse_for(spark, source_dir)
-    base = join_path(wh.root, "stream", "silver_crm_sales_details")
-    return ingest_sales(spark, source_dir, join_path(base, "data"), join_path(base, "_checkpoint"),
-                        wh.as_of)
+    fingerprint = wh.source_fingerprint()[SALES]
+    folder = _stream_folder(wh)
+    data = join_path(folder, "data")
+    lines = ingest_sales(spark, source_dir, data, join_path(folder, "_checkpoint"), wh.as_of)
+    wh.replace_silver(WrittenTable("silver", SALES, data, lines.count(), 0.0), fingerprint)
+    return wh.silver(SALES)
 
 
 def streaming_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:

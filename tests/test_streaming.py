@@ -6,11 +6,14 @@ import os
 from pyspark.sql import functions as F
 
 from spokehouse.plans.warehouse import Warehouse
+from spokehouse.schemas import RAW_SCHEMAS
 from spokehouse.streaming.customer_merge import CustomerMerge
 from spokehouse.streaming.sales import ingest_sales, maintain_monthly_sales
 
 from conftest import AS_OF
 
+RAW_SALES = RAW_SCHEMAS["crm_sales_details"]
+
 
 def _bag(df):
     return collections.Counter(tuple(r) for r in df.collect())
@@ -125,3 +128,43 @@ def test_compacted_partials_give_the_same_months(spark, data_dir, scratch):
     assert compact_partials(spark, parts, min_batches=1) == 0
     after = monthly_from_partials(read_partials(spark, parts)).collect()
     assert [tuple(r) for r in after] == [tuple(r) for r in before]
+
+
+def test_streamed_lines_become_the_silver_sales(spark, data_dir, scratch):
+    from spokehouse.plans.warehouse import use_warehouse
+    from spokehouse.schemas import EXTRACT_NAMES
+    from spokehouse.streaming.sales import streaming_sales_ingest
+
+    src, landing = os.path.join(data_dir, "odd"), os.path.join(scratch, "landing")
+    for name in EXTRACT_NAMES:
+        rows = spark.read.parquet(os.path.join(src, f"{name}.parquet"))
+        rows.repartition(2).write.parquet(os.path.join(landing, f"{name}.parquet"))
+    wh = use_warehouse(Warehouse(spark, landing, AS_OF, root=os.path.join(scratch, "wh")))
+    wh.refresh()
+    want = _bag(wh.silver("crm_sales_details"))
+    assert _bag(streaming_sales_ingest(spark, landing)) == want      # loaded in bulk before, not twice
+    streamed = wh.store.current("silver")["tables"]["crm_sales_details"]["path"]
+    assert "stream" in streamed and _bag(spark.table("silver.crm_sales_details")) == want
+
+    sales = os.path.join(landing, "crm_sales_details.parquet")
+    more = spark.read.parquet(sales).limit(5).collect()
+    spark.createDataFrame(more, spark.read.parquet(sales).schema).coalesce(1).write.mode("append").parquet(sales)
+    again = streaming_sales_ingest(spark, landing)
+    fresh = Warehouse(spark, landing, AS_OF, root=os.path.join(scratch, "fresh"))
+    assert _bag(again) == _bag(fresh.silver("crm_sales_details")) != want
+    current = wh.store.current("silver")["tables"]["crm_sales_details"]["path"]
+    assert current == streamed                                       # only the new file was read
+    assert _bag(wh.gold().fact_sales) == _bag(fresh.gold().fact_sales)
+
+    spark.createDataFrame(more, RAW_SALES).write.mode("overwrite").parquet(sales)
+    assert sum(_bag(streaming_sales_ingest(spark, landing)).values()) == len(more)
+
+
+def test_merged_customers_become_the_silver_customers(spark, data_dir, scratch):
+    wh = Warehouse(spark, os.path.join(data_dir, "odd"), AS_OF, root=os.path.join(scratch, "wh"))
+    want = _bag(wh.silver("crm_cust_info"))
+    merge = CustomerMerge(spark, os.path.join(scratch, "merge"))
+    merge.merge(wh.bronze("crm_cust_info"), AS_OF)
+    assert _bag(merge.publish(wh, wh.source_fingerprint()["crm_cust_info"])) == want
+    assert _bag(spark.table("silver.crm_cust_info")) == want
+    assert wh.silver("crm_cust_info").inputFiles()[0].count(wh.store.current("silver")["tables"]["crm_cust_info"]["path"])
