@@ -7,11 +7,9 @@ rule compares *raw* values (creation date as text, then the raw key, names
 and codes), so the merge state keeps each id's winning raw row, with the load
 instant of the run that wrote it; the silver view cleanses it on read.
 
-A merge only reshuffles ids present in the batch: the state rows of those
-ids are split off with a semi-join on the batch's keys and ranked together
-with the batch, and the other ids pass through untouched.  When a batch row
-ties exactly with the stored row, the stored row wins, so merging the same
-batch again changes nothing -- not even the load stamp.
+A merge reads the stored rows once and ranks them together with the batch.
+When a batch row ties exactly with the stored row, the stored row wins, so
+merging the same batch again changes nothing -- not even the load stamp.
 
 Each merge writes a new version through the versioned table store and
 publishes it atomically; a failed merge leaves the previous version current.
@@ -80,12 +78,8 @@ class CustomerMerge:
         incoming = (batch.where(F.col("cst_id").isNotNull()).select(*RAW_COLUMNS)
                     .withColumn("dwh_create_date", instant(as_of))
                     .withColumn("_from_batch", F.lit(1)))
-        keys = incoming.select("cst_id").distinct()
-        touched = state.join(keys, "cst_id", "left_semi")
-        untouched = state.join(keys, "cst_id", "left_anti")
-        ranked = latest_per_key(touched.unionByName(incoming), "cst_id",
-                                newest_first() + [F.col("_from_batch").asc()])
-        merged = untouched.unionByName(ranked).drop("_from_batch")
+        merged = latest_per_key(state.unionByName(incoming), "cst_id",
+                                newest_first() + [F.col("_from_batch").asc()]).drop("_from_batch")
         run_id = new_run_id()
         written = self.store.write(STATE_LAYER, STATE_TABLE, merged, run_id)
         self.store.commit(STATE_LAYER, run_id, [written], {"as_of": as_of.isoformat()})
