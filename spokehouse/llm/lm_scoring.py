@@ -1,133 +1,119 @@
 """LM scoring: cross-entropy difference between a target and a background model.
 
-Both are bigram models over one shared vocabulary.  Every word and word pair of
-every document is counted, by ranges of hashed keys, so the counts grow with the
-corpus; a task adds up its own texts first, so a pair that is everywhere costs one
-number for each slice of text.  The models keep the most frequent entries of each
-range.  Their number is a parameter, so both may be broadcast to the scoring tasks;
-rarer pairs fall back on words, and rarer words on what such words have in common.
+Both are bigram models over one shared vocabulary, and know every word and word
+pair of the corpus.  No task holds all their counts: these are cut by ranges of
+hashed keys.  The texts are dealt to homes.  A home sends each of its keys once to
+the key's range, with its own counts, and the range answers with the corpus's
+counts, from which the home scores its texts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm import packed
-from spokehouse.llm.hashing import WordHasher, mix, slices
+from spokehouse.llm.hashing import WordHasher, mix
 from spokehouse.session import join_path
 
 SPACES = b" \t\n\v\f\r"
 
-#: Words and word pairs that the models keep (each range of keys rounds its share up).
-WORDS, PAIRS = 1 << 18, 1 << 21
-
-#: Bytes of a key. Its lowest bit tells pairs (1) from words (0).
-KEY_BYTES = 6
+#: Bytes of a key or count. A key's lowest bit tells pairs (1) from words (0).
+NUMBER_BYTES = 6
 
 #: Weight of the shorter context in each estimate, in counts of the background.
 PRIOR = 20.0
 
+COUNTS = "home int, bucket int, keys binary, background binary, target binary"
+ANSWERS = "home int, bucket int, background binary, target binary, totals array<double>"
 OUTPUT = "doc_id long, n_words long, target_loss double, background_loss double, score double"
 
 
-@dataclass
-class Models:
-    """Counts behind both models; each pair of numbers is for the background, then the target.
+class _Texts:
+    """The words of a home's texts, and its keys: sorted, each once.
 
-    ``keys`` are sorted, with ``counts`` for each.  ``total`` counts all words,
-    ``rare`` is the mean count of a word without an entry, and ``types`` the number
-    of different words.
+    ``word`` has the place of each word's key, and ``pair`` that of each pair's.
+    ``inner`` tells which words have one before them in their text, and so a pair.
     """
 
-    keys: np.ndarray
-    counts: np.ndarray
-    total: np.ndarray
-    rare: np.ndarray
-    types: int
-
-
-def _keys(part: pa.RecordBatch, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of all words, keys of each word with the word before it, and where each text begins."""
-    words, at = hasher.words(part.column("text"))
-    before = np.zeros_like(words)
-    before[1:] = words[:-1]
-    short = np.uint64((1 << 8 * KEY_BYTES) - 2)
-    return words & short, mix(before * np.uint64(3) + words) & short | np.uint64(1), at
-
-
-def _first_words(at: np.ndarray) -> np.ndarray:
-    """Places of the first word of each text that has one."""
-    return at[:-1][np.diff(at) > 0]
+    def __init__(self, texts: pa.ChunkedArray):
+        words, at = WordHasher(SPACES, fold=True).words(texts)
+        self.n = np.diff(at)
+        self.owner = np.repeat(np.arange(len(self.n)), self.n)
+        self.inner = np.ones(len(words), bool)
+        self.inner[at[:-1][self.n > 0]] = False
+        before = np.zeros_like(words)
+        before[1:] = words[:-1]
+        short = np.uint64((1 << 8 * NUMBER_BYTES) - 2)
+        pairs = mix(before * np.uint64(3) + words)[self.inner] & short | np.uint64(1)
+        self.keys, place = np.unique(np.concatenate([words & short, pairs]), return_inverse=True)
+        self.word, self.pair = place[:len(words)], place[len(words):]
+
+    def count(self, own: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the texts that ``own`` marks."""
+        own = own[self.owner]
+        return np.bincount(self.word[own], minlength=len(self.keys)) + np.bincount(
+            self.pair[own[self.inner]], minlength=len(self.keys))
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers with their lowest bytes first, then the next: small or sorted ones compress well so."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :NUMBER_BYTES].T.tobytes()
+
+
+def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The numbers of each row of a column."""
+    found = []
+    for chunk in column.chunks:
+        for row in chunk:
+            data = np.frombuffer(row.as_buffer(), np.uint8).reshape(NUMBER_BYTES, -1)
+            wide = np.zeros((data.shape[1], 8), np.uint8)
+            wide[:, :NUMBER_BYTES] = data.T
+            found.append(wide.view("<u8")[:, 0])
+    return found
 
 
 def _count(buckets: int):
-    """Counts of the words and pairs of a slice of texts, in target texts and in others."""
-    def run(batches):
-        hasher = WordHasher(SPACES, fold=True)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words, pairs, at = _keys(part, hasher)
-                target = np.repeat(part.column("target").to_numpy(zero_copy_only=False).astype(bool), np.diff(at))
-                inner = np.ones(len(words), bool)
-                inner[_first_words(at)] = False
-                found = [np.unique(np.concatenate([words[own], pairs[own & inner]]), return_counts=True)
-                         for own in (~target, target)]
-                keys, counts = (np.concatenate(x) for x in zip(*found))
-                whose = np.repeat(np.arange(2), [len(k) for k, _ in found])
-                yield from packed.pack((keys >> np.uint64(8 * KEY_BYTES - 32)) * np.uint64(buckets) >> np.uint64(32),
-                                       np.arange(2), whose, _bytes(keys), counts)
-    return run
-
-
-def _bytes(keys: np.ndarray) -> np.ndarray:
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-
-
-def _most_frequent(buckets: int):
-    """The entries of a range that the models keep, and sums over its other words."""
-    def run(table: pa.Table) -> pa.Table:
-        target = np.repeat(packed.unpack(table.column("owners"), np.int64), packed.unplanes(table.column("counts")))
-        data = packed.unpack(table.column("keys"), np.uint8).reshape(-1, KEY_BYTES)
-        keys = np.zeros((len(data), 8), np.uint8)
-        keys[:, :KEY_BYTES] = data
-        keys, inverse = np.unique(keys.view("<u8")[:, 0], return_inverse=True)
-        n = packed.unplanes(table.column("notes"))
-        counts = np.stack([np.bincount(inverse, n, len(keys)), np.bincount(inverse, n * target, len(keys))])
-        order = np.lexsort((keys, -counts[0]))
-        pair = (keys[order] & np.uint64(1)).astype(bool)
-        words, pairs = order[~pair], order[pair]
-        rest = words[-(-WORDS // buckets):]
-        kept = np.concatenate([words[:-(-WORDS // buckets)], pairs[:-(-PAIRS // buckets)]])
-        sums = [*counts[:, words].sum(1), *counts[:, rest].sum(1), len(words), len(rest)]
-        return pa.table({"keys": pa.array([keys[kept].tobytes()], pa.binary()),
-                         "counts": pa.array([counts[:, kept].astype(np.float32).tobytes()], pa.binary()),
-                         "sums": pa.array([[float(x) for x in sums]], pa.list_(pa.float64()))})
+    """A home's keys and its counts of them, one row for each range of keys."""
+    def run(docs: pa.Table, target: pa.Table) -> pa.Table:
+        rows: list[list] = [[], [], [], [], []]
+        if len(docs):
+            texts = _Texts(docs.column("text"))
+            counted = docs.column("counted").to_numpy()
+            wanted = pc.is_in(docs.column("doc_id"), value_set=target.column("doc_id").combine_chunks()).to_numpy()
+            own = [texts.keys, texts.count(counted), texts.count(counted & wanted)]
+            bucket = (texts.keys >> np.uint64(8 * NUMBER_BYTES - 32)) * np.uint64(buckets) >> np.uint64(32)
+            at = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+            rows = [[docs.column("home")[0].as_py()] * buckets, list(range(buckets)),
+                    *([_pack(x[a:b]) for a, b in zip(at[:-1], at[1:])] for x in own)]
+        return pa.table([pa.array(c, t) for c, t in zip(rows, [pa.int32()] * 2 + [pa.binary()] * 3)],
+                        names=["home", "bucket", "keys", "background", "target"])
     return run
 
 
-def count_models(docs: DataFrame) -> Models:
-    """Count all words and pairs of ``docs`` and keep the most frequent.
+def _total(table: pa.Table) -> pa.Table:
+    """The corpus's counts of a range's keys, for each home in the order in which it sent them.
 
-    ``docs`` has ``text`` and a boolean ``target``; the background is every row.
+    ``totals`` are sums over the range: words of the background and of the target,
+    and different words.  Every home gets them from every range.
     """
-    buckets = packed.bucket_count(docs)
-    parts = docs.select("text", "target").mapInArrow(_count(buckets), packed.SCHEMA).groupBy("bucket").applyInArrow(
-        _most_frequent(buckets), "keys binary, counts binary, sums array<double>").collect()  # bounded by WORDS and PAIRS
-    if not parts:
-        return Models(np.zeros(0, np.uint64), np.zeros((2, 0), np.float32), np.zeros(2), np.zeros(2), 0)
-    keys = np.concatenate([np.frombuffer(bytes(p.keys), np.uint64) for p in parts])
-    counts = np.concatenate([np.frombuffer(bytes(p.counts), np.float32).reshape(2, -1) for p in parts], axis=1)
-    order = np.argsort(keys)
-    sums = np.sum([p.sums for p in parts], axis=0)
-    return Models(keys[order], counts[:, order], sums[:2], sums[2:4] / max(1, sums[5]), int(sums[4]))
-
-
-def _losses(models: Models, words: np.ndarray, pairs: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    keys = _unpack(table.column("keys"))
+    at = np.cumsum([len(k) for k in keys])[:-1]
+    keys, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+    background, target = (np.bincount(inverse, np.concatenate(_unpack(table.column(c))), len(keys))
+                          for c in ("background", "target"))
+    word = keys & np.uint64(1) == 0
+    totals = [float(background[word].sum()), float(target[word].sum()), float((background[word] > 0).sum())]
+    answers = [pa.array([_pack(x) for x in np.split(counts[inverse], at)], pa.binary()) for counts in (background, target)]
+    return pa.table([table.column("home"), table.column("bucket"), *answers,
+                     pa.array([totals] * len(table), pa.list_(pa.float64()))],
+                    names=["home", "bucket", "background", "target", "totals"])
+
+
+def _losses(texts: _Texts, counts: list[np.ndarray], totals: np.ndarray) -> list[np.ndarray]:
     """Each word's loss in nats under both models, given the word before it.
 
     A background count is taken as one less than it is, so that a word which only
@@ -135,61 +121,63 @@ def _losses(models: Models, words: np.ndarray, pairs: np.ndarray, at: np.ndarray
     text.  The target's counts and all smoothing follow in proportion to its size:
     what neither model has seen is as likely in both.
     """
-    def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(models.keys):
-            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-        place = np.minimum(np.searchsorted(models.keys, keys), len(models.keys) - 1)
-        return place, models.keys[place] == keys
-
-    (word, listed), (pair, met) = look_up(words), look_up(pairs)
-    first, losses = _first_words(at), []
+    losses = []
     for k in range(2):
-        share = (models.total[k] + 1) / (models.total[0] + 1)
-        single = np.full(len(words), max(0.0, min(models.rare[0] - 1, models.rare[k] - share)))
-        both = np.zeros(len(words))
-        known = np.maximum(0, np.minimum(models.counts[0] - 1, models.counts[k] - share))
-        single[listed], both[met] = known[word[listed]], known[pair[met]]
-        chance = (single + share) / (models.total[k] + share * (models.types + 1))
-        context = np.zeros(len(words))
+        share = (totals[k] + 1) / (totals[0] + 1)
+        known = np.maximum(0, np.minimum(counts[0] - 1.0, counts[k] - share))
+        single, both, context = known[texts.word], np.zeros(len(texts.word)), np.zeros(len(texts.word))
+        chance = (single + share) / (totals[k] + share * (totals[2] + 1))
+        both[texts.inner] = known[texts.pair]
         context[1:] = single[:-1]
-        context[first] = 0
-        both[first] = 0
+        context[~texts.inner] = 0
         losses.append(-np.log((np.minimum(both, context) + share * PRIOR * chance) / (context + share * PRIOR)))
     return losses
 
 
-def score_documents(docs: DataFrame, models: Models) -> DataFrame:
+def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """Mean losses of a home's texts."""
+    texts = _Texts(docs.column("text"))
+    order = np.argsort(answers.column("bucket").to_numpy())
+    counts = []
+    for name in ("background", "target"):
+        parts = _unpack(answers.column(name))
+        counts.append(np.concatenate([parts[i] for i in order]))
+    totals = np.sum(answers.column("totals").to_pylist(), axis=0)
+    background, target = (np.bincount(texts.owner, loss, len(texts.n)) / np.maximum(texts.n, 1)
+                          for loss in _losses(texts, counts, totals))
+    return pa.table([docs.column("doc_id"), pa.array(texts.n, pa.int64()), *(
+        pa.array(x, pa.float64(), mask=texts.n == 0) for x in (target, background, target - background))],
+        names=["doc_id", "n_words", "target_loss", "background_loss", "score"]).filter(docs.column("scored"))
+
+
+def score_documents(docs: DataFrame, target: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
     """Mean loss of each text under both models; ``score`` is target minus background.
 
     A low score marks text that resembles the target more than the corpus at
-    large.  Words end at white space, and A-Z count as a-z.  Only ``doc_id`` and
-    ``text`` are read; a text without words, or null, has losses and score null.
+    large.  The background model learns from every row of ``corpus``, which is
+    ``docs`` unless given, and the target model from those whose ``doc_id`` is in
+    ``target``.  Words end at white space, and A-Z count as a-z.  Only ``doc_id``
+    and ``text`` are read; a text without words, or null, has losses and score null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def run(batches):
-        hasher = WordHasher(SPACES, fold=True)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words, pairs, at = _keys(part, hasher)
-                n = np.diff(at)
-                texts = np.repeat(np.arange(len(n)), n)
-                background, target = (np.bincount(texts, loss, len(n)) / np.maximum(n, 1)
-                                      for loss in _losses(shared.value, words, pairs, at))
-                none = n == 0
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(n, pa.int64()), *(
-                        pa.array(x, pa.float64(), mask=none) for x in (target, background, target - background))],
-                    names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(run, OUTPUT)
+    def rows(own: DataFrame, scored: bool, counted: bool) -> DataFrame:
+        return own.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                          F.lit(scored).alias("scored"), F.lit(counted).alias("counted"))
+
+    texts = rows(docs, True, True) if corpus is None else rows(docs, True, False).union(rows(corpus, False, True))
+    buckets = packed.bucket_count(texts)
+
+    def home(*of: str | Column) -> Column:  # smaller than a bucket, as it holds texts besides keys
+        return F.pmod(F.xxhash64(*of), F.lit(2 * buckets)).cast("int").alias("home")
+
+    # Both steps that read the texts take them from one shuffle.
+    texts = texts.select("*", home("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))).groupBy("home")
+    wanted = target.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null")
+    answers = texts.cogroup(wanted.select("doc_id", home("doc_id")).groupBy("home")).applyInArrow(
+        _count(buckets), COUNTS).groupBy("bucket").applyInArrow(_total, ANSWERS)
+    return texts.cogroup(answers.groupBy("home")).applyInArrow(_score, OUTPUT)
 
 
 def resemblance_to_good_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Score all ``documents`` by how much they resemble those labelled good and not toxic."""
-    docs = spark.read.parquet(join_path(tables, "documents.parquet")).select("doc_id", "text")
-    good = spark.read.parquet(join_path(tables, "labels.parquet")).where(
-        "quality = 1 and toxic = 0").select("doc_id").distinct().withColumn("good", F.lit(True))
-    marked = docs.join(good.hint("shuffle_hash"), "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("target"))
-    return score_documents(docs, count_models(marked))
+    docs = spark.read.parquet(join_path(tables, "documents.parquet"))
+    return score_documents(docs, spark.read.parquet(join_path(tables, "labels.parquet")).where("quality = 1 and toxic = 0"))

@@ -1,8 +1,11 @@
 """Trained models on held-out rows, and on rows that say nothing."""
 
+import math
 import os
 import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.llm import language_id, lm_scoring, quality_classifier
@@ -33,24 +36,50 @@ def test_models_take_odd_texts(spark, docs, no_docs):
         named = language_id.identify(say, model)
         assert named.count() == say.count() and named.where("lang_pred is null or not score between 0 and 1").count() == 0
         assert named.where("coalesce(trim(text), '') = '' and lang_pred <> 'und'").count() == 0
-        counts = lm_scoring.count_models(learn.withColumn("target", F.col("doc_id") < 9))
-        losses = lm_scoring.score_documents(say, counts)
+        losses = lm_scoring.score_documents(say, learn.where("doc_id < 9"), learn)
         assert losses.count() == say.count()
         assert losses.where("(n_words = 0) <> (score is null)").count() == 0
 
 
+def plain_losses(texts, target):
+    """Word count and mean losses of each text, from whole counts in dictionaries."""
+    words = {i: re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split() for i, text in texts}
+    counts = [Counter(), Counter()]
+    for i, w in words.items():
+        for count in counts[:1 + (i in target)]:
+            count.update(w)
+            count.update(zip(w, w[1:]))
+    totals = [sum(n for x, n in count.items() if isinstance(x, str)) for count in counts]
+    types = sum(isinstance(x, str) for x in counts[0])
+    found = {i: [len(w)] for i, w in words.items()}
+    for k in (1, 0):
+        share = (totals[k] + 1) / (totals[0] + 1)
+        prior = share * lm_scoring.PRIOR
+        known = lambda x: max(0, min(counts[0][x] - 1, counts[k][x] - share))
+        for i, w in words.items():
+            loss = 0
+            for before, x in zip([None, *w], w):
+                context = known(before) if before is not None else 0
+                both = min(context, known((before, x))) if before is not None else 0
+                loss -= math.log((both + prior * (known(x) + share) / (totals[k] + share * (types + 1))) / (context + prior))
+            found[i].append(loss / len(w) if w else None)
+    return found
+
+
 def test_models_count_every_word_and_pair(spark, docs, texts):
-    models = lm_scoring.count_models(docs.withColumn("target", F.col("doc_id") % 2 == 0))
-    words = [(i, re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split()) for i, text, *_ in texts]
-    assert models.total.tolist() == [sum(len(w) for _, w in words), sum(len(w) for i, w in words if i % 2 == 0)]
-    assert models.types == len({x for _, w in words for x in w})
-    pairs = [pair for _, w in words for pair in zip(w, w[1:])]
-    is_pair = models.keys % 2 == 1
-    assert is_pair.sum() == len(set(pairs)) and models.counts[0, is_pair].sum() == len(pairs)
+    many = [(i, " ".join(f"w{k}" for k in range(1000 * i, 1000 * i + 1000 + 700 * (i % 2)))) for i in range(400)]
+    many += [(400 + i, text) for i, text in many[:300]]
+    for frame, rows in ((docs, [(i, text) for i, text, *_ in texts]),
+                        (spark.createDataFrame(many, "doc_id long, text string"), many)):
+        expected = plain_losses(rows, {i for i, _ in rows if i % 2 == 0})
+        found = lm_scoring.score_documents(frame, frame.where("doc_id % 2 = 0")).collect()
+        assert len(found) == len(rows)
+        for r in found:
+            assert [r.n_words, r.target_loss, r.background_loss] == pytest.approx(expected[r.doc_id], abs=1e-9)
 
 
 def test_target_like_text_scores_lower(spark):
     rows = [(i, "red green blue red green blue" if i % 2 else "cat dog cow cat dog cow", i % 2 == 1) for i in range(20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
-    found = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, lm_scoring.count_models(docs)).collect()}
+    found = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, docs.where("target")).collect()}
     assert max(found[i] for i in found if i % 2) < min(found[i] for i in found if not i % 2)
