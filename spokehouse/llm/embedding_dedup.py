@@ -1,11 +1,10 @@
-"""Embedding near-dedup by greedy search in a flat, robustly pruned graph.
-
-Vectors of one label are dealt to overlapping shards by their nearest pivots.  In
-each shard every vector gets edges to near vectors, pruned so that they point in
-different directions.  Adjacency lists of a vector from all its shards are united.
-A search starts at the shard's medoid, walks greedily towards the query, and then
-expands the range: it follows the edges of every vector inside the radius until no
-new one turns up.  Links are verified in double precision.
+"""Embedding near-dedup: compare all vectors that share a shard.
+
+Vectors of one label are dealt to overlapping shards by their nearest pivots.  A
+shard is small enough for one matrix of all its cosines, so no link inside it is
+missed, however many close copies it holds.  Links are verified in double
+precision.  Only two vectors without a shard in common can be missed; ``recall``
+measures how many are.
 """
 
 from __future__ import annotations
@@ -26,11 +25,8 @@ from spokehouse.session import join_path
 #: Vectors for each pivot, most pivots of a label, and most vectors of a side of a shard.
 PER_PIVOT, PIVOTS, SIDE = 500, 256, 1024
 
-#: Edges of a vector, nearest vectors considered for them, and the slack of pruning.
-DEGREE, CONSIDERED, SLACK = 24, 96, 1.2
-
-#: Vectors that a greedy walk keeps in view.
-BEAM = 12
+#: Vectors whose links an audit counts one by one.
+AUDITED = 200
 
 _SHARD = ["label", "pivot", "low", "high"]
 
@@ -72,103 +68,11 @@ def _nearest_pivots(pivots: dict):
     return run
 
 
-def _prune(similar: np.ndarray) -> np.ndarray:
-    """Edges of each vector: its nearest one, then those not much nearer to a chosen one; -1 fills up."""
-    n = len(similar)
-    k = min(CONSIDERED, n - 1)
-    edges = np.full((n, DEGREE), -1)
-    if k < 1:
-        return edges
-    own = similar.copy()
-    np.fill_diagonal(own, -np.inf)
-    near = np.argpartition(-own, k - 1, axis=1)[:, :k]
-    near = np.take_along_axis(near, np.argsort(-np.take_along_axis(own, near, 1), axis=1, kind="stable"), 1)
-    away = np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(own, near, 1)))
-    open_, rows = np.ones((n, k), bool), np.arange(n)
-    for d in range(DEGREE):
-        pick = open_.argmax(1)
-        live = open_[rows, pick]
-        chosen = near[rows, pick]
-        edges[live, d] = chosen[live]
-        between = np.sqrt(np.maximum(0, 2 - 2 * similar[chosen[:, None], near]))
-        open_ &= SLACK * between > away
-        open_[rows, pick] = False
-    return edges
-
-
-def _build(table: pa.Table) -> pa.Table:
-    ids, vectors = table.column("vec_id").to_numpy(), _matrix(table.column("vector"))
-    edges = _prune(vectors @ vectors.T)
-    row, column = np.nonzero(edges >= 0)
-    a, b = ids[row], ids[edges[row, column]]
-    order = np.argsort(np.concatenate([a, b]), kind="stable")
-    a, b = np.concatenate([a, b])[order], np.concatenate([b, a])[order]  # an edge leads both ways
-    at = np.flatnonzero(np.diff(a, prepend=a[:1] - 1))
-    return pa.table({"vec_id": a[at], "near": pa.array([b[i:j].tobytes() for i, j in zip(at, [*at[1:], len(a)])], pa.binary())})
-
-
-def _unite(table: pa.Table) -> pa.Table:
-    """Adjacency lists of the vectors of a bucket, each from all its shards."""
-    lists: dict[int, list] = {}
-    for key, near in zip(table.column("vec_id").to_pylist(), table.column("near")):
-        lists.setdefault(key, []).append(np.frombuffer(near.as_buffer() if hasattr(near, "as_buffer") else near, np.int64))
-    return pa.table({"node": pa.array(lists, pa.int64()),
-                     "near": pa.array([np.unique(np.concatenate(x)).tobytes() for x in lists.values()], pa.binary())})
-
-
-def _search(similar: np.ndarray, edges: list[np.ndarray], least: float) -> np.ndarray:
-    """For each vector as a query, which vectors the walk and the range expansion find."""
-    n = len(similar)
-    width = max(1, max(len(e) for e in edges))
-    table = np.full((n, width), -1)
-    for i, e in enumerate(edges):
-        table[i, :len(e)] = e
-    seen, rows = np.zeros((n, n + 1), bool), np.arange(n)
-    medoid = int(similar.sum(1).argmax())
-    view, done = np.full((n, 1), medoid), np.zeros((n, 1), bool)
-    seen[:, medoid] = True
-    while not done.all():
-        score = np.where(done | (view < 0), -np.inf, similar[rows[:, None], view])
-        pick = score.argmax(1)
-        live = np.isfinite(score[rows, pick])
-        done[rows, pick] = True
-        found = np.where(live[:, None], table[view[rows, pick]], -1)
-        found[seen[rows[:, None], found]] = -1
-        seen[rows[:, None], found] = True
-        seen[:, n] = False
-        view, done = np.hstack([view, found]), np.hstack([done, found < 0])
-        if view.shape[1] > BEAM:
-            score = np.where(view < 0, -np.inf, similar[rows[:, None], view])
-            best = np.argpartition(-score, BEAM - 1, axis=1)[:, :BEAM]
-            view, done = np.take_along_axis(view, best, 1), np.take_along_axis(done, best, 1)
-    inside = seen[:, :n] & (similar >= least)
-    inside[rows, rows] = True
-    for first in range(0, n, 32):  # a few queries at a time bound the memory of a dense group
-        own, near_enough = inside[first:first + 32], similar[first:first + 32] >= least
-        query, node = np.nonzero(own)
-        while len(query):
-            query, near = np.repeat(query, width), table[node].ravel()
-            real = near >= 0
-            query, near = query[real], near[real]
-            new = ~own[query, near] & near_enough[query, near]
-            query, node = np.divmod(np.unique(query[new] * n + near[new]), n)
-            own[query, node] = True
-    return inside
-
-
 def _link(least: float):
     """Links of a shard's vectors: how many each has, and a forest that connects them."""
     def run(table: pa.Table) -> pa.Table:
         ids, vectors = table.column("vec_id").to_numpy(), _matrix(table.column("vector"))
-        order = np.argsort(ids)
-        edges = []
-        for near in (x for c in table.column("near").chunks for x in c):
-            near = np.frombuffer(near.as_buffer(), np.int64) if near.is_valid else np.zeros(0, np.int64)
-            place = order[np.minimum(np.searchsorted(ids, near, sorter=order), len(ids) - 1)]
-            edges.append(place[ids[place] == near])
-        similar = vectors @ vectors.T
-        inside = _search(similar, edges, least)
-        inside |= inside.T
+        inside = vectors @ vectors.T >= least
         np.fill_diagonal(inside, False)
         # Two vectors may share several shards; only the first one counts their link.
         one, two = (table.column(c).fill_null(-1).to_numpy() for c in ("first", "second"))
@@ -186,26 +90,29 @@ def _link(least: float):
     return run
 
 
+def _rows(vectors: DataFrame) -> DataFrame:
+    return vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("long").alias("label"))
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    return rows.where("vec_id is not null and label is not null").mapInArrow(_valid, "vec_id long, label long, vector binary")
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``least``.
 
     Reads ``vec_id``, ``embedding`` and ``label``.  Vectors that are null, zero or
     hold a null or non-finite component, and rows with a null label or id, link
-    with nothing; so do vectors of different length.  The search is approximate:
-    every link reported is right, and few are missed.  Returns for each row
+    with nothing; so do vectors of different length.  Every link reported is right;
+    ``recall`` tells how many are found.  Returns for each row
     ``vec_id``, ``n_links``, ``component_id`` (the smallest vec_id reachable) and
     ``kept`` (whether that is its own).  An id is expected once.
     """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding",
-                          F.col("label").cast("long").alias("label"))
+    rows = _rows(vectors)
     with Scratch(vectors.sparkSession) as scratch:
-        valid = scratch.keep(rows.where("vec_id is not null and label is not null").mapInArrow(
-            _valid, "vec_id long, label long, vector binary"), "valid")
+        valid = scratch.keep(_usable(rows), "valid")
         sharded = scratch.keep(_shards(valid), "shards")
-        graph = sharded.groupBy(*_SHARD).applyInArrow(_build, "vec_id long, near binary") \
-            .groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(64))).applyInArrow(_unite, "node long, near binary")
-        links = scratch.keep(sharded.join(graph, F.col("vec_id") == F.col("node"), "left").groupBy(*_SHARD).applyInArrow(
-            _link(least), "vec_id long, linked long, root long"), "links")
+        links = scratch.keep(sharded.groupBy(*_SHARD).applyInArrow(_link(least), "vec_id long, linked long, root long"), "links")
         groups = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")), scratch)
         total = links.groupBy("vec_id").agg(F.sum("linked").alias("n_links"))
         component = F.coalesce("component", "vec_id")
@@ -215,6 +122,34 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
                 (F.col("vec_id") == component).alias("kept")))
 
 
+def recall(vectors: DataFrame, found: DataFrame, least: float = 0.93, audited: int = AUDITED) -> float:
+    """Share of the links of about ``audited`` vectors that ``found`` has; 1 if they have none.
+
+    ``found`` is what ``near_duplicate_vectors`` returned for ``vectors``.  Each
+    audited vector is compared with every other one of its label.
+    """
+    valid = _usable(_rows(vectors))
+    chosen = valid.where(sampled(audited, valid.count(), "vec_id")).collect()  # about ``audited`` rows
+    groups: dict = {}
+    for r in chosen:
+        groups.setdefault((r.label, len(r.vector) // 8), []).append((r.vec_id, np.frombuffer(bytes(r.vector), np.float64)))
+    known = {key: (np.array([i for i, _ in own]), np.stack([x / np.linalg.norm(x) for _, x in own]))
+             for key, own in groups.items()}
+
+    def run(batches):
+        for batch in batches:
+            links = 0
+            for i, label, vector in zip(*(batch.column(c) for c in ("vec_id", "label", "vector"))):
+                data = np.frombuffer(vector.as_buffer(), np.float64)
+                ids, others = known.get((label.as_py(), len(data)), (np.zeros(0), np.zeros((0, len(data)))))
+                links += int(((others @ data >= least * np.linalg.norm(data)) & (ids != i.as_py())).sum())
+            yield pa.RecordBatch.from_arrays([pa.array([links], pa.int64())], names=["links"])
+
+    real = valid.mapInArrow(run, "links long").agg(F.sum("links")).first()[0]
+    told = found.where(F.col("vec_id").isin([r.vec_id for r in chosen])).agg(F.sum("n_links")).first()[0]
+    return told / real if real else 1.0
+
+
 def _shards(valid: DataFrame) -> DataFrame:
     """Every vector once for each shard it belongs to; a crowded pivot is cut into pairs of sides."""
     pivots: dict = {}

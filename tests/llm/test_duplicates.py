@@ -4,8 +4,10 @@ import math
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from spokehouse.llm.components import connected_components
-from spokehouse.llm.embedding_dedup import near_duplicate_vectors
+from spokehouse.llm.embedding_dedup import near_duplicate_vectors, recall
 from spokehouse.llm.jaccard_join import jaccard_components
 from spokehouse.llm.scratch import Scratch
 from spokehouse.llm.substring_dedup import remove_repeated_passages
@@ -75,6 +77,18 @@ def test_vectors_link_within_labels(spark):
     assert near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_large_groups_of_copies_keep_their_links(spark):
+    # Eight groups of 120 copies; vectors of two groups have a cosine of 0.95.
+    rows = [(i, [0.95 ** 0.5] + [0.05 ** 0.5 * (k == i % 8) for k in range(8)], 1) for i in range(960)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = near_duplicate_vectors(frame.limit(480))
+    assert {(r.n_links, r.component_id) for r in found.collect()} == {(479, 0)}
+    found = near_duplicate_vectors(frame)
+    assert {r.component_id for r in found.collect()} == {0}
+    assert recall(frame, found) > 0.99
+    assert recall(frame, found.withColumn("n_links", F.lit(119))) < 0.2
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, 9), (9, 9), (8, 7)]
     with Scratch(spark) as scratch:
