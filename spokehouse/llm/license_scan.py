@@ -1,8 +1,9 @@
 """License scans: match licence statements to templates, then inherit by directory.
 
 A file's own statement, in a header or anywhere else in its text, is compared with
-known notices by the cosine of sparse TF-IDF vectors.  A file without one takes
-the licence of the licence file in its nearest ancestor directory.
+known notices by the cosine of sparse TF-IDF vectors; an SPDX tag names its licence
+itself.  A file without a statement takes the licence of the licence file in its
+nearest ancestor directory.
 """
 
 from __future__ import annotations
@@ -27,6 +28,34 @@ TEMPLATES = {
                     "under the BSD license",
 }
 
+#: Titles of common licences, by SPDX identifier.
+TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, version 3",
+    "Apache-2.0": "Apache License, Version 2.0",
+    "Artistic-2.0": "Artistic License 2.0",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "BSL-1.0": "Boost Software License, Version 1.0",
+    "CC-BY-4.0": "Creative Commons Attribution 4.0 International License",
+    "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International License",
+    "CC0-1.0": "Creative Commons Zero CC0 1.0 Universal License",
+    "CDDL-1.0": "Common Development and Distribution License, Version 1.0",
+    "EPL-2.0": "Eclipse Public License, Version 2.0",
+    "EUPL-1.2": "European Union Public Licence, version 1.2",
+    "GPL-2.0": "GNU General Public License, version 2",
+    "GPL-3.0": "GNU General Public License, version 3",
+    "ISC": "ISC License",
+    "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License, version 3",
+    "MIT": "MIT License",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+    "Unlicense": "The Unlicense",
+    "Zlib": "zlib License",
+}
+
+#: An SPDX tag, with its licence expression.
+SPDX = r"(?i:SPDX-License-Identifier):\s*([A-Za-z0-9.+()-]+(?:\s+(?:AND|OR|WITH)\s+[A-Za-z0-9.+()-]+)*)"
+
 #: Names of files that speak for their directory.
 LICENSE_FILES = r"(?i)(^|/)(licen[cs]e|copying)([.-][a-z0-9.-]+)?$"
 
@@ -35,7 +64,7 @@ PHRASES = ("license", "licence", "permission is hereby granted", "redistribution
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(TEMPLATES.items()), "license string, notice string")
+    return spark.createDataFrame([*TEMPLATES.items(), *TITLES.items()], "license string, notice string")
 
 
 def _words(text: str) -> Column:
@@ -50,29 +79,33 @@ def _has_phrase(text: Column) -> Column:
 def match_statements(statements: DataFrame, templates: DataFrame, least: float = 0.3) -> DataFrame:
     """The best template for each distinct ``statement``: ``statement``, ``license``, ``score``.
 
-    ``templates`` has ``license`` and ``notice``, a few rows for known licences.
+    ``templates`` has ``license`` and ``notice``, one or more rows for each known
+    licence.  An SPDX tag needs none: its expression is the licence, with score 1.
     Words are weighted by their rarity among the notices.  Ties go to the first
     licence by name.  Statements below the ``least`` cosine have no row.
     """
     n = templates.count()
-    terms = templates.select("license", F.explode(_words("notice")).alias("term")).groupBy("license", "term").count()
+    terms = templates.select("license", "notice", F.explode(_words("notice")).alias("term")).groupBy(
+        "license", "notice", "term").count()
     rarity = F.broadcast(terms.groupBy("term").agg((F.log(F.lit(n + 1) / (F.count("*") + 1)) + 1).alias("rarity")))
     weight = (F.col("count") * F.coalesce("rarity", F.lit(math.log(n + 1) + 1))).alias("weight")
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
-    known = terms.join(rarity, "term").select("license", "term", weight)
-    known = known.join(known.groupBy("license").agg(length), "license").select(
-        "license", "term", (F.col("weight") / F.col("length")).alias("part"))
-    own = statements.select("statement").distinct().select("statement", F.explode(_words("statement")).alias("term")) \
+    known = terms.join(rarity, "term").select("license", "notice", "term", weight)
+    known = known.join(known.groupBy("notice").agg(length), "notice").select(
+        "license", "notice", "term", (F.col("weight") / F.col("length")).alias("part"))
+    distinct = statements.select("statement").distinct().withColumn("tag", F.regexp_extract("statement", SPDX, 1))
+    own = distinct.where("tag = ''").select("statement", F.explode(_words("statement")).alias("term")) \
         .groupBy("statement", "term").count().join(rarity, "term", "left").select("statement", "term", weight)
-    return own.join(F.broadcast(known), "term").groupBy("statement", "license").agg(
+    return own.join(F.broadcast(known), "term").groupBy("statement", "license", "notice").agg(
         F.sum(F.col("weight") * F.col("part")).alias("dot")).join(own.groupBy("statement").agg(length), "statement").select(
             "statement", "license", (F.col("dot") / F.col("length")).alias("score")).where(F.col("score") >= least) \
-        .groupBy("statement").agg(_best("license", "score")).select("statement", "best.license", "best.score")
+        .groupBy("statement").agg(_best("license", "score")).select("statement", "best.license", "best.score").union(
+            distinct.where("tag <> ''").select("statement", "tag", F.lit(1.0)))
 
 
 def _best(license: str, score: str) -> Column:
-    """The highest score, then the first name, as ``best``."""
-    return F.min_by(F.struct(license, score), F.struct(-F.col(score), F.col(license))).alias("best")
+    """The highest score, then the first name, as ``best``; unknown licences come last."""
+    return F.min_by(F.struct(license, score), F.struct(F.col(score).isNull(), -F.col(score), F.col(license))).alias("best")
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
@@ -81,7 +114,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
     ``origin`` is ``stated`` if the text has a statement that matches a template,
     and ``inherited`` if the licence comes from the nearest directory above that
     holds a licence file; ``score`` is the cosine of the statement.  All three are
-    null if there is neither.  The text is left out and every other column stays,
+    null if there is neither, or if that directory's licence is unknown.  The text is left out and every other column stays,
     but for ones with the three names.  A null path inherits nothing.
     """
     files = files.drop("license", "score", "origin")
@@ -89,7 +122,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
         "path", F.explode(F.filter(F.split("text", r"\n"), _has_phrase)).alias("statement"))
     own = stated.join(match_statements(stated, templates), "statement").groupBy("path").agg(_best("license", "score"))
     folder = F.regexp_replace("path", "/?[^/]*$", "")
-    licensed = own.where(F.col("path").rlike(LICENSE_FILES)).select(
+    licensed = files.where(F.col("path").rlike(LICENSE_FILES)).select("path").join(own, "path", "left").select(
         folder.alias("above"), "best.license", "best.score").groupBy("above").agg(_best("license", "score"))
     parts = F.split("folder", "/")
     nearest = files.select(folder.alias("folder")).distinct().select("folder", F.explode(F.transform(
@@ -101,4 +134,4 @@ def scan_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
                 *(files[c] for c in files.columns if c != "text"),
                 F.coalesce("best.license", "from_above.license").alias("license"),
                 F.coalesce("best.score", "from_above.score").alias("score"),
-                F.when(F.col("best").isNotNull(), "stated").when(F.col("from_above").isNotNull(), "inherited").alias("origin"))
+                F.when(F.col("best").isNotNull(), "stated").when(F.col("from_above.license").isNotNull(), "inherited").alias("origin"))

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from spokehouse.llm.decontamination import find_items
-from spokehouse.llm.license_scan import default_templates, scan_licenses
+from spokehouse.llm.license_scan import default_templates, match_statements, scan_licenses
 from spokehouse.llm.piece_tokenizer import Automaton, decode, default_model, encode, load_pieces
 from spokehouse.llm.secret_scan import find_secrets, masked, new_ledger, scan_versions
 
@@ -33,6 +33,25 @@ def test_licences_are_stated_or_inherited(spark):
     assert scan_licenses(files.limit(0), default_templates(spark)).count() == 0
 
 
+def test_common_statements_name_their_licence(spark):
+    stated = {
+        "SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "MIT License": "MIT",
+        "/* SPDX-License-Identifier: GPL-2.0-only OR MIT */": "GPL-2.0-only OR MIT",
+        "Licensed under the Mozilla Public License, Version 2.0": "MPL-2.0",
+        "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "Licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "Licensed under the Apache License, Version 2.0": "Apache-2.0"}
+    found = match_statements(spark.createDataFrame([(s,) for s in stated], "statement string"), default_templates(spark))
+    assert {r.statement: r.license for r in found.collect()} == stated
+
+
+def test_an_unknown_licence_file_ends_the_inheritance(spark):
+    files = spark.createDataFrame([("LICENSE", "MIT License"), ("a/LICENSE", "All rights reserved."), ("a/b/x.py", ""), ("y.py", "")],
+                                  "path string, text string")
+    found = {r.path: (r.license, r.origin) for r in scan_licenses(files, default_templates(spark)).collect()}
+    assert found == {"LICENSE": ("MIT", "stated"), "a/LICENSE": (None, None), "a/b/x.py": (None, None), "y.py": ("MIT", "inherited")}
+
+
 def test_each_blob_is_scanned_once(spark):
     key = "AKIA" + "Q7" * 8  # made up, like every secret in this test
     text = f'é api_key = "{key}" then token: ab'
