@@ -19,7 +19,7 @@ from spokehouse.session import join_path
 #: Every ASCII character that isn't a letter ends a word.
 NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 
-#: Labelled texts to learn from, words to keep, and n-gram lengths in bytes, from the longest.
+#: Labelled texts of each language to learn from, words to keep, and n-gram lengths in bytes, from the longest.
 SAMPLE, WORDS, LENGTHS = 6000, 100_000, (6, 5, 4, 3, 2, 1)
 
 #: Entries of the table of each length.
@@ -53,12 +53,15 @@ class _Texts:
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE) -> dict | None:
-    """Learn from about ``sample`` rows of ``docs`` with ``text`` and ``lang``; None if there are none."""
+    """Learn from ``docs`` with ``text`` and ``lang``, about ``sample`` rows of each language; None if there are none."""
     docs = docs.where("lang is not null and length(text) > 0").select("doc_id", "text", "lang")
     totals = dict(docs.groupBy("lang").count().collect())  # one row for each language
     if not totals:
         return None
     languages = sorted(totals)
+    chosen = F.lit(False)
+    for lang, total in totals.items():
+        chosen = chosen | ((F.col("lang") == lang) & sampled(sample, total))
 
     def run(batches):
         hasher = WordHasher(NO_LETTERS, fold=True)
@@ -80,7 +83,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> dict | None:
                         [pa.array(np.full(len(at), length, np.int32)), pa.array(key[at]), pa.array(tongue[at].astype(np.int32)),
                          pa.array(np.diff(at, append=len(key)))], names=["length", "key", "lang", "n"])
 
-    counts = docs.where(sampled(sample, sum(totals.values()))).select("text", "lang").mapInArrow(
+    counts = docs.where(chosen).select("text", "lang").mapInArrow(
         run, "length int, key long, lang int, n long").groupBy("length", "key", "lang").agg(F.sum("n").alias("n"))
     words = counts.where("length = 0").groupBy("key").pivot("lang", list(range(len(languages)))).sum("n").fillna(0)
     total = sum((F.col(str(k)) for k in range(len(languages))), F.lit(0))

@@ -25,6 +25,13 @@ def test_language_on_held_out_rows(spark, data_dir):
     assert found.select(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.97
 
 
+def test_a_rare_language_is_learned(spark):
+    rows = [(i, "red green blue", "xx") for i in range(2000)] + [(2000 + i, "rouge verte bleue", "yy") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    named = language_id.identify(docs.where("doc_id >= 1999").select("doc_id", "text"), language_id.fit(docs, sample=40))
+    assert {r.doc_id: r.lang_pred for r in named.collect()} == {1999: "xx"} | {2000 + i: "yy" for i in range(4)}
+
+
 def test_models_take_odd_texts(spark, docs, no_docs):
     labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
     told = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "xx").otherwise("yy"))
