@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spokehouse.session import checkpoint_root, join_path, new_run_id
 
 #: Changes whenever a rule does, so that blobs are scanned anew.
-RULES_VERSION = 1
+RULES_VERSION = 2
 
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "pem", "github")
@@ -31,7 +31,11 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _NAMES = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_PEM = re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----")
+_PEM = re.compile(r"-----BEGIN ([A-Z ]{0,40}PRIVATE KEY)-----")
+#: Header lines and base64 lines of a key without an end; line breaks may be written as \\n.
+_BREAK = r"(?:[\x20\t]*+(?:\r?\n|\\r|\\n))++[\x20\t]*+"
+_KEY = re.compile(rf"(?:{_BREAK}[A-Za-z-]+:\x20[^\r\n\\]*)*(?:(?:{_BREAK}[A-Za-z0-9+/]{{16,}}+={{0,2}}(?![^\s\"'\\]))+"
+                  rf"(?:{_BREAK}[A-Za-z0-9+/]++={{0,2}}(?=\s*(?:[\r\n\"'\\]|\Z)))?)?")
 _GITHUB = re.compile(r"gh[pousr]_[A-Za-z0-9]{36,}")
 
 FINDING = "array<struct<kind:string,start:int,stop:int>>"
@@ -46,11 +50,19 @@ def find_secrets(text: str) -> Iterator[tuple[str, int, int]]:
         yield from (("access", *m.span()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20)
     yield from (("hex", *m.span()) for m in _HEX.finditer(text))
     if "PRIVATE KEY-----" in text:
-        yield from (("pem", *m.span()) for m in _PEM.finditer(text))
+        yield from (("pem", m.start(), _key_end(text, m)) for m in _PEM.finditer(text))
     if "gh" in text and "_" in text:
         yield from (("github", *m.span()) for m in _GITHUB.finditer(text))
 
 
+def _key_end(text: str, begin: re.Match) -> int:
+    """Where a private key ends: after its END line, or without one after its last line."""
+    following = text.find("-----BEGIN ", begin.end())
+    end = f"-----END {begin[1]}-----"
+    at = text.find(end, begin.end(), following if following >= 0 else len(text))
+    return at + len(end) if at >= 0 else _KEY.match(text, begin.end()).end()
+
+
 def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         yield pd.DataFrame({"blob": frame["blob"], "found": [

@@ -66,6 +66,16 @@ def test_each_blob_is_scanned_once(spark):
     assert list(find_secrets(text)) == [("assign", 2, 33), ("access", 13, 33)]
 
 
+def test_private_keys_are_masked_whole(spark):
+    body = "\n".join(["MIIEfake" * 8] * 3 + ["Zm9v+/=="])  # made up for this test, like the headers around it
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    texts = [f"a\n{begin}\n{body}\n{end}\nb c", f"a\n{begin}\n{body}\nb c", f"a\n{begin}\nb c",
+             f"a\n{begin}\nProc-Type: 4,ENCRYPTED\n\n{body}\nb c", f"a\n{begin}\n{body}\n{begin}\n{body}\n{end}\nb c"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = scan_versions(rows, new_ledger(spark)).select("doc_id", masked("text", "secrets").alias("text")).collect()
+    assert {r.doc_id: r.text for r in found} == {i: "a\n[SECRET]\n" + "[SECRET]\n" * (i == 4) + "b c" for i in range(5)}
+
+
 def test_every_text_survives_encoding(docs, no_docs):
     back = decode(encode(docs, default_model()), default_model(), output="again")
     assert back.where(~F.col("again").eqNullSafe(F.col("text"))).count() == 0
