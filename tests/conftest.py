@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 import tempfile
 
@@ -6,8 +5,6 @@ import pytest
 
 from spokehouse.session import build_session
 
-AS_OF = dt.datetime(2026, 1, 1)
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:

@@ -9,7 +9,7 @@ from spokehouse.plans.warehouse import LoadError, Warehouse, load_source_files,
 from spokehouse.schemas import EXTRACT_NAMES
 from spokehouse.sources.extracts import SOURCE_FILES
 
-from conftest import AS_OF
+from run_instant import AS_OF
 
 
 def _bag(df):

@@ -11,7 +11,7 @@ from spokehouse.plans import gold as G
 from spokehouse.plans import silver as S
 from spokehouse.schemas import RAW_SCHEMAS
 
-from conftest import AS_OF
+from run_instant import AS_OF
 
 
 def test_dense_key_is_1_to_n_at_any_partition_count(spark):

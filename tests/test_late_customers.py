@@ -5,7 +5,7 @@
 from spokehouse.plans.late_customers import KeyedCustomers
 from spokehouse.schemas import RAW_SCHEMAS, SILVER_SCHEMAS
 
-from conftest import AS_OF
+from run_instant import AS_OF
 
 
 def test_late_customers_keep_keys_and_find_their_lines(spark, scratch):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.plans.warehouse import LoadError, Warehouse
 from spokehouse.schemas import EXTRACT_NAMES
 
-from conftest import AS_OF
+from run_instant import AS_OF
 
 
 def _copy_sources(spark, src, dst, broken=None):

@@ -11,7 +11,7 @@ from spokehouse.plans.silver import customer_versions
 from spokehouse.plans.warehouse import Warehouse, use_warehouse
 from spokehouse.schemas import GOLD_SCHEMAS, RAW_SCHEMAS, SILVER_SCHEMAS
 
-from conftest import AS_OF
+from run_instant import AS_OF
 
 
 def day(month, number, year=2024):

@@ -12,7 +12,7 @@ from spokehouse.plans.scorecards import customer_scorecard, product_scorecard
 from spokehouse.plans.warehouse import Gold, use_warehouse
 from spokehouse.schemas import GOLD_SCHEMAS
 
-from conftest import AS_OF
+from run_instant import AS_OF
 
 SOURCE = "made-up-star"
 

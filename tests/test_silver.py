@@ -7,7 +7,7 @@ import datetime as dt
 from spokehouse.plans import silver as S
 from spokehouse.schemas import RAW_SCHEMAS
 
-from conftest import AS_OF
+from run_instant import AS_OF
 
 
 def bronze(spark, name, rows):

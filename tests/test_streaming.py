@@ -10,7 +10,7 @@ from spokehouse.schemas import RAW_SCHEMAS
 from spokehouse.streaming.customer_merge import CustomerMerge
 from spokehouse.streaming.sales import ingest_sales, maintain_monthly_sales
 
-from conftest import AS_OF
+from run_instant import AS_OF
 
 RAW_SALES = RAW_SCHEMAS["crm_sales_details"]
 

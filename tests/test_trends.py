@@ -13,7 +13,7 @@ from spokehouse.plans.trends import cumulative, product_performance
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.schemas import GOLD_SCHEMAS
 
-from conftest import AS_OF
+from run_instant import AS_OF
 
 
 def fact(spark, rows):
