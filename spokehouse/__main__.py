@@ -1,11 +1,13 @@
 """Command line: refresh the warehouse or write one report.
 
     python -m spokehouse refresh --source DIR [--root DIR] [--as-of 2026-01-01T00:00:00]
+                                 [--require check_customer_id,check_product_cost]
     python -m spokehouse report NAME --source DIR --output DIR [--format parquet|csv]
 
 Under spark-submit the cluster's session settings apply; run locally, a
 ``local[*]`` session is started.  ``refresh`` prints the load audit, one line
-per table, and exits non-zero if a load fails.  ``report`` writes the report
+per table, and exits non-zero if a load fails; with ``--require``, silver and
+gold are published only if the named checks return no rows.  ``report`` writes the report
 to ``--output`` (which must not exist yet).
 """
 
@@ -34,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="spokehouse")
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="load bronze, silver and gold")
+    refresh.add_argument("--require", help="checks that must return no rows, comma-separated")
     report = sub.add_parser("report", help="write one report")
     report.add_argument("name")
     report.add_argument("--output", required=True)
@@ -53,6 +56,12 @@ def main(argv: list[str] | None = None) -> int:
                                  source_format=args.source_format))
     if args.command == "refresh":
         try:
+            if args.require:
+                from .plans.gate import refresh_if_checks_pass
+                checked = refresh_if_checks_pass(wh, args.require.split(","))
+                for layer, check, rows, _, status, reason in checked.audit():
+                    print(f"{layer}\t{check}\t{rows}\t{status}\t{reason or ''}")
+                return 0 if checked.published else 1
             audit = wh.refresh()
         except LoadError as exc:
             audit = exc.audit

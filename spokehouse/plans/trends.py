@@ -1,10 +1,10 @@
 """Trend, cumulative and share analysis over the gold sales fact.
 
-Period reports group dated order lines by a calendar bucket.  Exact distinct
-customer counts shuffle on (period, customer) first, so a customer with a
-large share of the lines is spread over the (period, customer) partitions and
-only partial counts reach the per-period merge.  Running and
-period-over-period windows then run over the aggregated periods.
+Period reports are built from stored months: sums, and the month's customers
+as bitmaps over their dense keys.  Bitmaps of several months merge into the
+exact number of distinct customers of a longer period, so a report on years
+doesn't read the order lines again.  Running and period-over-period windows
+run over the aggregated periods.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.arith import percent_text, trunc_div, trunc_mean
 from ..functions.dates import month_label, month_start, year_start
 from ..operators.periods import change_label, previous_present, running
+from ..session import new_run_id
 from .reports import per_key, regroup, with_attributes
-from .warehouse import warehouse_for
+from .warehouse import Warehouse, warehouse_for
 
 
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -28,17 +29,42 @@ def dated(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("order_date").isNotNull())
 
 
-def period_measures(fact: DataFrame, keys: list[Column], customers: str) -> DataFrame:
-    """Sales, distinct customers and quantity per period key."""
-    return dated(fact).groupBy(*keys).agg(
-        F.sum("sales_amount").cast("long").alias("total_sales"),
-        F.count_distinct("customer_key").cast("long").alias(customers),
+MEASURES, MONTHS = "measures", "months"
+MONTHS_SCHEMA = "order_date date, customer_block bigint, sales bigint, quantity bigint, customers binary"
+
+
+def monthly_measures(wh: Warehouse) -> DataFrame:
+    """Stored measures of each month, made once for each published gold.
+
+    A month has one row for each block of customer keys that ordered in it, with
+    the block's customers as a bitmap; lines without a customer have a NULL block.
+    """
+    fact, run = wh.gold().fact_sales, wh.store.current("gold")["run_id"]
+    stored = wh.store.current(MEASURES)
+    if stored is None or stored["gold"] != run:
+        months = dated(fact).groupBy(month_start("order_date").alias("order_date"),
+                                     F.bitmap_bucket_number("customer_key").alias("customer_block")).agg(
+            F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"),
+            F.bitmap_construct_agg(F.bitmap_bit_position("customer_key")).alias("customers"))
+        run_id = new_run_id()
+        wh.store.commit(MEASURES, run_id, [wh.store.write(MEASURES, MONTHS, months, run_id)], {"gold": run})
+    return wh.store.read(MEASURES, MONTHS, MONTHS_SCHEMA)
+
+
+def period_measures(months: DataFrame, keys: list[Column], customers: str) -> DataFrame:
+    """Sales, distinct customers and quantity per period key, from stored months."""
+    blocks = months.groupBy(*keys, "customer_block").agg(
+        F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"), F.bitmap_or_agg("customers").alias("customers"))
+    names = [c for c in blocks.columns if c not in ("customer_block", "sales", "quantity", "customers")]
+    return blocks.groupBy(*names).agg(
+        F.sum("sales").cast("long").alias("total_sales"),
+        F.sum(F.bitmap_count("customers")).cast("long").alias(customers),
         F.sum("quantity").cast("long").alias("total_quantity"))
 
 
 def sales_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, distinct customers and quantity per calendar year and month number."""
-    out = period_measures(_fact(spark, source_dir),
+    out = period_measures(monthly_measures(warehouse_for(spark, source_dir)),
                           [F.year("order_date").alias("order_year"),
                            F.month("order_date").alias("order_month")], "total_customer")
     return out.select("order_year", "order_month", "total_sales", "total_customer",
@@ -47,28 +73,28 @@ def sales_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, distinct customers and quantity per calendar year."""
-    out = period_measures(_fact(spark, source_dir), [F.year("order_date").alias("order_year")],
+    out = period_measures(monthly_measures(warehouse_for(spark, source_dir)), [F.year("order_date").alias("order_year")],
                           "total_customer")
     return out.orderBy("order_year")
 
 
 def sales_by_month_start(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, distinct customers and quantity per month, keyed by its first day."""
-    out = period_measures(_fact(spark, source_dir), [month_start("order_date").alias("order_date")],
+    out = period_measures(monthly_measures(warehouse_for(spark, source_dir)), [month_start("order_date").alias("order_date")],
                           "total_customers")
     return out.orderBy("order_date")
 
 
 def sales_by_year_start(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, distinct customers and quantity per year, keyed by January 1."""
-    out = period_measures(_fact(spark, source_dir), [year_start("order_date").alias("order_date")],
+    out = period_measures(monthly_measures(warehouse_for(spark, source_dir)), [year_start("order_date").alias("order_date")],
                           "total_customers")
     return out.orderBy("order_date")
 
 
 def sales_by_month_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures per month keyed by a ``2023-Feb`` label, sorted as text."""
-    out = period_measures(_fact(spark, source_dir), [month_label("order_date").alias("order_date")],
+    out = period_measures(monthly_measures(warehouse_for(spark, source_dir)), [month_label("order_date").alias("order_date")],
                           "total_customer")
     return out.orderBy("order_date")
 

@@ -23,6 +23,7 @@ import traceback
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +34,15 @@ from ..schemas import (EXTRACT_NAMES, GOLD_DESCRIPTIONS, GOLD_NAMES, GOLD_SCHEMA
 from ..session import build_identity, join_path, new_run_id, resolve_as_of, work_root
 from ..sources.extracts import (SOURCE_FILES, accepted_rows, extract_path, first_overlong_column,
                                 read_extract, rejected_rows)
-from ..sources.store import TableStore, WrittenTable, files_fingerprint, path_exists
+from ..sources.store import TableStore, WrittenTable, file_details, files_fingerprint, path_exists
 from . import gold as G
 from . import silver as S
 
 LAYERS = ("bronze", "silver", "gold")
+
+#: Where refreshes that checks stopped are recorded.
+HELD = "held"
+
 LAYER_SCHEMAS = {"bronze": RAW_SCHEMAS, "silver": SILVER_SCHEMAS, "gold": GOLD_SCHEMAS}
 
 #: Partition column of a bronze load folder: kept rows and quarantined rows.
@@ -73,6 +78,26 @@ class Gold:
     row_counts: dict
 
 
+@dataclass
+class Layers:
+    """One state of the warehouse's layers, published or not, for checks to read."""
+
+    as_of: _dt.datetime
+    bronze: Callable[[str], DataFrame]
+    silver: Callable[[str], DataFrame]
+    gold: Callable[[], Gold]
+
+
+@dataclass
+class Candidate:
+    """Silver and gold tables that are written but not published."""
+
+    run_id: str
+    silver: list[WrittenTable]
+    gold: list[WrittenTable]
+    layers: Layers
+
+
 class Warehouse:
     """One source folder of raw extracts and the warehouse built from it.
 
@@ -164,15 +189,26 @@ class Warehouse:
         """Use published layers made from the extract files as they are now, and no others."""
         fingerprint = self.source_fingerprint()
         for layer in ("bronze", "silver"):
-            if self._matches(self.store.current(layer), fingerprint):
+            manifest = self.store.current(layer)
+            if self._matches(manifest, fingerprint) or layer == "silver" and self._kept(manifest, fingerprint):
                 self._loaded.add(layer)
             else:
                 self._loaded.discard(layer)
 
+    def _kept(self, manifest: dict | None, fingerprint: dict[str, str] | None = None) -> bool:
+        """Whether these tables stay in use because checks stopped the refresh that would replace them."""
+        held = self.store.current(HELD) if manifest else None
+        return held is not None and held["run_id"] > manifest["run_id"] and self._matches(held, fingerprint)
+
     def _built_from(self, layer: str) -> dict[str, str]:
         """The extract files behind a published layer."""
         return self.store.current(layer)["source"]
 
+    def layers(self) -> Layers:
+        """The layers as they are now, for several reads; the extracts' files are listed once."""
+        self._check_layers()
+        return Layers(self.as_of, self.bronze, self._silver, cache(self.gold))
+
     def is_current(self) -> bool:
         """True when every layer is published from these extract files, run instant and build."""
         fingerprint = self.source_fingerprint()
@@ -182,7 +218,8 @@ class Warehouse:
         """The star schema: the published one if this library build made it from these
         very extract files with the same run instant, else published now."""
         manifest = self.store.current("gold")
-        current = self._matches(manifest)
+        fingerprint = self.source_fingerprint()
+        current = self._matches(manifest, fingerprint) or self._kept(manifest, fingerprint)
         if self._gold is None or not current:
             if current:
                 tables = manifest["tables"]
@@ -247,14 +284,16 @@ class Warehouse:
         if "bronze" not in self._loaded:
             self.load_bronze()
         run_id = new_run_id()
-        written = self._write_all(
-            "silver", {n: (lambda n=n: S.TRANSFORMS[n](self.loaded_bronze(n), self.as_of))
-                       for n in EXTRACT_NAMES}, run_id)
+        written = self._write_silver(run_id)
         self.store.commit("silver", run_id, written, self._provenance(self._built_from("bronze")))
         self._loaded.add("silver")
         self._register("silver", written)
         return written
 
+    def _write_silver(self, run_id: str) -> list[WrittenTable]:
+        return self._write_all("silver", {n: (lambda n=n: S.TRANSFORMS[n](self.loaded_bronze(n), self.as_of))
+                                          for n in EXTRACT_NAMES}, run_id)
+
     def replace_silver(self, table: WrittenTable, fingerprint: str) -> None:
         """Publish ``table`` in place of the silver table of its name; the other five stay.
 
@@ -277,26 +316,55 @@ class Warehouse:
         self._check_layers()
         run_id = new_run_id()
         fingerprint = self._built_from("silver") if "silver" in self._loaded else self.source_fingerprint()
-        dims = self._write_all("gold", {
-            "dim_customers": lambda: G.dim_customers(self._silver("crm_cust_info"),
-                                                     self._silver("erp_cust_az12"),
-                                                     self._silver("erp_loc_a101")),
-            "dim_products": lambda: G.dim_products(self._silver("crm_prd_info"),
-                                                   self._silver("erp_px_cat_g1v2")),
-        }, run_id)
-        wc, wp = dims
-        customers = self.spark.read.parquet(wc.path)
-        products = self.spark.read.parquet(wp.path)
-        wf = self._write_step("gold", "fact_sales", lambda: G.fact_sales(
-            self._silver("crm_sales_details"), products, customers,
-            product_rows_count=wp.row_count, customer_rows_count=wc.row_count), run_id)
-        written = [wc, wp, wf]
+        written = self._write_gold(run_id, self._silver)
         self.store.commit("gold", run_id, written, self._provenance(fingerprint))
-        self._gold = Gold(customers, products, self.spark.read.parquet(wf.path),
-                          {t.name: t.row_count for t in written})
+        self._gold = self._as_gold(written)
         self._register("gold", written)
         return written
 
+    def _write_gold(self, run_id: str, silver: Callable[[str], DataFrame]) -> list[WrittenTable]:
+        wc, wp = self._write_all("gold", {
+            "dim_customers": lambda: G.dim_customers(silver("crm_cust_info"), silver("erp_cust_az12"), silver("erp_loc_a101")),
+            "dim_products": lambda: G.dim_products(silver("crm_prd_info"), silver("erp_px_cat_g1v2")),
+        }, run_id)
+        customers, products = self.spark.read.parquet(wc.path), self.spark.read.parquet(wp.path)
+        wf = self._write_step("gold", "fact_sales", lambda: G.fact_sales(
+            silver("crm_sales_details"), products, customers,
+            product_rows_count=wp.row_count, customer_rows_count=wc.row_count), run_id)
+        return [wc, wp, wf]
+
+    def _as_gold(self, written: list[WrittenTable]) -> Gold:
+        return Gold(*(self.spark.read.parquet(t.path) for t in written), {t.name: t.row_count for t in written})
+
+    def write_candidate(self) -> Candidate:
+        """Load bronze, then write silver and gold without publishing them."""
+        self.load_bronze()
+        run_id = new_run_id()
+        silver = self._write_silver(run_id)
+        paths = {t.name: t.path for t in silver}
+        read = lambda name: self.spark.read.schema(SILVER_SCHEMAS[name]).parquet(paths[name])
+        gold = self._write_gold(run_id, read)
+        return Candidate(run_id, silver, gold, Layers(self.as_of, self.loaded_bronze, read, cache(lambda: self._as_gold(gold))))
+
+    def publish(self, candidate: Candidate, checks: dict[str, int]) -> None:
+        """Publish a candidate's silver and gold together; ``checks`` holds what its checks returned."""
+        self.store.commit_layers(candidate.run_id, {"silver": candidate.silver, "gold": candidate.gold},
+                                 {**self._provenance(self._built_from("bronze")), "checks": checks})
+        self._loaded.add("silver")
+        self._gold = candidate.layers.gold()
+        self._register("silver", candidate.silver)
+        self._register("gold", candidate.gold)
+
+    def hold_back(self, candidate: Candidate, checks: dict[str, int], stopped_by: list[str]) -> None:
+        """Record why a candidate isn't published.
+
+        While the extracts stay as they are, the tables published before it
+        remain in use, and nothing builds silver or gold around the checks.
+        """
+        self.store.commit(HELD, candidate.run_id, [], {
+            **self._provenance(self._built_from("bronze")), "checks": checks, "stopped_by": stopped_by})
+        self._gold = None
+
     def refresh(self) -> list[tuple]:
         """Bronze, then silver, then gold; one audit row per table written.
 
@@ -413,6 +481,26 @@ def use_warehouse(wh: Warehouse) -> Warehouse:
     return wh
 
 
+def growing_folder(wh: Warehouse, name: str, location: str) -> str:
+    """The folder of a table kept up to date from files at ``location`` that are only ever added to.
+
+    If a file already taken in was changed or removed, or the rules or the run
+    instant are others, the stored rows no longer hold and a new folder starts
+    from the first file.  The record is written before the files are read, so a
+    stopped run is continued.
+    """
+    store = TableStore(wh.spark, join_path(wh.root, "stream"))
+    files = file_details(wh.spark, location)
+    rules = {"as_of": wh.as_of.isoformat(), "build": build_identity()}
+    last, run_id = store.current(name), new_run_id()
+    if last and set(last["files"]) <= set(files) and all(last[k] == v for k, v in rules.items()):
+        folder = last["folder"]
+    else:
+        folder = store.table_path(name, "lines", run_id)
+    store.commit(name, run_id, [], {"folder": folder, "files": files, **rules})
+    return folder
+
+
 # -------------------------------------------------------------------- job functions
 def _audit_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, AUDIT_SCHEMA)

@@ -98,6 +98,15 @@ class WrittenTable:
     metrics: dict = field(default_factory=dict)
 
 
+#: Folder of the markers that publish several layers together.
+JOINT = "joint"
+
+
+def _manifest(run_id: str, tables: list[WrittenTable], extra: dict | None) -> dict:
+    return {"run_id": run_id, "tables": {t.name: {"path": t.path, "row_count": t.row_count, "metrics": t.metrics}
+                                         for t in tables}, **(extra or {})}
+
+
 class TableStore:
     """Folders of versioned tables under one root, grouped by layer."""
 
@@ -137,22 +146,25 @@ class TableStore:
     def commit(self, layer: str, run_id: str, tables: list[WrittenTable],
                extra: dict | None = None) -> None:
         """Make every table of ``run_id`` in ``layer`` visible at once."""
-        manifest = {
-            "run_id": run_id,
-            "tables": {t.name: {"path": t.path, "row_count": t.row_count, "metrics": t.metrics}
-                       for t in tables},
-        }
-        manifest.update(extra or {})
         write_text(self.spark, join_path(self._commit_dir(layer), f"{run_id}.json"),
-                    json.dumps(manifest, sort_keys=True))
+                   json.dumps(_manifest(run_id, tables, extra), sort_keys=True))
+
+    def commit_layers(self, run_id: str, layers: dict[str, list[WrittenTable]], extra: dict | None = None) -> None:
+        """Make the tables of several layers visible at once, by one marker for all of them."""
+        name = f"{run_id}.{'+'.join(layers)}.json"
+        write_text(self.spark, join_path(self._commit_dir(JOINT), name), json.dumps(
+            {layer: _manifest(run_id, tables, extra) for layer, tables in layers.items()}, sort_keys=True))
 
     def current(self, layer: str) -> dict | None:
         """Manifest of the newest committed run of ``layer``, or None."""
-        names = sorted(n for n in _list_names(self.spark, self._commit_dir(layer))
-                       if n.endswith(".json"))
-        if not names:
+        own = [n for n in _list_names(self.spark, self._commit_dir(layer)) if n.endswith(".json")]
+        joint = [n for n in _list_names(self.spark, self._commit_dir(JOINT))
+                 if n.endswith(".json") and layer in n.split(".")[1].split("+")]
+        if not own and not joint:
             return None
-        return json.loads(_read_text(self.spark, join_path(self._commit_dir(layer), names[-1])))
+        if max(joint, default="") > max(own, default=""):
+            return json.loads(_read_text(self.spark, join_path(self._commit_dir(JOINT), max(joint))))[layer]
+        return json.loads(_read_text(self.spark, join_path(self._commit_dir(layer), max(own))))
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         manifest = self.current(layer)

@@ -7,7 +7,9 @@ rule compares *raw* values (creation date as text, then the raw key, names
 and codes), so the merge state keeps each id's winning raw row, with the load
 instant of the run that wrote it; the silver view cleanses it on read.
 
-A merge reads the stored rows once and ranks them together with the batch.
+The state is cut into buckets by customer id.  A merge reads the stored rows of
+the buckets that its batch touches, ranks them together with the batch, and
+writes only those buckets again.
 When a batch row ties exactly with the stored row, the stored row wins, so
 merging the same batch again changes nothing -- not even the load stamp.
 
@@ -29,7 +31,7 @@ from ..operators.dedup import latest_per_key
 from ..plans.silver import customer_columns
 from ..plans.warehouse import Warehouse
 from ..schemas import RAW_SCHEMAS, SILVER_SCHEMAS
-from ..session import new_run_id
+from ..session import join_path, new_run_id
 from ..sources.store import TableStore
 
 CUSTOMERS = "crm_cust_info"
@@ -37,6 +39,10 @@ RAW_COLUMNS = [f.name for f in RAW_SCHEMAS[CUSTOMERS].fields]
 STATE_LAYER = "merge"
 STATE_TABLE = "crm_cust_info_state"
 
+#: Buckets of the merge state; a batch rewrites those that hold its customers.
+BUCKETS = 16
+BUCKET = "bucket"
+
 
 def newest_first():
     """The silver rule's ranking: newest creation date as text, ties by raw values."""
@@ -54,19 +60,30 @@ def cleanse_state(state: DataFrame) -> DataFrame:
 
 
 class CustomerMerge:
-    """Merge state of silver customers under one table-store root."""
+    """Merge state of silver customers under one table-store root.
+
+    ``buckets`` counts for a new state; an existing one keeps its own number.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.store = TableStore(spark, root)
+        self._new_buckets = buckets
+
+    def _stored(self) -> tuple[int, dict[str, dict]]:
+        """The number of buckets, and path and row count of each one that has rows."""
+        manifest = self.store.current(STATE_LAYER)
+        return (manifest["buckets"], manifest["stored"]) if manifest else (self._new_buckets, {})
+
+    def _read(self, stored: list[dict]) -> DataFrame:
+        schema = T.StructType(RAW_SCHEMAS[CUSTOMERS].fields + [T.StructField("dwh_create_date", T.TimestampNTZType())])
+        if not stored:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[b["path"] for b in stored])
 
     def state(self) -> DataFrame:
         """Current winning raw row per customer id, with its load stamp."""
-        if self.store.current(STATE_LAYER) is None:
-            schema = T.StructType(RAW_SCHEMAS[CUSTOMERS].fields
-                                  + [T.StructField("dwh_create_date", T.TimestampNTZType())])
-            return self.spark.createDataFrame([], schema)
-        return self.store.read(STATE_LAYER, STATE_TABLE)
+        return self._read(list(self._stored()[1].values()))
 
     def current(self) -> DataFrame:
         """The merged silver customers."""
@@ -74,16 +91,22 @@ class CustomerMerge:
 
     def merge(self, batch: DataFrame, as_of: _dt.datetime) -> int:
         """Upsert one batch of raw customer rows; returns the merged row count."""
-        state = self.state().withColumn("_from_batch", F.lit(0))
+        buckets, stored = self._stored()
+        bucket = F.pmod(F.xxhash64("cst_id"), F.lit(buckets)).cast("int")
+        touched = [str(r[0]) for r in batch.where(F.col("cst_id").isNotNull()).select(bucket).distinct().collect()]
+        state = self._read([stored[b] for b in touched if b in stored]).withColumn("_from_batch", F.lit(0))
         incoming = (batch.where(F.col("cst_id").isNotNull()).select(*RAW_COLUMNS)
                     .withColumn("dwh_create_date", instant(as_of))
                     .withColumn("_from_batch", F.lit(1)))
         merged = latest_per_key(state.unionByName(incoming), "cst_id",
                                 newest_first() + [F.col("_from_batch").asc()]).drop("_from_batch")
         run_id = new_run_id()
-        written = self.store.write(STATE_LAYER, STATE_TABLE, merged, run_id)
-        self.store.commit(STATE_LAYER, run_id, [written], {"as_of": as_of.isoformat()})
-        return written.row_count
+        rows = {f"rows_{b}": F.count_if(F.col(BUCKET) == int(b)) for b in touched}
+        written = self.store.write(STATE_LAYER, STATE_TABLE, merged.withColumn(BUCKET, bucket).repartition(BUCKET), run_id,
+                                   partition_by=[BUCKET], metrics=rows)
+        stored |= {b: {"path": join_path(written.path, f"{BUCKET}={b}"), "row_count": written.metrics[f"rows_{b}"]} for b in touched}
+        self.store.commit(STATE_LAYER, run_id, [written], {"as_of": as_of.isoformat(), "buckets": buckets, "stored": stored})
+        return sum(b["row_count"] for b in stored.values())
 
     def publish(self, wh: Warehouse, fingerprint: str) -> DataFrame:
         """Make the merged customers the warehouse's silver customers and return them.

@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
 from ..plans import silver as S
-from ..plans.warehouse import Warehouse, warehouse_for
+from ..plans.warehouse import growing_folder, warehouse_for
 from ..schemas import RAW_SCHEMAS
-from ..session import build_identity, join_path, new_run_id
+from ..session import join_path, new_run_id
 from ..sources.extracts import accepted_rows, extract_path
-from ..sources.store import TableStore, WrittenTable, file_details, write_text
+from ..sources.store import TableStore, WrittenTable, write_text
 
 SALES = "crm_sales_details"
 
@@ -48,20 +48,26 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def sales_line_stream(spark: SparkSession, source_dir: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw order lines as a stream, in file order, with the declared schema.
+def table_stream(spark: SparkSession, source_dir: str, name: str, schema,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table of the source folder as a stream, in file order.
 
-    The extract may be a folder of part files (new files are picked up as they
-    land) or a single file inside ``source_dir``.
+    It may be a folder of part files (new files are picked up as they land) or
+    a single file inside ``source_dir``.
     """
-    path = extract_path(source_dir, SALES)
-    reader = spark.readStream.schema(RAW_SCHEMAS[SALES]).option("latestFirst", "false")
+    path = extract_path(source_dir, name)
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_dir(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{SALES}.parquet").parquet(source_dir)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+
+
+def sales_line_stream(spark: SparkSession, source_dir: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw order lines as a stream, in file order, with the declared schema."""
+    return table_stream(spark, source_dir, SALES, RAW_SCHEMAS[SALES], max_files_per_trigger)
 
 
 def cleansed_sales_stream(spark: SparkSession, source_dir: str, as_of: _dt.datetime,
@@ -221,26 +227,6 @@ def maintain_monthly_sales(spark: SparkSession, source_dir: str, target: str, ch
     return monthly_from_partials(read_partials(spark, target))
 
 
-def _stream_folder(wh: Warehouse) -> str:
-    """The folder of the stream's table and progress, kept while it only has to add new files.
-
-    If a file already streamed was changed or removed, or the rules or the run
-    instant are others, the lines in the table no longer hold and a new folder
-    starts from the first file.  The record is written before the files are
-    read, so a stopped run is continued.
-    """
-    store = TableStore(wh.spark, join_path(wh.root, "stream"))
-    files = file_details(wh.spark, wh.extract_location(SALES))
-    rules = {"as_of": wh.as_of.isoformat(), "build": build_identity()}
-    last, run_id = store.current(SALES), new_run_id()
-    if last and set(last["files"]) <= set(files) and all(last[k] == v for k, v in rules.items()):
-        folder = last["folder"]
-    else:
-        folder = store.table_path(SALES, "lines", run_id)
-    store.commit(SALES, run_id, [], {"folder": folder, "files": files, **rules})
-    return folder
-
-
 def streaming_sales_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the order lines of ``source_dir`` into the silver sales table and return it.
 
@@ -249,7 +235,7 @@ def streaming_sales_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     wh = warehouse_for(spark, source_dir)
     fingerprint = wh.source_fingerprint()[SALES]
-    folder = _stream_folder(wh)
+    folder = growing_folder(wh, SALES, wh.extract_location(SALES))
     data = join_path(folder, "data")
     lines = ingest_sales(spark, source_dir, data, join_path(folder, "_checkpoint"), wh.as_of)
     wh.replace_silver(WrittenTable("silver", SALES, data, lines.count(), 0.0), fingerprint)
@@ -259,6 +245,6 @@ def streaming_sales_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales, quantity and distinct customers, kept current from the line stream."""
     wh = warehouse_for(spark, source_dir)
-    base = join_path(wh.root, "stream", "monthly_sales")
-    return maintain_monthly_sales(spark, source_dir, join_path(base, "partials"),
-                                  join_path(base, "_checkpoint"), wh.as_of)
+    folder = growing_folder(wh, "monthly_sales", wh.extract_location(SALES))
+    return maintain_monthly_sales(spark, source_dir, join_path(folder, "partials"),
+                                  join_path(folder, "_checkpoint"), wh.as_of)

@@ -19,10 +19,14 @@ def test_late_customers_keep_keys_and_find_their_lines(spark, scratch):
     def found():
         return [(r.customer_key, r.customer_id, r.first_name, r.order_lines)
                 for r in keyed.order_lines().orderBy("customer_key").collect()]
-    keyed.deliver(customers((7, "Ann", "2020"), (5, "Bea", None), (None, "Cia", "2020")), sales, AS_OF)
+    keyed.deliver(customers((7, "Ann", "2020"), (5, "Bea", None), (None, "Cia", "2020")), AS_OF, sales)
     assert found() == [(1, 5, "Bea", 3), (2, 7, "Ann", 1)]
     second = customers((9, "Dot", "2024"), (5, "Eve", "2024"), (6, "Fay", "2024"), (1, "Gia", "2024"))
     for _ in range(2):
-        keyed.deliver(second, sales, AS_OF)
+        keyed.deliver(second, AS_OF)
+        linked = keyed.store.current("keyed")["parts"]["linked_sales"]
+        assert [spark.read.parquet(part).count() for part in linked] == [4, 3]    # only lines that gained a key
         assert found() == [(1, 5, "Eve", 3), (2, 7, "Ann", 1), (3, 1, "Gia", 1), (4, 6, "Fay", 0), (5, 9, "Dot", 2)]
         assert keyed.sales().count() == 8
+    keyed.deliver(second.limit(0), AS_OF, sales.limit(3).union(sales.where("sls_cust_id IS NULL")))
+    assert keyed.sales().count() == 12 and keyed.open_sales().count() == 2

@@ -8,12 +8,12 @@ import os
 import duckdb
 import pytest
 
-from spokehouse.plans import checks, profile, reports, scorecards, segments, trends, warehouse
+from spokehouse.plans import checks, cube, profile, reports, scorecards, segments, trends, warehouse
 from spokehouse.plans.sql import available, reference_sql
 from spokehouse.schemas import EXTRACT_NAMES
 from spokehouse.streaming import sales
 
-MODULES = [warehouse, reports, trends, checks, profile, segments, scorecards, sales]
+MODULES = [cube, warehouse, reports, trends, checks, profile, segments, scorecards, sales]
 
 
 def _norm(v):

@@ -5,10 +5,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from spokehouse.plans.warehouse import Warehouse
+from spokehouse.plans.warehouse import Warehouse, use_warehouse, warehouse_for
 from spokehouse.schemas import RAW_SCHEMAS
 from spokehouse.streaming.customer_merge import CustomerMerge
-from spokehouse.streaming.sales import ingest_sales, maintain_monthly_sales
+from spokehouse.streaming.sales import ingest_sales, maintain_monthly_sales, streaming_monthly_sales
 
 from run_instant import AS_OF
 
@@ -168,3 +168,29 @@ def test_merged_customers_become_the_silver_customers(spark, data_dir, scratch):
     assert _bag(merge.publish(wh, wh.source_fingerprint()["crm_cust_info"])) == want
     assert _bag(spark.table("silver.crm_cust_info")) == want
     assert wh.silver("crm_cust_info").inputFiles()[0].count(wh.store.current("silver")["tables"]["crm_cust_info"]["path"])
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_customers(spark, data_dir, scratch):
+    rows = warehouse_for(spark, os.path.join(data_dir, "sf0.001")).bronze("crm_cust_info")
+    merge = CustomerMerge(spark, scratch, buckets=5)
+    count = merge.merge(rows, AS_OF)
+    before = merge.store.current("merge")["stored"]
+    one = rows.where("cst_id IS NOT NULL").limit(1).withColumn("cst_create_date", F.lit("2099-01-01"))
+    assert merge.merge(one, AS_OF) == count == merge.state().count()
+    after = merge.store.current("merge")["stored"]
+    assert len(before) == 5 and sum(after[b] != before[b] for b in before) == 1
+    assert merge.state().where("cst_create_date = '2099-01-01'").count() == 1
+    assert merge.merge(rows.limit(0), AS_OF) == count
+
+
+def test_monthly_totals_follow_a_replaced_extract(spark, data_dir, scratch):
+    source, lines = os.path.join(scratch, "src"), spark.read.parquet(os.path.join(data_dir, "sf0.001", "crm_sales_details.parquet"))
+    path = os.path.join(source, "crm_sales_details.parquet")
+    use_warehouse(Warehouse(spark, source, root=os.path.join(scratch, "wh")))
+    totals = []
+    for part in (lines, lines.where("sls_cust_id = 110000")):
+        part.coalesce(1).write.mode("overwrite").parquet(path)
+        totals.append(sum(r.total_quantity or 0 for r in streaming_monthly_sales(spark, source).collect()))
+    dated = lines.where("sls_cust_id = 110000 AND sls_order_dt BETWEEN 20190101 AND 20251231 AND length(sls_order_dt) = 8 AND "
+                        "try_to_date(cast(sls_order_dt AS string), 'yyyyMMdd') IS NOT NULL")
+    assert totals[1] == dated.agg(F.sum("sls_quantity")).first()[0] < totals[0]

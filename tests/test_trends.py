@@ -8,9 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_start
-from spokehouse.plans import checks
+from spokehouse.plans import checks, trends
 from spokehouse.plans.trends import cumulative, product_performance
-from spokehouse.plans.warehouse import Warehouse
+from spokehouse.plans.warehouse import Warehouse, use_warehouse
 from spokehouse.schemas import GOLD_SCHEMAS
 
 from run_instant import AS_OF
@@ -77,3 +77,15 @@ def test_column_profile_counts_nulls_and_distinct_values(spark):
     rows = [tuple(r) for r in profile_frame(df).orderBy("ordinal_position").collect()]
     assert rows == [("id", 1, "bigint", 0, 2), ("name", 2, "string", 1, 2),
                     ("day", 3, "date", 2, 1)]
+
+
+def test_years_are_counted_from_stored_months(spark, data_dir, scratch):
+    wh = use_warehouse(Warehouse(spark, os.path.join(data_dir, "sf0.001"), root=os.path.join(scratch, "wh")))
+    years = trends.sales_by_year(spark, wh.source_dir)
+    assert years.collect() and all("/measures/months/" in f for f in years.inputFiles())
+    counted = {r[0]: r[1] for r in trends.dated(wh.gold().fact_sales).groupBy(F.year("order_date")).agg(
+        F.count_distinct("customer_key")).collect()}
+    assert {r.order_year: r.total_customer for r in years.collect()} == counted
+    run = wh.store.current("measures")["run_id"]
+    trends.sales_by_month_start(spark, wh.source_dir)
+    assert wh.store.current("measures")["run_id"] == run
