@@ -13,7 +13,7 @@ from spokehouse.llm import quality_classifier
 from spokehouse.llm.decontamination import find_items
 from spokehouse.llm.jaccard_join import jaccard_components
 from spokehouse.llm.piece_tokenizer import default_model, encode
-from spokehouse.llm.scratch import Scratch
+from spokehouse.sources.scratch import Scratch
 from spokehouse.llm.secret_scan import masked, new_ledger, scan_versions
 from spokehouse.llm.training_rows import held_out
 from spokehouse.session import join_path

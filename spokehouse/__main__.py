@@ -20,7 +20,7 @@ import sys
 from .session import AS_OF_CONF, build_session
 
 REPORT_MODULES = ("warehouse", "profile", "reports", "trends", "segments", "scorecards", "checks",
-                  "orders", "reconcile")
+                  "orders", "reconcile", "cube", "deliveries", "people", "forecast")
 
 
 def _report(name: str):

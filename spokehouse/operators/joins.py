@@ -6,9 +6,10 @@ sort-merge join sends every row of a key to one task.  This lookup reads the
 fact and picks one of two plans:
 
 * **Broadcast** -- when the dimension's row count (known from the write that
-  materialised it, or counted) is at most ``broadcast_rows``, the selected
-  dimension columns are broadcast and the fact is never shuffled; hot and
-  NULL keys cost nothing extra.
+  materialised it, or counted) is at most ``broadcast_rows`` and the selected
+  columns of so many rows take at most :data:`BROADCAST_BYTES`, these columns
+  are broadcast and the fact is never shuffled; hot and NULL keys cost nothing
+  extra.
 * **Salted shuffle** -- otherwise rows with a NULL key, which never match, are
   spread by a hash of the whole row.  Hot keys (more than ``hot_key_rows`` fact
   rows, counted exactly by a map-side-combined aggregate over the key column
@@ -28,11 +29,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Largest dimension (rows) that is broadcast to every executor.
 BROADCAST_ROWS_CONF = "spokehouse.join.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+#: Most bytes that a broadcast may take, by an estimate from the columns' types.
+BROADCAST_BYTES = 128 << 20
+
+#: Estimated bytes of a text value and of any other value.
+TEXT_BYTES, VALUE_BYTES = 40, 8
+
 #: Fact rows per key above which the key is treated as hot.
 HOT_KEY_ROWS_CONF = "spokehouse.join.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 2_000_000
@@ -42,6 +50,11 @@ def _conf_int(df: DataFrame, key: str, default: int) -> int:
     return int(df.sparkSession.conf.get(key, str(default)))
 
 
+def row_bytes(df: DataFrame) -> int:
+    """Estimated bytes of one row in memory."""
+    return sum(TEXT_BYTES if isinstance(f.dataType, T.StringType) else VALUE_BYTES for f in df.schema.fields)
+
+
 def hot_keys(fact: DataFrame, key: str, min_rows: int) -> DataFrame:
     """``_hot_key`` and ``_buckets`` for every key with more than ``min_rows`` rows.
 
@@ -88,7 +101,7 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     if dim_rows is None:
         dim_rows = right.count()
 
-    if dim_rows <= broadcast_rows:
+    if dim_rows <= broadcast_rows and dim_rows * row_bytes(right) <= BROADCAST_BYTES:
         joined = fact.join(F.broadcast(right), fact[fact_key] == right["_lookup_key"], "left")
         return joined.drop("_lookup_key")
 
