@@ -1,10 +1,13 @@
-"""Embedding near-dedup: compare all vectors that share a shard.
-
-Vectors of one label are dealt to overlapping shards by their nearest pivots.  A
-shard is small enough for one matrix of all its cosines, so no link inside it is
-missed, however many close copies it holds.  Links are verified in double
-precision.  Only two vectors without a shard in common can be missed; ``recall``
-measures how many are.
+"""Embedding near-dedup by range search in a flat, robustly pruned graph.
+
+Vectors of one label are dealt to overlapping shards by their nearest pivots.  In
+each shard close copies get one representative, and the graph joins these, so that
+its edges lead between groups of copies however large they are.  Edges are pruned to
+point in different directions, and the adjacency lists from all shards are united.
+A search walks greedily from the shard's medoid towards its query, then expands the
+range: it follows the edges of every representative that may stand for a vector
+inside the radius.  Links are verified in double precision, and ``recall`` audits how
+many are found.
 """
 
 from __future__ import annotations
@@ -16,15 +19,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm.components import connected_components
 from spokehouse.llm.packed import local_components
-from spokehouse.llm.scratch import Scratch
 from spokehouse.llm.training_rows import sampled
+from spokehouse.operators.components import connected_components
 from spokehouse.session import join_path
+from spokehouse.sources.scratch import Scratch
 
 #: Vectors for each pivot, most pivots of a label, and most vectors of a side of a shard.
 PER_PIVOT, PIVOTS, SIDE = 500, 256, 1024
 
+#: Nearest pivots that a vector goes to.  With four, two vectors of 64 dimensions at a cosine of 0.93 share one in
+#: 99 of 100 cases.
+OVERLAP = 4
+
+#: Cosine from which a representative stands for a vector.
+COPY = 0.97
+
+#: Edges of a representative, nearest ones considered for them, the slack of pruning, and edges that lead anywhere.
+DEGREE, CONSIDERED, SLACK, FAR = 24, 96, 1.2, 4
+
+#: Representatives that a greedy walk keeps in view.
+BEAM = 12
+
 #: Vectors whose links an audit counts one by one.
 AUDITED = 200
 
@@ -53,32 +69,140 @@ def _valid(batches):
 
 
 def _nearest_pivots(pivots: dict):
-    """The two nearest pivots of each vector among those of its label and length."""
+    """The nearest pivots of each vector among those of its label and length."""
     def run(batches):
         for batch in batches:
-            first, second = [], []
+            nearest = []
             for label, vector in zip(batch.column("label").to_pylist(), batch.column("vector")):
                 data = np.frombuffer(vector.as_buffer(), np.float64)
                 known = pivots.get((label, len(data)))
-                order = np.argsort(-(known @ data), kind="stable")[:2] if known is not None else [0]
-                first.append(len(data) * 1000 + int(order[0]))
-                second.append(len(data) * 1000 + int(order[1]) if len(order) > 1 else None)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first, pa.int64()), pa.array(second, pa.int64())],
-                                             names=["vec_id", "label", "vector", "first", "second"])
+                order = np.argsort(-(known @ data), kind="stable")[:OVERLAP] if known is not None else np.zeros(1, np.int64)
+                nearest.append(np.sort(len(data) * 1000 + order))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nearest, pa.list_(pa.int64()))],
+                                             names=["vec_id", "label", "vector", "pivots"])
     return run
 
 
+def _representatives(similar: np.ndarray) -> np.ndarray:
+    """For each vector the one that stands for it: the first that is close enough and stands for itself."""
+    of = np.full(len(similar), -1)
+    for i in range(len(similar)):
+        if of[i] < 0:
+            of[(of < 0) & (similar[i] >= COPY)] = i
+            of[i] = i
+    return of
+
+
+def _prune(similar: np.ndarray) -> np.ndarray:
+    """Edges of each node: its nearest one, then those not much nearer to a chosen one, and a few that lead anywhere.
+
+    -1 stands for no edge.
+    """
+    n = len(similar)
+    k = min(CONSIDERED, n - 1)
+    edges = np.full((n, DEGREE + FAR), -1)
+    if k < 1:
+        return edges
+    own = similar.copy()
+    np.fill_diagonal(own, -np.inf)
+    near = np.argsort(-own, axis=1, kind="stable")[:, :k]
+    away = np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(own, near, 1)))
+    open_, rows = np.ones((n, k), bool), np.arange(n)
+    for d in range(DEGREE):
+        pick = open_.argmax(1)
+        live = open_[rows, pick]
+        chosen = near[rows, pick]
+        edges[live, d] = chosen[live]
+        between = np.sqrt(np.maximum(0, 2 - 2 * similar[chosen[:, None], near]))
+        open_ &= SLACK * between > away
+        open_[rows, pick] = False
+    edges[:, DEGREE:] = np.random.default_rng(n).integers(0, n, (n, FAR))
+    return edges
+
+
+def _build(table: pa.Table) -> pa.Table:
+    """Edges between the representatives of a shard, in both directions."""
+    table = table.sort_by("vec_id")
+    ids, vectors = table.column("vec_id").to_numpy(), _matrix(table.column("vector"))
+    similar = vectors @ vectors.T
+    nodes = np.unique(_representatives(similar))
+    edges = _prune(similar[np.ix_(nodes, nodes)])
+    row, column = np.nonzero(edges >= 0)
+    a, b = ids[nodes[row]], ids[nodes[edges[row, column]]]
+    return pa.table({"node": np.concatenate([a, b]), "near": np.concatenate([b, a])})
+
+
+def _search(similar: np.ndarray, table: np.ndarray, start: np.ndarray, least: float) -> np.ndarray:
+    """Which nodes of cosine ``least`` each query finds, by a walk from the medoid and by expanding the range.
+
+    ``similar`` compares queries with nodes, ``table`` has the edges of each node
+    and ``start`` a node close to each query.
+    """
+    (n, m), width = similar.shape, table.shape[1]
+    seen, rows = np.zeros((n, m + 1), bool), np.arange(n)
+    medoid = int(similar.sum(0).argmax())
+    view, done = np.full((n, 1), medoid), np.zeros((n, 1), bool)
+    seen[:, medoid] = seen[rows, start] = True
+    while not done.all():
+        score = np.where(done | (view < 0), -np.inf, similar[rows[:, None], view])
+        pick = score.argmax(1)
+        live = np.isfinite(score[rows, pick])
+        done[rows, pick] = True
+        found = np.where(live[:, None], table[view[rows, pick]], -1)
+        found[seen[rows[:, None], found]] = -1
+        seen[rows[:, None], found] = True
+        seen[:, m] = False
+        view, done = np.hstack([view, found]), np.hstack([done, found < 0])
+        if view.shape[1] > BEAM:
+            score = np.where(view < 0, -np.inf, similar[rows[:, None], view])
+            best = np.argpartition(-score, BEAM - 1, axis=1)[:, :BEAM]
+            view, done = np.take_along_axis(view, best, 1), np.take_along_axis(done, best, 1)
+    inside = seen[:, :m] & (similar >= least)
+    for first in range(0, n, 32):  # a few queries at a time bound the memory of a dense group
+        own, near_enough = inside[first:first + 32], similar[first:first + 32] >= least
+        query, node = np.nonzero(own)
+        while len(query):
+            query, near = np.repeat(query, width), table[node].ravel()
+            query, near = query[near >= 0], near[near >= 0]
+            new = ~own[query, near] & near_enough[query, near]
+            query, node = np.divmod(np.unique(query[new] * m + near[new]), m)
+            own[query, node] = True
+    return inside
+
+
+def _edge_table(source: np.ndarray, target: np.ndarray, m: int) -> np.ndarray:
+    """The edges of each of ``m`` nodes as a row, filled up with -1."""
+    source, target = np.divmod(np.unique(source * m + target), m)
+    count = np.bincount(source, minlength=m)
+    table = np.full((m, max(1, count.max())), -1)
+    table[source, np.arange(len(source)) - np.repeat(np.cumsum(count) - count, count)] = target
+    return table
+
+
 def _link(least: float):
     """Links of a shard's vectors: how many each has, and a forest that connects them."""
+    wide = math.cos(min(math.pi, math.acos(least) + math.acos(COPY)))
+
     def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("vec_id")
         ids, vectors = table.column("vec_id").to_numpy(), _matrix(table.column("vector"))
-        inside = vectors @ vectors.T >= least
+        similar = vectors @ vectors.T
+        nodes, own = np.unique(_representatives(similar), return_inverse=True)
+        lists = table.column("near").combine_chunks()
+        near = lists.flatten().to_numpy()
+        source = np.repeat(np.arange(len(ids)), lists.value_lengths().fill_null(0).to_numpy())
+        place = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
+        here = ids[place] == near
+        edges = _edge_table(own[source[here]], own[place[here]], len(nodes))
+        inside = _search(similar[:, nodes], edges, own, wide)[:, own] & (similar >= least)
+        inside |= inside.T
         np.fill_diagonal(inside, False)
         # Two vectors may share several shards; only the first one counts their link.
-        one, two = (table.column(c).fill_null(-1).to_numpy() for c in ("first", "second"))
         pivot, low, high = (table.column(c)[0].as_py() for c in ("pivot", "low", "high"))
-        lower = np.where((one < pivot) & (one >= 0), one, np.where((two < pivot) & (two >= 0), two, -1))
-        inside &= ~((lower[:, None] == lower[None, :]) & (lower >= 0)[:, None])
+        pivots = np.array(table.column("pivots").to_pylist())
+        for one in pivots.T:
+            for other in pivots.T:
+                inside &= ~((one[:, None] == other[None, :]) & (one < pivot)[:, None])
         side = table.column("side").to_numpy()
         if low != high:
             inside &= side[:, None] != side[None, :]
@@ -112,7 +236,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     with Scratch(vectors.sparkSession) as scratch:
         valid = scratch.keep(_usable(rows), "valid")
         sharded = scratch.keep(_shards(valid), "shards")
-        links = scratch.keep(sharded.groupBy(*_SHARD).applyInArrow(_link(least), "vec_id long, linked long, root long"), "links")
+        graph = sharded.groupBy(*_SHARD).applyInArrow(_build, "node long, near long").groupBy("node").agg(
+            F.collect_set("near").alias("near"))
+        links = scratch.keep(sharded.join(graph, F.col("vec_id") == F.col("node"), "left").groupBy(*_SHARD).applyInArrow(
+            _link(least), "vec_id long, linked long, root long"), "links")
         groups = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")), scratch)
         total = links.groupBy("vec_id").agg(F.sum("linked").alias("n_links"))
         component = F.coalesce("component", "vec_id")
@@ -162,14 +289,14 @@ def _shards(valid: DataFrame) -> DataFrame:
             if len(chosen) > 1:
                 known = np.stack([np.frombuffer(bytes(r.vector), np.float64) for r in chosen])
                 pivots[label, size] = known / np.linalg.norm(known, axis=1, keepdims=True)
-    placed = valid.mapInArrow(_nearest_pivots(pivots), "vec_id long, label long, vector binary, first long, second long")
-    dealt = placed.withColumn("pivot", F.explode(F.array_compact(F.array("first", "second"))))
+    placed = valid.mapInArrow(_nearest_pivots(pivots), "vec_id long, label long, vector binary, pivots array<long>")
+    dealt = placed.withColumn("pivot", F.explode("pivots"))
     crowd = dealt.groupBy("label", "pivot").agg(F.ceil(F.count("*") / SIDE).alias("sides"))
     dealt = dealt.join(F.broadcast(crowd), ["label", "pivot"])  # at most a few hundred rows for each label
     side = F.pmod(F.xxhash64("vec_id"), F.col("sides")).alias("side")
     return dealt.select("*", side).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1))).select(
-            "vec_id", "vector", "first", "second", "label", "pivot", "side",
+            "vec_id", "vector", "pivots", "label", "pivot", "side",
             F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
 
 

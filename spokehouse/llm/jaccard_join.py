@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm import packed
-from spokehouse.llm.components import connected_components
+from spokehouse.operators.components import connected_components
 from spokehouse.llm.hashing import WordHasher, mix, slices, windows
-from spokehouse.llm.scratch import Scratch
+from spokehouse.sources.scratch import Scratch
 from spokehouse.session import join_path
 
 SPACES = b" \t\n\v\f\r"
@@ -279,7 +279,7 @@ def _set_links(docs: DataFrame, sets: DataFrame, scratch: Scratch, buckets: int,
                percent: int) -> DataFrame:
     """Edges ``a``, ``b`` between set ids that connect all sets linked by similarity."""
     known = docs.where("doc_id is not null")
-    homes = min(buckets, 2048)
+    homes = buckets
     wanted = (known.mapInArrow(_send_smallest(size, percent, buckets), packed.SCHEMA)
               .groupBy("bucket").applyInArrow(_count_shared(homes), "home int, owners binary, hits binary")
               .groupBy("home").applyInArrow(_enough_shared(percent), "set_id long"))
@@ -290,7 +290,7 @@ def _set_links(docs: DataFrame, sets: DataFrame, scratch: Scratch, buckets: int,
     volume = near.agg(F.sum("n")).first()[0] or 0
     buckets = 1 + volume // (2 << 20)
     sharing = (near.mapInArrow(_send_all(buckets), packed.SCHEMA)
-               .groupBy("bucket").applyInArrow(_frequencies(min(buckets, 2048)), packed.SCHEMA)
+               .groupBy("bucket").applyInArrow(_frequencies(buckets), packed.SCHEMA)
                .groupBy("bucket").applyInArrow(_rarest(percent, buckets), packed.SCHEMA)
                .groupBy("bucket").applyInArrow(_join_sharing, "a long, b long"))
     clusters = connected_components(sharing, scratch)

@@ -142,7 +142,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     buckets = packed.bucket_count(docs)
-    homes = min(buckets, 2048)
+    homes = buckets
     found = (docs.where("doc_id is not null").mapInArrow(_look_up(size, buckets, homes), packed.SCHEMA)
              .groupBy("bucket").applyInArrow(_answer(buckets, homes), packed.SCHEMA)
              .groupBy("bucket").applyInArrow(_by_document, "found_id long, places binary"))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.components import connected_components
-from spokehouse.llm.scratch import Scratch
+from spokehouse.operators.components import connected_components
+from spokehouse.sources.scratch import Scratch
 from spokehouse.operators.joins import lookup
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

@@ -4,13 +4,14 @@ import math
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from spokehouse.llm.components import connected_components
 from spokehouse.llm.embedding_dedup import near_duplicate_vectors, recall
 from spokehouse.llm.jaccard_join import jaccard_components
-from spokehouse.llm.scratch import Scratch
 from spokehouse.llm.substring_dedup import remove_repeated_passages
+from spokehouse.operators.components import connected_components
+from spokehouse.sources.scratch import Scratch
 
 
 def components(nodes, edges):
@@ -89,6 +90,22 @@ def test_large_groups_of_copies_keep_their_links(spark):
     assert recall(frame, found.withColumn("n_links", F.lit(119))) < 0.2
 
 
+def test_noisy_groups_across_many_shards_keep_their_links(spark):
+    # Groups of 1 to 300 vectors around made-up centres, most of their cosines between 0.9 and 0.99.
+    pick = np.random.default_rng(4)
+    rows = []
+    for size in [300, 150, 40] + [5] * 300 + [1] * 1500:
+        centre = pick.normal(size=32)
+        rows += [(centre + pick.normal(size=32) * pick.choice([0.1, 0.25])).tolist() for _ in range(size)]
+    frame = spark.createDataFrame([(i, x, 3) for i, x in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = near_duplicate_vectors(frame)
+    unit = np.array(rows) / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(1) - 1
+    counted = np.array([r.n_links for r in found.orderBy("vec_id").collect()])
+    assert (counted <= links).all() and counted.sum() >= 0.95 * links.sum() > 0
+    assert recall(frame, found) >= 0.9
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, 9), (9, 9), (8, 7)]
     with Scratch(spark) as scratch:
