@@ -107,7 +107,7 @@ def _count(sizes: tuple[int, ...], part: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = None if frequent is None else np.frombuffer(frequent.value, np.uint8)
         for batch in batches:
-            for rows in slices(batch, "text", 16 << 20):
+            for rows in slices(batch, "text", 8 << 20):
                 langs = rows.column("lang")
                 for lang in pc.unique(langs):
                     words = _Words(rows.column("text").filter(pc.equal(langs, lang)))
