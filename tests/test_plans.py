@@ -23,7 +23,7 @@ def test_no_python_and_no_pairing(spark, data_dir, query):
 
 
 def test_filters_reach_the_scan(spark, data_dir):
-    df = trends.sales_by_year(spark, os.path.join(data_dir, "sf0.001"))
+    df = trends.cumulative_by_year(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_date)]" in plan
 
