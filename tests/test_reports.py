@@ -4,13 +4,15 @@ Every customer, product and order line below is made up for the tests.
 """
 
 import datetime as dt
+import tempfile
 
 import pytest
 
 from spokehouse.plans import checks, reports, trends
 from spokehouse.plans.scorecards import customer_scorecard, product_scorecard
-from spokehouse.plans.warehouse import Gold, use_warehouse
+from spokehouse.plans.warehouse import Gold, Layers, use_warehouse
 from spokehouse.schemas import GOLD_SCHEMAS
+from spokehouse.sources.store import TableStore
 
 from run_instant import AS_OF
 
@@ -22,10 +24,15 @@ class Served:
 
     def __init__(self, spark, gold):
         self.spark, self.source_dir, self.as_of, self._gold = spark, SOURCE, AS_OF, gold
+        self.store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        self.store.commit("gold", "only", [])
 
     def gold(self):
         return self._gold
 
+    def layers(self):
+        return Layers(AS_OF, None, None, self.gold)
+
 
 @pytest.fixture(scope="module")
 def star(spark):
