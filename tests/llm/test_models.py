@@ -32,6 +32,32 @@ def test_a_rare_language_is_learned(spark):
     assert {r.doc_id: r.lang_pred for r in named.collect()} == {1999: "xx"} | {2000 + i: "yy" for i in range(4)}
 
 
+def plain_evidence(word, learned):
+    """Log frequencies of a word in each language, or means over its longest known n-grams."""
+    for length in (0, 6, 5, 4, 3, 2, 1):
+        parts = lambda w: [w[i:i + length] for i in range(len(w) - length + 1)] if length else [w]
+        counts = {lang: Counter(p for w in words for p in parts(w)) for lang, words in learned.items()}
+        known = {p for count in counts.values() for p in count if length or sum(c[p] for c in counts.values()) > 1}
+        found = [p for p in parts(word) if p in known]
+        if found:
+            total = {lang: sum(n for p, n in count.items() if p in known) for lang, count in counts.items()}
+            return [sum(math.log((count[p] + 0.1) / (total[lang] + 0.1 * len(known))) for p in found) / len(found)
+                    for lang, count in sorted(counts.items())]
+    return [0, 0]
+
+
+def test_language_backs_off_to_shorter_character_n_grams(spark):
+    learned = {"xx": "grün grün größer häuser 漢字仮名 straße baum".split(), "yy": "vert vert garçon élève arbre 漢語 maison".split()}
+    docs = spark.createDataFrame([(i, w, lang) for lang, words in learned.items() for i, w in enumerate(words)],
+                                 "doc_id long, text string, lang string")
+    asked = ["grün", "vert", "größere", "élèves", "漢字", "漢", "bau", "maisonette", "b", "ß", "ça", "漢語 häuser", "zzz", "VERT Grün arbres"]
+    found = language_id.identify(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), language_id.fit(docs))
+    for r in found.collect():
+        x, y = (sum(part) for part in zip(*(plain_evidence(w, learned) for w in asked[r.doc_id].lower().split())))
+        assert r.lang_pred == ("xx" if x >= y else "yy"), r
+        assert r.score == pytest.approx(1 / (1 + math.exp(-abs(x - y))), abs=1e-4)
+
+
 def test_models_take_odd_texts(spark, docs, no_docs):
     labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
     told = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "xx").otherwise("yy"))
