@@ -2,7 +2,8 @@
 
 A file's own statement, in a header or anywhere else in its text, is compared with
 known notices by the cosine of sparse TF-IDF vectors; an SPDX tag names its licence
-itself.  A file without a statement takes the licence of the licence file in its
+itself.  A statement may run over several lines, so passages of growing length are
+compared.  A file without a statement takes the licence of the licence file in its
 nearest ancestor directory.
 """
 
@@ -15,6 +16,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.operators.joins import lookup
+from spokehouse.sources.scratch import Scratch
+
 #: Short public notices of common licences, by SPDX identifier.
 TEMPLATES = {
     "MIT": "Released under the MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy "
@@ -53,36 +57,77 @@ TITLES = {
     "Zlib": "zlib License",
 }
 
+#: How the texts of common licences begin, or what sets them apart from similar ones.
+OPENINGS = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                    "that the following conditions are met: 1. Redistributions of source code must retain the above copyright "
+                    "notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must "
+                    "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+                    "documentation and/or other materials provided with the distribution.",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+}
+OPENINGS["BSD-3-Clause"] = OPENINGS["BSD-2-Clause"] + (
+    " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.")
+
 #: An SPDX tag, with its licence expression.
 SPDX = r"(?i:SPDX-License-Identifier):\s*([A-Za-z0-9.+()-]+(?:\s+(?:AND|OR|WITH)\s+[A-Za-z0-9.+()-]+)*)"
 
 #: Names of files that speak for their directory.
 LICENSE_FILES = r"(?i)(^|/)(licen[cs]e|copying)([.-][a-z0-9.-]+)?$"
 
-#: Phrases of which every statement has one, in lower case.
-PHRASES = ("license", "licence", "permission is hereby granted", "redistribution and use", "licensed under")
+#: Words of which every statement has one, in lower case.
+SIGNS = ("license", "licence", "permission", "redistribution", "public domain")
+
+#: Lines of the passages that begin where a line has such a word.
+PASSAGES = (2, 3, 5, 8, 12)
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([*TEMPLATES.items(), *TITLES.items()], "license string, notice string")
+    return spark.createDataFrame([*TEMPLATES.items(), *TITLES.items(), *OPENINGS.items()], "license string, notice string")
 
 
 def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}.]+|\.(?!\d)"), "")
 
 
-def _has_phrase(text: Column) -> Column:
+def _has_sign(text: Column) -> Column:
     lowered = F.lower(text)
-    return reduce(or_, (lowered.contains(p) for p in PHRASES))
+    return reduce(or_, (lowered.contains(p) for p in SIGNS))
+
+
+def with_passages(files: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``passages``, what may state a licence: lines with a sign, and such lines with those that follow.
+
+    Empty lines don't count.  Of lines with a sign in a row, longer passages begin at the first.
+    """
+    lines = F.when(_has_sign(F.col("text")), F.filter(F.split("text", r"\s*\n\s*"), lambda line: line != ""))
+    files = files.withColumn("text", lines).withColumn("signs_", F.transform("text", _has_sign))
+    alone = F.filter("text", _has_sign)
+    starts = F.filter(F.sequence(F.lit(1), F.size("text")), lambda at: F.get("signs_", at - 1) & ~F.coalesce(
+        F.get("signs_", at - 2), F.lit(False)))
+    longer = F.flatten(F.transform(starts, lambda at: F.transform(
+        F.array(*map(F.lit, PASSAGES)), lambda n: F.array_join(F.slice("text", at, n), " "))))
+    passages = F.when(F.size("text") > 0, F.array_distinct(F.concat(alone, longer)))
+    return files.withColumn("passages", passages).drop("text", "signs_")
 
 
 def match_statements(statements: DataFrame, templates: DataFrame, least: float = 0.3) -> DataFrame:
-    """The best template for each distinct ``statement``: ``statement``, ``license``, ``score``.
+    """The best template for each distinct ``statement``: ``statement``, ``license``, ``score``, ``share``.
 
     ``templates`` has ``license`` and ``notice``, one or more rows for each known
     licence.  An SPDX tag needs none: its expression is the licence, with score 1.
-    Words are weighted by their rarity among the notices.  Ties go to the first
-    licence by name.  Statements below the ``least`` cosine have no row.
+    Words are weighted by their rarity among the notices.  ``score`` is the cosine;
+    ties go to the first licence by name, and statements below ``least`` have no row.
+    ``share`` is the weight that the statement has in common with the notice.
     """
     n = templates.count()
     terms = templates.select("license", "notice", F.explode(_words("notice")).alias("term")).groupBy(
@@ -93,19 +138,17 @@ def match_statements(statements: DataFrame, templates: DataFrame, least: float =
     known = terms.join(rarity, "term").select("license", "notice", "term", weight)
     known = known.join(known.groupBy("notice").agg(length), "notice").select(
         "license", "notice", "term", (F.col("weight") / F.col("length")).alias("part"))
-    distinct = statements.select("statement").distinct().withColumn("tag", F.regexp_extract("statement", SPDX, 1))
-    own = distinct.where("tag = ''").select("statement", F.explode(_words("statement")).alias("term")) \
-        .groupBy("statement", "term").count().join(rarity, "term", "left").select("statement", "term", weight)
-    return own.join(F.broadcast(known), "term").groupBy("statement", "license", "notice").agg(
-        F.sum(F.col("weight") * F.col("part")).alias("dot")).join(own.groupBy("statement").agg(length), "statement").select(
-            "statement", "license", (F.col("dot") / F.col("length")).alias("score")).where(F.col("score") >= least) \
-        .groupBy("statement").agg(_best("license", "score")).select("statement", "best.license", "best.score").union(
-            distinct.where("tag <> ''").select("statement", "tag", F.lit(1.0)))
-
-
-def _best(license: str, score: str) -> Column:
-    """The highest score, then the first name, as ``best``; unknown licences come last."""
-    return F.min_by(F.struct(license, score), F.struct(F.col(score).isNull(), -F.col(score), F.col(license))).alias("best")
+    distinct = statements.select("statement").distinct().select(
+        "statement", F.xxhash64("statement").alias("id"), F.regexp_extract("statement", SPDX, 1).alias("tag"))
+    own = distinct.where("tag = ''").select("id", F.explode(_words("statement")).alias("term")) \
+        .groupBy("id", "term").count().join(rarity, "term", "left").select("id", "term", weight)
+    dots = own.join(F.broadcast(known), "term").groupBy("id", "license", "notice").agg(
+        F.sum(F.col("weight") * F.col("part")).alias("share"))
+    best = dots.join(own.groupBy("id").agg(length), "id").withColumn("score", F.round(F.col("share") / F.col("length"), 9)).where(
+        F.col("score") >= least).groupBy("id").agg(F.min_by(
+            F.struct("license", "score", "share"), F.struct(-F.col("score"), "license")).alias("best"))
+    return distinct.join(best, "id").select("statement", "best.*").union(
+        distinct.where("tag <> ''").select("statement", "tag", F.lit(1.0), F.lit(math.inf)))
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
@@ -114,24 +157,35 @@ def scan_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
     ``origin`` is ``stated`` if the text has a statement that matches a template,
     and ``inherited`` if the licence comes from the nearest directory above that
     holds a licence file; ``score`` is the cosine of the statement.  All three are
-    null if there is neither, or if that directory's licence is unknown.  The text is left out and every other column stays,
-    but for ones with the three names.  A null path inherits nothing.
+    null if there is neither, or if that directory's licence is unknown.  Of several
+    statements the one with most in common with its notice counts.  The text is left
+    out and every other column stays, but for ones with the three names.  Rows that
+    share a path are judged each by its own text.  A null path inherits nothing.
     """
     files = files.drop("license", "score", "origin")
-    stated = files.where(_has_phrase(F.col("text"))).select(
-        "path", F.explode(F.filter(F.split("text", r"\n"), _has_phrase)).alias("statement"))
-    own = stated.join(match_statements(stated, templates), "statement").groupBy("path").agg(_best("license", "score"))
-    folder = F.regexp_replace("path", "/?[^/]*$", "")
-    licensed = files.where(F.col("path").rlike(LICENSE_FILES)).select("path").join(own, "path", "left").select(
-        folder.alias("above"), "best.license", "best.score").groupBy("above").agg(_best("license", "score"))
-    parts = F.split("folder", "/")
-    nearest = files.select(folder.alias("folder")).distinct().select("folder", F.explode(F.transform(
-        F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))).alias("above")).join(
-            licensed, "above").groupBy("folder").agg(F.max_by("best", F.length("above")).alias("from_above"))
-    return files.drop("text").withColumn("folder_", folder).join(
-        own.withColumnRenamed("path", "path_"), F.col("path") == F.col("path_"), "left").join(
-            nearest, F.col("folder_") == F.col("folder"), "left").select(
-                *(files[c] for c in files.columns if c != "text"),
-                F.coalesce("best.license", "from_above.license").alias("license"),
-                F.coalesce("best.score", "from_above.score").alias("score"),
-                F.when(F.col("best").isNotNull(), "stated").when(F.col("from_above.license").isNotNull(), "inherited").alias("origin"))
+    others = [c for c in files.columns if c != "text"]
+    with Scratch(files.sparkSession) as scratch:
+        rows = scratch.keep(with_passages(files.select(
+            F.struct(*others).alias("file"), F.col("path").alias("path_"), "text",
+            F.monotonically_increasing_id().alias("row_"))), "passages")
+        stated = rows.select("row_", F.explode("passages").alias("statement"))
+        matches = scratch.keep(match_statements(stated, templates), "matches")
+        first = F.struct(-F.round("share", 6), -F.col("score"), "license")
+        own = stated.join(matches, "statement").groupBy("row_").agg(
+            F.min_by(F.struct("license", "score"), first).alias("own"))
+        folder = F.regexp_replace("path_", "/?[^/]*$", "")
+        judged = scratch.keep(rows.drop("passages").join(own, "row_", "left").withColumn("folder", folder), "judged")
+
+        best = F.struct(F.col("own").isNull(), -F.col("own.score"), "own.license")
+        licensed = judged.where(F.col("path_").rlike(LICENSE_FILES)).groupBy(F.col("folder").alias("above")).agg(
+            F.min_by(F.struct("own.license", "own.score"), best).alias("known"))
+        parts = F.split("folder", "/")
+        nearest = scratch.keep(judged.select("folder").distinct().select("folder", F.explode(F.transform(
+            F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))).alias("above")).join(
+                licensed, "above").groupBy("folder").agg(F.max_by("known", F.length("above")).alias("known")).select(
+                    "folder", "known.*"), "nearest")
+        found = lookup(judged, nearest, "folder", "folder", [("license", "above_license"), ("score", "above_score")])
+        return scratch.result(found.select(
+            "file.*", F.coalesce("own.license", "above_license").alias("license"),
+            F.coalesce("own.score", "above_score").alias("score"),
+            F.when(F.col("own").isNotNull(), "stated").when(F.col("above_license").isNotNull(), "inherited").alias("origin")))

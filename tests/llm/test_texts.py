@@ -29,7 +29,8 @@ def test_licences_are_stated_or_inherited(spark):
         (None, None, 6), ("a/b/z.py", "", 5)], "path string, text string, license int")
     found = {(r.path, r.license, r.origin) for r in scan_licenses(files, default_templates(spark)).collect()}
     assert found == {("LICENSE", "MIT", "stated"), ("a/b/COPYING.txt", "Apache-2.0", "stated"), ("a/x.py", "MIT", "inherited"),
-                     ("a/b/c/d/y.py", "Apache-2.0", "inherited"), ("a/b/z.py", "MIT", "stated"), (None, None, None)}
+                     ("a/b/c/d/y.py", "Apache-2.0", "inherited"), ("a/b/z.py", "MIT", "stated"),
+                     ("a/b/z.py", "Apache-2.0", "inherited"), (None, None, None)}
     assert scan_licenses(files.limit(0), default_templates(spark)).count() == 0
 
 
@@ -45,6 +46,50 @@ def test_common_statements_name_their_licence(spark):
     assert {r.statement: r.license for r in found.collect()} == stated
 
 
+def test_licence_files_are_told_apart_by_their_opening_lines(spark):
+    bsd = """Copyright (c) 2020, Some Body
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    third = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    end = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+"""
+    copying = """
+ Copyright (C) {} Free Software Foundation, Inc.
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+"""
+    texts = {
+        "GPL-2.0": "   GNU GENERAL PUBLIC LICENSE\n     Version 2, June 1991\n" + copying.format("1989, 1991"),
+        "GPL-3.0": "   GNU GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n" + copying.format("2007"),
+        "LGPL-2.1": "   GNU LESSER GENERAL PUBLIC LICENSE\n     Version 2.1, February 1999\n" + copying.format("1991, 1999"),
+        "BSD-2-Clause": bsd + end, "BSD-3-Clause": bsd + third + end,
+        "ISC": "Copyright (c) 2020, Some Body\n\nPermission to use, copy, modify, and/or distribute this software for any\n"
+               "purpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission "
+               "notice appear in all copies.\n" + end,
+        "MIT": "Copyright 2020 Some Body\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+               "of this software and associated documentation files, to deal\nin the Software without restriction"}
+    files = spark.createDataFrame([(f"{name}/LICENSE", text) for name, text in texts.items()], "path string, text string")
+    found = {r.path: r.license for r in scan_licenses(files, default_templates(spark)).collect()}
+    assert found == {f"{name}/LICENSE": name for name in texts}
+
+
 def test_an_unknown_licence_file_ends_the_inheritance(spark):
     files = spark.createDataFrame([("LICENSE", "MIT License"), ("a/LICENSE", "All rights reserved."), ("a/b/x.py", ""), ("y.py", "")],
                                   "path string, text string")
