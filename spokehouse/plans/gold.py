@@ -98,3 +98,14 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, *,
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"))
+
+
+def by_month(fact: DataFrame) -> DataFrame:
+    """Lay the fact out so that each order month fills files of its own or shares one with few others.
+
+    A filter on the order date then skips the other files, and inside a file
+    the other row groups.  Spark splits a month that is larger than a
+    partition should be, lines without a date among them, and joins small ones.
+    """
+    return (fact.withColumn("_month", F.trunc("order_date", "month")).hint("rebalance", "_month")
+            .sortWithinPartitions("order_date").drop("_month"))

@@ -77,11 +77,12 @@ def crm_prd_info(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     Every row is kept.  A version's end is the next version's start minus one
     day within the same raw key (ordered by raw start, then id, then the other
     raw columns), NULL for the last version; the source's own end dates are
-    ignored.  The window runs over the raw key, before it is shortened.
+    ignored.  Versions follow each other by the raw key, before it is shortened.
     """
     order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in ("prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
-    return _conform(bronze.select(
+    closed = close_validity_ranges(bronze, "prd_start_dt", "prd_key", order, "_valid_to")
+    return _conform(closed.select(
         "prd_id",
         C.category_id("prd_key").alias("cat_id"),
         C.product_number("prd_key").alias("prd_key"),
@@ -89,7 +90,7 @@ def crm_prd_info(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
         C.default_zero("prd_cost").alias("prd_cost"),
         C.decode_product_line("prd_line").alias("prd_line"),
         F.to_date("prd_start_dt").alias("prd_start_dt"),
-        close_validity_ranges(F.col("prd_start_dt"), "prd_key", order).alias("prd_end_dt"),
+        F.col("_valid_to").alias("prd_end_dt"),
         load_stamp(as_of)), "crm_prd_info")
 
 

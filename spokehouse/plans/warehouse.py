@@ -328,9 +328,9 @@ class Warehouse:
             "dim_products": lambda: G.dim_products(silver("crm_prd_info"), silver("erp_px_cat_g1v2")),
         }, run_id)
         customers, products = self.spark.read.parquet(wc.path), self.spark.read.parquet(wp.path)
-        wf = self._write_step("gold", "fact_sales", lambda: G.fact_sales(
+        wf = self._write_step("gold", "fact_sales", lambda: G.by_month(G.fact_sales(
             silver("crm_sales_details"), products, customers,
-            product_rows_count=wp.row_count, customer_rows_count=wc.row_count), run_id)
+            product_rows_count=wp.row_count, customer_rows_count=wc.row_count)), run_id)
         return [wc, wp, wf]
 
     def _as_gold(self, written: list[WrittenTable]) -> Gold:

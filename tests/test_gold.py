@@ -86,3 +86,22 @@ def test_dense_key_spreads_a_large_group_of_copies(spark):
     rows = sorted(keyed.collect(), key=lambda r: r.k)
     assert [r.k for r in rows] == list(range(1, 9001))
     assert [r.v for r in rows] == sorted(r.v for r in df.collect())
+
+
+def test_fact_files_hold_whole_months(spark, scratch):
+    months = [None, *range(1, 13)]
+    fact = spark.range(0, 130_000, numPartitions=6).select(
+        "id", F.to_date(F.concat(F.lit("2024-"), F.get(F.array(*map(F.lit, months)), (F.col("id") % 13).cast("int")), F.lit("-15")),
+                        "yyyy-M-dd").alias("order_date"))
+    before = {c: spark.conf.get(c) for c in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20KB")
+    try:
+        G.by_month(fact).write.parquet(f"{scratch}/fact")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    stored = spark.read.parquet(f"{scratch}/fact")
+    places = stored.select(F.input_file_name().alias("file"), "order_date").distinct().collect()
+    files = {r.file for r in places}
+    assert stored.count() == 130_000 and len(files) > 3 and len(places) <= len(files) + len(months)

@@ -4,6 +4,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from spokehouse.operators.periods import close_validity_ranges
 from spokehouse.plans import silver as S
 from spokehouse.schemas import RAW_SCHEMAS
 
@@ -100,3 +103,14 @@ def test_categories_unchanged(spark):
     rows = [("AB_CD", " Bikes", "Road ", "yes"), ("AB_CD", "Bikes", None, None)]
     out = S.erp_px_cat_g1v2(bronze(spark, "erp_px_cat_g1v2", rows), AS_OF).collect()
     assert [tuple(r)[:4] for r in out] == rows
+
+
+def test_validity_ranges_of_a_large_key_equal_those_of_a_window(spark):
+    rows = [(f"k{n % 3}" if n % 11 else None, n * 7 % 50 if n % 13 else None, n % 20) for n in range(400)] + [("k1", 3, 3)] * 40
+    versions = spark.createDataFrame(rows, "key string, days int, id int").select(
+        "key", F.date_add(F.lit("2024-01-01"), F.col("days")).alias("start"), "id")
+    order = [F.col("start").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    plain, spread = (sorted(map(str, close_validity_ranges(versions, "start", "key", order, "end", most).select(
+        "key", "start", "id", "end").collect())) for most in (1000, 10))
+    assert plain == spread and len(plain) == 440
+    assert close_validity_ranges(versions.limit(0), "start", "key", order, "end", 10).count() == 0
