@@ -1,7 +1,9 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes the documents that the one before it kept, as a table, and
-returns them with the same columns; the last returns token ids.
+returns them with the same columns; the last returns token ids.  Rows that share
+a doc_id count as one document where near-duplicates and benchmark leaks are
+dropped: they stay or go together.
 """
 
 from __future__ import annotations
@@ -19,10 +21,20 @@ from spokehouse.llm.training_rows import held_out
 from spokehouse.session import join_path
 
 
+def _folded(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns as one, so that no column an operator adds can replace them."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others"))
+
+
+def _unfolded(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select("doc_id", "text", "others.*").select(*columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the quality classifier rejects, empty ones among them."""
     labels = spark.read.parquet(join_path(tables, "labels.parquet")).where(~held_out())
-    return quality_classifier.score(docs, quality_classifier.fit(docs, labels)).where("score >= 0.7").select(*docs.columns)
+    scored = quality_classifier.score(_folded(docs), quality_classifier.fit(docs, labels))
+    return _unfolded(scored.where("score >= 0.7"), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -39,8 +51,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Replace secrets inside the texts; every document stays."""
-    found = scan_versions(docs, new_ledger(spark)).withColumn("text", masked("text", "secrets"))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = scan_versions(_folded(docs), new_ledger(spark)).withColumn("text", masked("text", "secrets"))
+    return _unfolded(found, docs.columns).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
