@@ -54,9 +54,25 @@ def test_repeated_passages_match_a_plain_scan(docs, texts, no_docs):
     found = remove_repeated_passages(docs).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found} == kept
     assert all(sum(f.stop - f.start for f in r.factors) == r.n_removed for r in found)
+    words = {i: re.findall(r"[^ \t-\r]+", text or "") for i, text, *_ in texts}
+    factors = [(r.doc_id, f) for r in found for f in r.factors]
+    assert factors and all(f.source < i for i, f in factors)
+    assert all(words[i][f.start:f.stop] == words[f.source][f.source_start:][:f.stop - f.start] for i, f in factors)
     assert remove_repeated_passages(no_docs).count() == 0
 
 
+def test_passages_across_factor_boundaries(spark):
+    a, b = [f"a{i}" for i in range(30)], [f"b{i}" for i in range(30)]
+    rows = [(1, " ".join(a)), (2, " ".join(b)), (3, " ".join(a[20:] + b[:10])), (5, " ".join(["x"] + a + b + ["y"])),
+            (5, " ".join(["x"] + a + b + ["y"])), (7, " ".join(a[:12] + b[:12]))]
+    for parts in (1, 6):  # factored within one task, and through the index of the corpus
+        found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts))
+        found = {r.doc_id: r for r in found.collect()}
+        assert {i: r.text for i, r in found.items() if i > 3} == {5: "x y", 7: rows[5][1]}
+        # The windows over the seam of documents 1 and 2 occur in document 3 alone.
+        assert [tuple(f) for f in found[5].factors] == [(1, 31, 1, 0), (31, 41, 3, 10), (41, 61, 2, 10)]
+
+
 def test_vectors_link_within_labels(spark):
     pick = random.Random(3)
     rows = []
