@@ -1,11 +1,13 @@
 """Phrase collocations: phrases whose words occur together more often than apart.
 
 Phrases are counted by length.  A phrase is only as frequent as its parts, so the
-longer ones are counted just where all their parts were frequent.  The counts are
-then kept twice: in prefix order, by a phrase without its last word, and in suffix
-order, by a phrase without its first.  Sorted alike, two such streams are merged
-side by side, which tells each phrase how often its left and right parts occur and
-how often its extensions do, without a hash table over the counts.
+longer ones are counted just where all their parts were frequent.  Words are counted
+as text; every frequent word then has a number, and longer phrases are counted as
+two integers, which are quicker to group than text.  Only frequent phrases become
+text again.  Their counts are then kept twice: in prefix order, by a phrase without
+its last word, and in suffix order, by a phrase without its first.  Sorted alike, two
+such streams are merged side by side, which tells each phrase how often its left and
+right parts occur and how often its extensions do, without a hash table over the counts.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.hashing import WordHasher, mix, slices, text_bytes
+from spokehouse.llm.hashing import mix, slices, text_bytes
 from spokehouse.sources.scratch import Scratch
 from spokehouse.session import join_path
 
@@ -34,8 +36,14 @@ MAP_BITS = 1 << 26
 #: Bits in one row of a bitmap that Spark builds.
 _ROW_BITS = 1 << 15
 
+#: Rows that a task hands back at a time.
+_BATCH_ROWS = 1 << 17
+
 COUNTS = "lang string, phrase string, n long"
 
+#: A phrase of two to four words: its language, its first two words and the others, as numbers.
+CODED = "lang int, head long, tail long, n long"
+
 
 class _Words:
     """The words of some texts: ``ids`` into the ``vocabulary``, and the piece of text that holds each."""
@@ -47,7 +55,7 @@ class _Words:
         data, bounds = fold[data[bounds[0]:bounds[-1]]], bounds - bounds[0]
         ends = np.zeros(256, bool)
         ends[list(BREAKS)] = True
-        breaks = np.cumsum(ends[data])
+        breaks = np.cumsum(ends[data], dtype=np.int32)
         ends[list(SPACES)] = True
         inside = ~ends[data]
         first = inside.copy()
@@ -62,85 +70,125 @@ class _Words:
         text = np.searchsorted(bounds, at, side="right")
         self.piece = breaks[at] + text if len(at) else at
 
-    def phrases(self, size: int, part: int, frequent: np.ndarray | None) -> tuple[pa.Array, np.ndarray]:
-        """Each phrase of ``size`` words whose parts of ``part`` words may all be frequent, and its count."""
-        n = len(self.ids) - size + 1
-        if n <= 0:
-            return pa.array([], pa.large_string()), np.zeros(0, np.int64)
-        good = self.piece[:n] == self.piece[size - 1:]
-        if frequent is not None:
-            hashes = word_hashes(self.vocabulary)[self.ids]
-            known = _marked(frequent, phrase_hashes([hashes[k:len(hashes) - part + 1 + k] for k in range(part)]))
-            for k in range(size - part + 1):
-                good &= known[k:k + n]
-        at = np.flatnonzero(good)
-        key = self.ids[at]
-        for k in range(1, size - 1):
-            key = np.unique(key * len(self.vocabulary) + self.ids[at + k], return_inverse=True)[1]
-        if size > 1:
-            key = key * len(self.vocabulary) + self.ids[at + size - 1]
-        _, where, counts = np.unique(key, return_index=True, return_counts=True)
-        words = [self.vocabulary.take(pa.array(self.ids[at[where] + k])) for k in range(size)]
-        return pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())) if size > 1 else words[0], counts
-
-
-def word_hashes(words: pa.Array) -> np.ndarray:
-    """A number for each word that is the same in every task."""
-    data, bounds = text_bytes(words)
-    return WordHasher(b"", fold=False).parts(data[bounds[0]:bounds[-1]], bounds[:-1] - bounds[0])
-
-
-def phrase_hashes(words: list[np.ndarray]) -> np.ndarray:
-    """Numbers for phrases, given those of their first words, their second words, and so on."""
-    total = words[0]
-    for more in words[1:]:
-        total = mix(total * np.uint64(3) + more)
-    return total % np.uint64(MAP_BITS)
+    def counts(self) -> tuple[pa.Array, np.ndarray]:
+        """Each word and its count."""
+        return self.vocabulary, np.bincount(self.ids, minlength=len(self.vocabulary))
+
+    def phrases(self, sizes: tuple[int, ...], known: pa.Array, lang: int,
+                frequent: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Head, tail and count of each phrase of these ``sizes`` whose parts may all be frequent.
+
+        ``known`` holds the language's frequent words, and ``frequent`` the map of frequent pairs.
+        """
+        if len(self.ids) < 2:
+            return
+        numbers = pc.fill_null(pc.index_in(self.vocabulary, value_set=known), -1).to_numpy().astype(np.int64) + 1
+        words = numbers[self.ids]
+        at = np.flatnonzero((self.piece[:-1] == self.piece[1:]) & (words[:-1] > 0) & (words[1:] > 0))
+        pairs, own, counts = np.unique(words[at] << 32 | words[at + 1], return_inverse=True, return_counts=True)
+        if 2 in sizes:
+            yield pairs, np.zeros_like(pairs), counts
+        if frequent is None or not len(pairs):
+            return
+        pair = np.full(len(words) + 1, -1)
+        pair[at] = np.where(_marked(frequent, pair_places(lang, pairs))[own], own, -1)
+        for size in sizes:
+            if size == 3:
+                first = np.flatnonzero((pair[:-1] >= 0) & (pair[1:] >= 0))
+                last, several = self.ids[first + 2], len(self.vocabulary)
+            elif size == 4:
+                first = np.flatnonzero((pair[:-2] >= 0) & (pair[1:-1] >= 0) & (pair[2:] >= 0))
+                last, several = pair[first + 2], len(pairs)
+            else:
+                continue
+            found, counts = np.unique(pair[first] * several + last, return_counts=True)
+            yield pairs[found // several], numbers[found % several] << 32 if size == 3 else pairs[found % several], counts
+
+
+def pair_places(lang: int, pairs: np.ndarray) -> np.ndarray:
+    """Where the map of frequent pairs has each of these pairs of a language."""
+    return mix(mix(pairs.astype(np.uint64)) + np.uint64(lang)) % np.uint64(MAP_BITS)
 
 
 def _marked(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
     return bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def _count(sizes: tuple[int, ...], part: int, frequent):
-    """Count a task's phrases, each language by itself; single words have their total as an empty phrase."""
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, _Words]]:
+    """The words of a task's texts, some megabytes of one language at a time."""
+    for batch in batches:
+        for rows in slices(batch, "text", 8 << 20):
+            langs = rows.column("lang")
+            for lang in pc.unique(langs):
+                yield lang, _Words(rows.column("text").filter(pc.equal(langs, lang)))
+
+
+def _parts(columns: list[pa.Array], names: list[str]) -> Iterator[pa.RecordBatch]:
+    rows = pa.RecordBatch.from_arrays(columns, names=names)
+    for at in range(0, len(rows), _BATCH_ROWS):
+        yield rows.slice(at, _BATCH_ROWS)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count a task's words, each language by itself; the empty phrase has their total."""
+    for lang, words in _texts(batches):
+        if len(words.ids):
+            vocabulary, counts = words.counts()
+            phrases = pa.concat_arrays([pa.array([""]), vocabulary.cast(pa.string())])
+            yield from _parts([pa.repeat(lang, len(phrases)), phrases, pa.array(np.append(len(words.ids), counts))],
+                              ["lang", "phrase", "n"])
+
+
+def _count_phrases(sizes: tuple[int, ...], vocabulary, frequent):
+    """Count a task's phrases of two words or more, each language by itself."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = None if frequent is None else np.frombuffer(frequent.value, np.uint8)
-        for batch in batches:
-            for rows in slices(batch, "text", 8 << 20):
-                langs = rows.column("lang")
-                for lang in pc.unique(langs):
-                    words = _Words(rows.column("text").filter(pc.equal(langs, lang)))
-                    if 1 in sizes and len(words.ids):
-                        yield _rows(lang, pa.array([""], pa.large_string()), np.array([len(words.ids)]))
-                    for size in sizes:
-                        yield _rows(lang, *words.phrases(size, part, bits))
+        codes = {lang: code for code, (lang, _) in enumerate(vocabulary.value)}
+        for lang, words in _texts(batches):
+            code = codes.get(lang.as_py())
+            if code is not None:
+                for head, tail, counts in words.phrases(sizes, vocabulary.value[code][1], code, bits):
+                    yield from _parts([pa.array(np.full(len(head), code, np.int32)), pa.array(head), pa.array(tail),
+                                       pa.array(counts)], ["lang", "head", "tail", "n"])
     return run
 
 
-def _rows(lang: pa.Scalar, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.repeat(lang, len(counts)), phrases.cast(pa.string()), pa.array(counts, pa.int64())], names=["lang", "phrase", "n"])
+def _spell(vocabulary):
+    """Turn counted phrases back into text; ``place`` is where the map of frequent pairs has the first two words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, head, tail, counts = (batch.column(k).to_numpy() for k in range(4))
+            for code in np.unique(codes):
+                lang, words = vocabulary.value[code]
+                own = np.flatnonzero(codes == code)
+                numbers = [part[own] >> shift & 0xFFFFFFFF for part in (head, tail) for shift in (32, 0)]
+                # A number of 0 stands for no word, and the join skips it.
+                spelled = [words.take(pa.array(n - 1, mask=n == 0)) for n in numbers]
+                phrases = pc.binary_join_element_wise(*spelled, pa.scalar(" ", pa.large_string()), null_handling="skip")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(pa.scalar(lang), len(own)), phrases.cast(pa.string()), pa.array(counts[own]),
+                     pa.array(pair_places(code, head[own]).astype(np.int64))], names=["lang", "phrase", "n", "place"])
+    return run
 
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where the map of frequent phrases has each phrase of a batch; all have as many words."""
-    for batch in batches:
-        if len(batch):
-            words = pc.list_flatten(batch.column("words"))
-            hashes = word_hashes(words).reshape(len(batch), -1)
-            yield pa.RecordBatch.from_arrays([pa.array(phrase_hashes(list(hashes.T)).astype(np.int64))], names=["place"])
+def _vocabulary(words: DataFrame):
+    """The frequent words of each language, sent to every task; a word's place is its number."""
+    table = words.select("lang", "phrase").toArrow()
+    langs, found = table.column("lang"), []
+    for lang in pc.unique(langs):
+        own = table.column("phrase").filter(pc.equal(langs, lang))
+        found.append((lang.as_py(), own.cast(pa.large_string()).combine_chunks()))
+    return words.sparkSession.sparkContext.broadcast(found)
 
 
-def _frequent_map(counts: DataFrame):
-    """A map of fixed size with the bits of all phrases in ``counts`` set, sent to every task."""
-    places = counts.select(F.split("phrase", " ").alias("words")).mapInArrow(_places, "place long")
-    rows = places.groupBy((F.col("place") / _ROW_BITS).cast("int").alias("row")).agg(
+def _frequent_map(pairs: DataFrame):
+    """A map of fixed size with the bits of all ``pairs`` set, sent to every task."""
+    rows = pairs.groupBy((F.col("place") / _ROW_BITS).cast("int").alias("row")).agg(
         F.bitmap_construct_agg(F.col("place") % _ROW_BITS).alias("bits")).collect()
     bits = np.zeros(MAP_BITS // 8, np.uint8)
     for row in rows:
         bits[row["row"] * _ROW_BITS // 8:][:_ROW_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
-    return counts.sparkSession.sparkContext.broadcast(bits.tobytes())
+    return pairs.sparkSession.sparkContext.broadcast(bits.tobytes())
 
 
 def count_phrases(docs: DataFrame, least: int, scratch: Scratch) -> DataFrame:
@@ -149,14 +197,15 @@ def count_phrases(docs: DataFrame, least: int, scratch: Scratch) -> DataFrame:
     The empty phrase stands for all words of its language.  Occurrences overlap,
     and stay between the marks that end a piece of text.
     """
-    spark = docs.sparkSession
-    found, frequent = spark.createDataFrame([], COUNTS), None
-    for sizes, part in (((1,), 1), ((2,), 1), (tuple(range(3, LONGEST + 1)), 2)):
-        counts = docs.mapInArrow(_count(sizes, part, frequent), COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-        counts = scratch.keep(counts.where((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
-        found = found.union(counts)
-        if LONGEST not in sizes:
-            frequent = _frequent_map(counts.where("phrase <> ''"))
+    words = docs.mapInArrow(_count_words, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    found = scratch.keep(words.where((F.col("n") >= least) | (F.col("phrase") == "")), "words")
+    vocabulary, frequent = _vocabulary(found.where("phrase <> ''")), None
+    for sizes in ((2,), tuple(range(3, LONGEST + 1))):
+        counts = docs.mapInArrow(_count_phrases(sizes, vocabulary, frequent), CODED).groupBy("lang", "head", "tail").agg(
+            F.sum("n").alias("n")).where(F.col("n") >= least)
+        counts = scratch.keep(counts.mapInArrow(_spell(vocabulary), f"{COUNTS}, place long"), "phrases")
+        frequent = frequent or _frequent_map(counts)
+        found = found.union(counts.drop("place"))
     return found
 
 

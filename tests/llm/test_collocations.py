@@ -52,3 +52,12 @@ def test_phrases_equal_a_plain_count(spark):
 
 def test_no_texts_have_no_phrases(spark):
     assert run(spark, []) == [] and run(spark, [("en", None), (None, "")]) == []
+
+
+def test_longer_phrases_are_grouped_as_integers(spark, monkeypatch):
+    grouped, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda self, df, name: grouped.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or keep(self, df, name))
+    run(spark, [("en", "new york city hall")] * 3, least=3)
+    keys = [line for plan in grouped for line in plan.splitlines() if "Aggregate [lang" in line and "head" in line]
+    assert len(keys) == 2 and not any("phrase" in line for line in keys)
