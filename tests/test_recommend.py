@@ -48,3 +48,16 @@ def test_ties_repeats_and_missing_customers(spark):
         found = sorted(map(tuple, recommend(sales, versions, scratch).collect()))
         assert recommend(sales.limit(0), versions, scratch).count() == 0
     assert found == [(1, 1, "A", 1), (1, 2, "B", 1), (2, 1, "A", 1), (3, 1, "B", 1)]
+
+
+def test_small_catalogues_are_scored_without_a_shuffle_and_like_large_ones(spark):
+    # Made-up orders; the names test that ties follow the bytes of the text.
+    names = ["Z", "a", "é", "￮", "\U0001f6b2", "B 1", "B", "c"]
+    sales = spark.createDataFrame([(i % 41, names[i * i * 7 % 31 % 8]) for i in range(90)], "sls_cust_id int, sls_prd_key string")
+    versions = spark.createDataFrame([(p, None) for p in names], "prd_key string, prd_end_dt string")
+    with Scratch(spark) as scratch:
+        small = recommend(sales, versions, scratch, most=3)
+        assert "Exchange" not in small._jdf.queryExecution().executedPlan().toString()
+        small = sorted(map(tuple, small.collect()))
+        assert small == sorted(map(tuple, recommend(sales, versions, scratch, most=3, table_products=7).collect()))
+    assert len(small) > 41
