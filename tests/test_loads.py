@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.plans.warehouse import LoadError, Warehouse
 from spokehouse.schemas import EXTRACT_NAMES
+from spokehouse.sources.store import OPEN_FILES_CONF, TableStore
 
 from run_instant import AS_OF
 
@@ -146,3 +147,13 @@ def test_a_missing_extract_is_audited(spark, data_dir, scratch):
     with pytest.raises(LoadError) as error:
         Warehouse(spark, source, root=os.path.join(scratch, "wh")).refresh()
     assert [r[:2] for r in error.value.audit if r[4] == "failed"] == [("bronze", "crm_prd_info")]
+
+
+def test_loads_write_kept_and_quarantined_rows_side_by_side(spark, data_dir, scratch, monkeypatch):
+    open_files, write = [], TableStore.write
+    setting = spark.conf.get(OPEN_FILES_CONF, None)
+    monkeypatch.setattr(TableStore, "write", lambda self, *args, **kw: open_files.append(
+        int(self.spark.conf.get(OPEN_FILES_CONF, "0"))) or write(self, *args, **kw))
+    Warehouse(spark, os.path.join(data_dir, "sf0.001"), AS_OF, root=os.path.join(scratch, "wh")).load_bronze()
+    assert len(open_files) == len(EXTRACT_NAMES) and min(open_files) > 1     # with one at a time, Spark sorts all rows
+    assert spark.conf.get(OPEN_FILES_CONF, None) == setting
