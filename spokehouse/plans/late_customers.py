@@ -21,7 +21,7 @@ from ..operators.joins import lookup
 from ..operators.keys import assign_dense_key
 from ..schemas import SILVER_SCHEMAS
 from ..session import join_path, new_run_id
-from ..sources.store import TableStore, WrittenTable
+from ..sources.store import TableStore, WrittenTable, unsorted_partitions
 from ..streaming.customer_merge import CustomerMerge
 
 LAYER, CUSTOMERS = "keyed", "customers"
@@ -83,9 +83,10 @@ class KeyedCustomers:
             found = linked(self._parts(OPEN), added, written[0].row_count - last).where("customer_key IS NOT NULL")
             written.append(self.store.write(LAYER, LINKED, found, new_run_id()))
         if sales is not None:
-            arrived = self.store.write(LAYER, "arrived_sales", linked(sales, known, written[0].row_count).withColumn(
-                "is_open", F.col("customer_key").isNull()), run_id, partition_by=["is_open"],
-                metrics={"open": F.count_if(F.col("customer_key").isNull())})
+            lines = linked(sales, known, written[0].row_count).withColumn("is_open", F.col("customer_key").isNull())
+            with unsorted_partitions(spark):
+                arrived = self.store.write(LAYER, "arrived_sales", lines, run_id, partition_by=["is_open"],
+                                           metrics={"open": F.count_if("is_open")})
             count = {OPEN: arrived.metrics["open"], LINKED: arrived.row_count - arrived.metrics["open"]}
             written += [WrittenTable(LAYER, name, join_path(arrived.path, f"is_open={str(name == OPEN).lower()}"), count[name], 0.0)
                         for name in (OPEN, LINKED)]
