@@ -2,6 +2,7 @@
 
 # Every customer, product and order row below is made up for the tests.
 
+import calendar
 import datetime as dt
 
 
@@ -70,6 +71,20 @@ def test_yyyymmdd_parsing(spark):
     assert got == [dt.date(2013, 2, 28), None, None, None, None, None, None]
 
 
+def test_yyyymmdd_parsing_accepts_exactly_the_real_days(spark):
+    years = [1000, 1582, 1900, 2000, 2023, 2024, 2100, 9999]
+    values = spark.createDataFrame([(y,) for y in years], "y int").crossJoin(
+        spark.range(10_000)).selectExpr("cast(y * 10000 + id as int) v")
+    got = {v: day for v, day in values.select("v", parse_yyyymmdd("v")).collect() if day}
+    days = [dt.date(y, 1, 1) + dt.timedelta(n) for y in years for n in range(365 + calendar.isleap(y))]
+    assert got == {d.year * 10_000 + d.month * 100 + d.day: d for d in days}
+
+
+def test_yyyymmdd_parsing_reads_no_text(spark):
+    plan = one_col(spark, [20130228], "int").select(parse_yyyymmdd("v"))._jdf.queryExecution().analyzed().toString()
+    assert "as string" not in plan and "gettimestamp" not in plan
+
+
 def test_calendar_boundaries(spark):
     df = spark.createDataFrame([(dt.date(2020, 12, 31), dt.date(2021, 1, 1)),
                                 (dt.date(2010, 12, 29), dt.date(2014, 1, 28))], "a date, b date")
