@@ -28,6 +28,10 @@ from spokehouse.sources.scratch import Scratch
 #: Vectors for each pivot, most pivots of a label, and most vectors of a side of a shard.
 PER_PIVOT, PIVOTS, SIDE = 500, 256, 1024
 
+#: Most vectors of a shard that isn't cut into sides.  Pairs of sides compare the vectors of one side again and again,
+#: so a pivot with about as many as expected, ``OVERLAP * PER_PIVOT``, stays whole.
+WHOLE = 2560
+
 #: Nearest pivots that a vector goes to.  With four, two vectors of 64 dimensions at a cosine of 0.93 share one in
 #: 99 of 100 cases.
 OVERLAP = 4
@@ -103,18 +107,18 @@ def _prune(similar: np.ndarray) -> np.ndarray:
     edges = np.full((n, DEGREE + FAR), -1)
     if k < 1:
         return edges
-    own = similar.copy()
-    np.fill_diagonal(own, -np.inf)
-    near = np.argsort(-own, axis=1, kind="stable")[:, :k]
-    away = np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(own, near, 1)))
+    apart = -similar
+    np.fill_diagonal(apart, np.inf)
+    near = np.sort(np.argpartition(apart, k - 1, axis=1)[:, :k], axis=1)
+    near = np.take_along_axis(near, np.argsort(np.take_along_axis(apart, near, 1), axis=1, kind="stable"), 1)
+    away = 1 + np.take_along_axis(apart, near, 1)   # half the squared distance
     open_, rows = np.ones((n, k), bool), np.arange(n)
     for d in range(DEGREE):
         pick = open_.argmax(1)
         live = open_[rows, pick]
         chosen = near[rows, pick]
         edges[live, d] = chosen[live]
-        between = np.sqrt(np.maximum(0, 2 - 2 * similar[chosen[:, None], near]))
-        open_ &= SLACK * between > away
+        open_ &= SLACK ** 2 * (1 - similar[chosen[:, None], near]) > away
         open_[rows, pick] = False
     edges[:, DEGREE:] = np.random.default_rng(n).integers(0, n, (n, FAR))
     return edges
@@ -132,51 +136,67 @@ def _build(table: pa.Table) -> pa.Table:
     return pa.table({"node": np.concatenate([a, b]), "near": np.concatenate([b, a])})
 
 
-def _search(similar: np.ndarray, table: np.ndarray, start: np.ndarray, least: float) -> np.ndarray:
+def _follow(nodes: np.ndarray, first: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every edge of ``nodes``: the place among them that it leaves from, and the node it leads to."""
+    count = first[nodes + 1] - first[nodes]
+    place = np.repeat(np.arange(len(nodes)), count)
+    return place, target[np.arange(len(place)) + np.repeat(first[nodes] - np.cumsum(count) + count, count)]
+
+
+def _search(similar: np.ndarray, first: np.ndarray, target: np.ndarray, start: np.ndarray, least: float) -> np.ndarray:
     """Which nodes of cosine ``least`` each query finds, by a walk from the medoid and by expanding the range.
 
-    ``similar`` compares queries with nodes, ``table`` has the edges of each node
-    and ``start`` a node close to each query.
+    ``similar`` compares queries with nodes, ``first`` and ``target`` are the
+    graph's edges as ``_edge_lists`` gives them, and ``start`` is a node close
+    to each query.
     """
-    (n, m), width = similar.shape, table.shape[1]
-    seen, rows = np.zeros((n, m + 1), bool), np.arange(n)
+    (n, m), rows = similar.shape, np.arange(len(similar))
+    seen = np.zeros((n, m), bool)
     medoid = int(similar.sum(0).argmax())
-    view, done = np.full((n, 1), medoid), np.zeros((n, 1), bool)
     seen[:, medoid] = seen[rows, start] = True
-    while not done.all():
-        score = np.where(done | (view < 0), -np.inf, similar[rows[:, None], view])
-        pick = score.argmax(1)
-        live = np.isfinite(score[rows, pick])
-        done[rows, pick] = True
-        found = np.where(live[:, None], table[view[rows, pick]], -1)
-        found[seen[rows[:, None], found]] = -1
-        seen[rows[:, None], found] = True
-        seen[:, m] = False
-        view, done = np.hstack([view, found]), np.hstack([done, found < 0])
-        if view.shape[1] > BEAM:
-            score = np.where(view < 0, -np.inf, similar[rows[:, None], view])
-            best = np.argpartition(-score, BEAM - 1, axis=1)[:, :BEAM]
-            view, done = np.take_along_axis(view, best, 1), np.take_along_axis(done, best, 1)
-    inside = seen[:, :m] & (similar >= least)
-    for first in range(0, n, 32):  # a few queries at a time bound the memory of a dense group
-        own, near_enough = inside[first:first + 32], similar[first:first + 32] >= least
+    view, score = np.full((n, BEAM), medoid), np.full((n, BEAM), -np.inf)
+    score[:, 0] = similar[:, medoid]
+    unread = np.isfinite(score)
+    while unread.any():
+        live = np.flatnonzero(unread.any(1))
+        pick = np.where(unread[live], score[live], -np.inf).argmax(1)
+        unread[live, pick] = False
+        place, found = _follow(view[live, pick], first, target)
+        query = live[place]
+        new = ~seen[query, found]
+        query, found = query[new], found[new]
+        seen[query, found] = True
+        value = similar[query, found]
+        better = value > score.min(1)[query]
+        query, found, value = query[better], found[better], value[better]
+        if len(query):
+            told, count = np.unique(query, return_counts=True)
+            row, column = np.repeat(np.arange(len(told)), count), np.arange(len(query)) - np.repeat(np.cumsum(count) - count, count)
+            nodes, scores = np.full((len(told), count.max()), medoid), np.full((len(told), count.max()), -np.inf)
+            nodes[row, column], scores[row, column] = found, value
+            scores = np.hstack([score[told], scores])
+            best = np.argpartition(-scores, BEAM - 1, axis=1)[:, :BEAM]
+            score[told] = np.take_along_axis(scores, best, 1)
+            view[told] = np.take_along_axis(np.hstack([view[told], nodes]), best, 1)
+            unread[told] = np.take_along_axis(np.hstack([unread[told], np.isfinite(scores[:, BEAM:])]), best, 1)
+    near_enough = similar >= least
+    inside = seen & near_enough
+    for some in range(0, n, 32):  # a few queries at a time bound the memory of a dense group
+        own, near = inside[some:some + 32], near_enough[some:some + 32]
         query, node = np.nonzero(own)
         while len(query):
-            query, near = np.repeat(query, width), table[node].ravel()
-            query, near = query[near >= 0], near[near >= 0]
-            new = ~own[query, near] & near_enough[query, near]
-            query, node = np.divmod(np.unique(query[new] * m + near[new]), m)
+            place, found = _follow(node, first, target)
+            query = query[place]
+            new = near[query, found] & ~own[query, found]
+            query, node = np.divmod(np.unique(query[new] * m + found[new]), m)
             own[query, node] = True
     return inside
 
 
-def _edge_table(source: np.ndarray, target: np.ndarray, m: int) -> np.ndarray:
-    """The edges of each of ``m`` nodes as a row, filled up with -1."""
+def _edge_lists(source: np.ndarray, target: np.ndarray, m: int) -> tuple[np.ndarray, np.ndarray]:
+    """The edges of ``m`` nodes one after another: where each node's begin, and what they lead to."""
     source, target = np.divmod(np.unique(source * m + target), m)
-    count = np.bincount(source, minlength=m)
-    table = np.full((m, max(1, count.max())), -1)
-    table[source, np.arange(len(source)) - np.repeat(np.cumsum(count) - count, count)] = target
-    return table
+    return np.concatenate([[0], np.cumsum(np.bincount(source, minlength=m))]), target
 
 
 def _link(least: float):
@@ -193,17 +213,19 @@ def _link(least: float):
         source = np.repeat(np.arange(len(ids)), lists.value_lengths().fill_null(0).to_numpy())
         place = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
         here = ids[place] == near
-        edges = _edge_table(own[source[here]], own[place[here]], len(nodes))
-        inside = _search(similar[:, nodes], edges, own, wide)[:, own] & (similar >= least)
-        inside |= inside.T
+        edges = _edge_lists(own[source[here]], own[place[here]], len(nodes))
+        inside = _search(similar[:, nodes], *edges, own, wide)[:, own] & (similar >= least)
         np.fill_diagonal(inside, False)
+        linked = np.flatnonzero(inside.any(0) | inside.any(1))
+        ids, inside = ids[linked], inside[np.ix_(linked, linked)]
+        inside |= inside.T
         # Two vectors may share several shards; only the first one counts their link.
         pivot, low, high = (table.column(c)[0].as_py() for c in ("pivot", "low", "high"))
-        pivots = np.array(table.column("pivots").to_pylist())
-        for one in pivots.T:
-            for other in pivots.T:
-                inside &= ~((one[:, None] == other[None, :]) & (one < pivot)[:, None])
-        side = table.column("side").to_numpy()
+        pivots = np.array(table.column("pivots").to_pylist())[linked]
+        earlier = np.unique(pivots[pivots < pivot])
+        member = (pivots[:, :, None] == earlier).any(1).astype(np.float32)
+        inside &= member @ member.T == 0
+        side = table.column("side").to_numpy()[linked]
         if low != high:
             inside &= side[:, None] != side[None, :]
         a, b = np.nonzero(inside)
@@ -285,13 +307,15 @@ def _shards(valid: DataFrame) -> DataFrame:
         wanted = min(PIVOTS, math.ceil(total / PER_PIVOT))
         if wanted > 1:
             chosen = valid.where((F.col("label") == label) & (F.octet_length("vector") == 8 * size)).where(
-                sampled(wanted, total, "vec_id")).orderBy("vec_id").limit(2 * PIVOTS).select("vector").collect()
+                sampled(4 * wanted + 16, total, "vec_id")).orderBy(F.xxhash64("vec_id", F.lit(7)), "vec_id").limit(
+                    wanted).select("vector").collect()  # fewer pivots than wanted would mean crowded ones
             if len(chosen) > 1:
                 known = np.stack([np.frombuffer(bytes(r.vector), np.float64) for r in chosen])
                 pivots[label, size] = known / np.linalg.norm(known, axis=1, keepdims=True)
     placed = valid.mapInArrow(_nearest_pivots(pivots), "vec_id long, label long, vector binary, pivots array<long>")
     dealt = placed.withColumn("pivot", F.explode("pivots"))
-    crowd = dealt.groupBy("label", "pivot").agg(F.ceil(F.count("*") / SIDE).alias("sides"))
+    crowd = dealt.groupBy("label", "pivot").agg(
+        F.when(F.count("*") > WHOLE, F.ceil(F.count("*") / SIDE)).otherwise(F.lit(1).cast("long")).alias("sides"))
     dealt = dealt.join(F.broadcast(crowd), ["label", "pivot"])  # at most a few hundred rows for each label
     side = F.pmod(F.xxhash64("vec_id"), F.col("sides")).alias("side")
     return dealt.select("*", side).withColumn(

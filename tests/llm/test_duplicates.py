@@ -7,7 +7,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from spokehouse.llm.embedding_dedup import near_duplicate_vectors, recall
+from spokehouse.llm.embedding_dedup import OVERLAP, _rows, _shards, _usable, near_duplicate_vectors, recall
 from spokehouse.llm.jaccard_join import jaccard_components
 from spokehouse.llm.substring_dedup import remove_repeated_passages
 from spokehouse.operators.components import connected_components
@@ -122,6 +122,18 @@ def test_noisy_groups_across_many_shards_keep_their_links(spark):
     assert recall(frame, found) >= 0.9
 
 
+def test_vectors_of_ordinary_pivots_are_compared_once_for_each_pivot(spark):
+    # 4,000 vectors made up for the test: eight pivots with about 2,000 vectors each.
+    pick = np.random.default_rng(5)
+    frame = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(pick.normal(size=(4000, 16)))],
+                                  "vec_id long, embedding array<double>, label int")
+    shards = _shards(_usable(_rows(frame))).groupBy("pivot").agg(
+        F.count("*").alias("rows"), F.count_distinct("vec_id").alias("vectors")).collect()
+    assert sum(r.vectors for r in shards) == 4000 * OVERLAP
+    assert len(shards) == 8
+    assert sum(r.rows == r.vectors for r in shards) >= 6
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, 9), (9, 9), (8, 7)]
     with Scratch(spark) as scratch:
