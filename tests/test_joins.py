@@ -4,7 +4,7 @@ import collections
 
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import hot_keys, lookup
+from spokehouse.operators.joins import BROADCAST_ROWS_CONF, hot_keys, lookup, lookup_ordered_key
 
 
 def _fact_and_dim(spark):
@@ -75,3 +75,20 @@ def test_shuffle_path_without_hot_keys(spark):
                  hot_key_rows=10 ** 9)
     assert collections.Counter(tuple(r) for r in got.select("line", "k", "label").collect()) == \
         _expected(fact, dim)
+
+
+def test_ordered_keys_are_found_without_shuffling_lines(spark):
+    """Negative, repeated, missing and far ids; ids 7 and 300 are held two and four times."""
+    held = sorted([*range(-70, 600, 3), 7, 7, 300, 300, 300, 10**15, 255, 256])
+    dim = spark.createDataFrame([(k, i) for k, i in enumerate([None, *held], 1)], "key long, id long")
+    fact = spark.range(-80, 700).select(F.when(F.col("id") != 650, F.col("id")).alias("k")).union(
+        spark.createDataFrame([(10**15,), (10**15 + 1,), (None,)], "k long"))
+    spark.conf.set(BROADCAST_ROWS_CONF, "50")
+    try:
+        got = lookup_ordered_key(fact, dim, "k", "id", "key")
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        rows = collections.Counter(tuple(r) for r in got.collect())
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
+    assert "_word0" in plan and "SortMergeJoin" not in plan
+    assert rows == collections.Counter(tuple(r) for r in fact.join(dim, fact["k"] == dim["id"], "left").select("k", "key").collect())
